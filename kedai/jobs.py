@@ -9,11 +9,15 @@ described in ``kedai.plans.lake``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kedai.operators import marts
+from kedai.operators import marts, quarantine
+from kedai.plans.lake import Lake
 from kedai.plans.models import Models
-from kedai.schemas import RAW_TABLES
+from kedai.schemas import LEDGER_OF, LEDGER_SCHEMAS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc
 from kedai.sources.tables import read_raw
 
@@ -142,3 +146,110 @@ def mart_product_performance(spark: SparkSession, folder: str) -> DataFrame:
 def mart_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Logistics mart."""
     return models_for(spark, folder).mart_shipments
+
+
+# Quarantine ------------------------------------------------------------------
+def _bronze_ledger_rows(spark: SparkSession, folder: str, table: str, lake, batch_id: str) -> DataFrame:
+    """Tag one raw table, append the rows to its ledger, and read this batch back."""
+    ledger = LEDGER_OF[table]
+    schema = LEDGER_SCHEMAS[ledger]
+    rows = quarantine.BRONZE_QUARANTINE[table](read_raw(spark, folder, table), AS_OF, batch_id)
+    lake.create_ledger(ledger, schema)
+    lake.append_ledger(rows, ledger)
+    return lake.read_ledger(ledger, schema).filter(F.col("scan_batch_id") == batch_id)
+
+
+def _bronze_job(table: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        ensure_utc(spark)
+        lake = Lake.default(spark)
+        return _bronze_ledger_rows(spark, folder, table, lake, quarantine.new_scan_batch_id())
+
+    job.__name__ = f"quarantine_bronze_{table.removesuffix('_raw')}"
+    job.__doc__ = f"Tag {table} against its bronze rules and append the rows to its quarantine ledger."
+    return job
+
+
+quarantine_bronze_customers = _bronze_job("customers_raw")
+quarantine_bronze_orders = _bronze_job("orders_raw")
+quarantine_bronze_order_items = _bronze_job("order_items_raw")
+quarantine_bronze_payments = _bronze_job("payments_raw")
+quarantine_bronze_products = _bronze_job("products_raw")
+quarantine_bronze_product_variants = _bronze_job("product_variants_raw")
+quarantine_bronze_shipments = _bronze_job("shipments_raw")
+
+
+def quarantine_bronze_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all seven bronze rule sets as one scan batch; rows appended per table and reason."""
+    ensure_utc(spark)
+    lake = Lake.default(spark)
+    batch_id = quarantine.new_scan_batch_id()
+    counts = []
+    for table in RAW_TABLES:
+        rows = _bronze_ledger_rows(spark, folder, table, lake, batch_id)
+        counts.append(
+            rows.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(table).alias("table_name"), "quarantine_reason", "rows")
+        )
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _copy_job(name: str, layer_of_input: str):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        m = models_for(spark, folder)
+        if layer_of_input == "staging":
+            source, rule = quarantine.STAGING_QUARANTINE[name]
+            copy = rule(getattr(m, source))
+        else:
+            source, rule = quarantine.WAREHOUSE_QUARANTINE[name]
+            copy = rule(getattr(m, source), m.as_of)
+        return Lake.default(spark).replace(copy, "quarantine", name)
+
+    job.__name__ = name
+    job.__doc__ = f"Replace the {layer_of_input} quarantine copy {name} and return it."
+    return job
+
+
+quarantine_stg_customers = _copy_job("quarantine_stg_customers", "staging")
+quarantine_stg_orders = _copy_job("quarantine_stg_orders", "staging")
+quarantine_stg_order_items = _copy_job("quarantine_stg_order_items", "staging")
+quarantine_stg_payments = _copy_job("quarantine_stg_payments", "staging")
+quarantine_stg_products = _copy_job("quarantine_stg_products", "staging")
+quarantine_stg_product_variants = _copy_job("quarantine_stg_product_variants", "staging")
+quarantine_stg_shipments = _copy_job("quarantine_stg_shipments", "staging")
+quarantine_dim_customers = _copy_job("quarantine_dim_customers", "warehouse")
+quarantine_dim_products = _copy_job("quarantine_dim_products", "warehouse")
+quarantine_dim_product_variants = _copy_job("quarantine_dim_product_variants", "warehouse")
+quarantine_fct_orders = _copy_job("quarantine_fct_orders", "warehouse")
+quarantine_fct_order_items = _copy_job("quarantine_fct_order_items", "warehouse")
+quarantine_fct_payments = _copy_job("quarantine_fct_payments", "warehouse")
+quarantine_fct_shipments = _copy_job("quarantine_fct_shipments", "warehouse")
+
+
+def _flagged_lines(m: Models) -> DataFrame:
+    return quarantine.flag_fact_integrity(m.fct_order_items, m.fct_orders, m.dim_customers, m.dim_products)
+
+
+def quarantine_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag order-line facts with unknown customer or product or negative amounts.
+
+    The flagged lines are appended to the order-items ledger as layer ``core``
+    under a fresh scan batch id; the rows of this batch are returned.
+    """
+    m = models_for(spark, folder)
+    lake = Lake.default(spark)
+    batch_id = quarantine.new_scan_batch_id()
+    rows = quarantine.quarantine_fact_integrity(_flagged_lines(m), m.as_of, batch_id)
+    schema = LEDGER_SCHEMAS["order_items_qt"]
+    lake.create_ledger("order_items_qt", schema)
+    lake.append_ledger(rows, "order_items_qt")
+    return lake.read_ledger("order_items_qt", schema).filter(F.col("scan_batch_id") == batch_id)
+
+
+def purge_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order-line fact's next version without the lines matching a flagged line."""
+    m = models_for(spark, folder)
+    lake = Lake.default(spark)
+    survivors = quarantine.purge_quarantined(m.fct_order_items, _flagged_lines(m))
+    version = lake.write_version(survivors, "warehouse", "fct_order_items", m.as_of)
+    return lake.read_version("warehouse", "fct_order_items", version)

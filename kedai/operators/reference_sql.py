@@ -8,7 +8,7 @@ DataFrame implementation.
 
 from __future__ import annotations
 
-from kedai.operators import dimensions, facts, marts, staging
+from kedai.operators import dimensions, facts, marts, quarantine, staging
 
 _WAREHOUSE_CTES = [
     *staging.STAGING_SQL.items(),
@@ -63,3 +63,41 @@ MART_DAILY_REVENUE = _model("mart_daily_revenue")
 MART_CUSTOMER_METRICS = _model("mart_customer_metrics")
 MART_PRODUCT_PERFORMANCE = _model("mart_product_performance")
 MART_SHIPMENTS = _model("mart_shipments")
+
+QUARANTINE_BRONZE_CUSTOMERS = quarantine.QUARANTINE_BRONZE_CUSTOMERS_SQL
+QUARANTINE_BRONZE_ORDERS = quarantine.QUARANTINE_BRONZE_ORDERS_SQL
+QUARANTINE_BRONZE_ORDER_ITEMS = quarantine.QUARANTINE_BRONZE_ORDER_ITEMS_SQL
+QUARANTINE_BRONZE_PAYMENTS = quarantine.QUARANTINE_BRONZE_PAYMENTS_SQL
+QUARANTINE_BRONZE_PRODUCTS = quarantine.QUARANTINE_BRONZE_PRODUCTS_SQL
+QUARANTINE_BRONZE_PRODUCT_VARIANTS = quarantine.QUARANTINE_BRONZE_PRODUCT_VARIANTS_SQL
+QUARANTINE_BRONZE_SHIPMENTS = quarantine.QUARANTINE_BRONZE_SHIPMENTS_SQL
+QUARANTINE_BRONZE_LEDGER = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, quarantine_reason, count(*) AS rows FROM ({sql}) GROUP BY quarantine_reason"
+    for table, sql in [
+        ("customers_raw", QUARANTINE_BRONZE_CUSTOMERS),
+        ("products_raw", QUARANTINE_BRONZE_PRODUCTS),
+        ("product_variants_raw", QUARANTINE_BRONZE_PRODUCT_VARIANTS),
+        ("orders_raw", QUARANTINE_BRONZE_ORDERS),
+        ("order_items_raw", QUARANTINE_BRONZE_ORDER_ITEMS),
+        ("payments_raw", QUARANTINE_BRONZE_PAYMENTS),
+        ("shipments_raw", QUARANTINE_BRONZE_SHIPMENTS),
+    ]
+)
+QUARANTINE_STG_CUSTOMERS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_customers"])
+QUARANTINE_STG_ORDERS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_orders"])
+QUARANTINE_STG_ORDER_ITEMS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_order_items"])
+QUARANTINE_STG_PAYMENTS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_payments"])
+QUARANTINE_STG_PRODUCTS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_products"])
+QUARANTINE_STG_PRODUCT_VARIANTS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_product_variants"])
+QUARANTINE_STG_SHIPMENTS = over_warehouse(quarantine.QUARANTINE_STG_SQL["quarantine_stg_shipments"])
+QUARANTINE_DIM_CUSTOMERS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_dim_customers"])
+QUARANTINE_DIM_PRODUCTS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_dim_products"])
+QUARANTINE_DIM_PRODUCT_VARIANTS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_dim_product_variants"])
+QUARANTINE_FCT_ORDERS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_fct_orders"])
+QUARANTINE_FCT_ORDER_ITEMS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_fct_order_items"])
+QUARANTINE_FCT_PAYMENTS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_fct_payments"])
+QUARANTINE_FCT_SHIPMENTS = over_warehouse(quarantine.QUARANTINE_DWH_SQL["quarantine_fct_shipments"])
+QUARANTINE_FACT_INTEGRITY = over_warehouse(
+    f", flagged_lines AS ({quarantine.FLAGGED_LINES_SQL})\n{quarantine.QUARANTINE_FACT_INTEGRITY_SQL}")
+PURGE_QUARANTINED_LINES = over_warehouse(
+    f", flagged_lines AS ({quarantine.FLAGGED_LINES_SQL})\n{quarantine.PURGE_QUARANTINED_LINES_SQL}")
