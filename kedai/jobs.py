@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import marts, quarantine
+from kedai.operators import checks, kpis, marts, quarantine, suites
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
-from kedai.schemas import LEDGER_OF, LEDGER_SCHEMAS, RAW_TABLES
+from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc
 from kedai.sources.tables import read_raw
 
@@ -253,3 +253,140 @@ def purge_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     survivors = quarantine.purge_quarantined(m.fct_order_items, _flagged_lines(m))
     version = lake.write_version(survivors, "warehouse", "fct_order_items", m.as_of)
     return lake.read_version("warehouse", "fct_order_items", version)
+
+
+# Checks, tests, alerts and KPIs ---------------------------------------------
+def run_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluate the check-definition table ``dq_checks`` against the raw tables."""
+    ensure_utc(spark)
+    definitions = checks.checks_from_table(read_raw(spark, folder, "dq_checks").collect())
+    raw = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
+    return checks.run_checks(spark, raw, definitions, AS_OF)
+
+
+def _suite_job(tables_of: str, suite):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        m = models_for(spark, folder)
+        tables = {"staging": m.staging_tables, "warehouse": m.warehouse_tables, "marts": m.mart_tables}
+        return checks.suite_results(checks.run_checks(spark, tables[tables_of](), suite(), m.as_of))
+    return job
+
+
+checks_staging = _suite_job("staging", suites.staging_suite)
+checks_warehouse = _suite_job("warehouse", suites.warehouse_suite)
+checks_stg_customers = _suite_job("staging", suites.stg_customers_suite)
+checks_stg_orders = _suite_job("staging", suites.stg_orders_suite)
+checks_stg_order_items = _suite_job("staging", suites.stg_order_items_suite)
+checks_stg_payments = _suite_job("staging", suites.stg_payments_suite)
+checks_stg_products = _suite_job("staging", suites.stg_products_suite)
+checks_stg_product_variants = _suite_job("staging", suites.stg_product_variants_suite)
+checks_stg_shipments = _suite_job("staging", suites.stg_shipments_suite)
+checks_mart_orders = _suite_job("marts", suites.mart_orders_suite)
+checks_mart_daily_revenue = _suite_job("marts", suites.mart_daily_revenue_suite)
+checks_mart_customer_metrics = _suite_job("marts", suites.mart_customer_metrics_suite)
+checks_mart_product_performance = _suite_job("marts", suites.mart_product_performance_suite)
+checks_mart_shipments = _suite_job("marts", suites.mart_shipments_suite)
+for _name, _job in list(globals().items()):
+    if _name.startswith("checks_") and callable(_job) and _job.__name__ == "job":
+        _job.__name__ = _name
+        _job.__doc__ = f"Evaluate the {_name.removeprefix('checks_').replace('_', ' ')} check suite."
+
+
+def column_tests_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL and accepted-value tests on the seven staging tables."""
+    m = models_for(spark, folder)
+    return checks.run_column_tests(m.staging_tables(), suites.staging_column_tests())
+
+
+def column_tests_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL tests on the five marts and one row per day in daily revenue."""
+    m = models_for(spark, folder)
+    return checks.run_column_tests(m.mart_tables(), suites.mart_column_tests())
+
+
+def layer_results(spark: SparkSession, m: Models, with_mart_tests: bool) -> DataFrame:
+    """Suite results of all three layers (optionally with the mart column tests)."""
+    parts = [
+        checks.run_checks(spark, m.staging_tables(), suites.staging_suite(), m.as_of),
+        checks.run_checks(spark, m.warehouse_tables(), suites.warehouse_suite(), m.as_of),
+        checks.run_checks(spark, m.mart_tables(), suites.marts_suite(), m.as_of),
+    ]
+    results = reduce(DataFrame.unionByName, [checks.suite_results(p) for p in parts])
+    if with_mart_tests:
+        tests = checks.run_column_tests(m.mart_tables(), suites.mart_column_tests())
+        results = results.unionByName(kpis.column_tests_as_results(tests, "marts"))
+    return results
+
+
+def failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert rows for every layer whose checks or mart tests did not all pass."""
+    m = models_for(spark, folder)
+    return kpis.failure_alerts(layer_results(spark, m, with_mart_tests=True))
+
+
+def kpi_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of checks passed per layer and overall."""
+    m = models_for(spark, folder)
+    return kpis.kpi_pass_rate(layer_results(spark, m, with_mart_tests=False))
+
+
+EVENT_TIMES = {
+    "customers_raw": "created_at",
+    "products_raw": "created_at",
+    "orders_raw": "order_ts",
+    "order_items_raw": "created_at",
+    "payments_raw": "paid_ts",
+    "shipments_raw": "shipped_ts",
+}
+
+REQUIRED_COLUMNS = {
+    "stg_customers": ["customer_id", "email"],
+    "stg_products": ["product_id", "title"],
+    "stg_product_variants": ["variant_id", "product_id"],
+    "stg_orders": ["order_id", "customer_id"],
+    "stg_order_items": ["order_item_id", "order_id", "product_id"],
+    "stg_payments": ["payment_id", "order_id"],
+    "stg_shipments": ["shipment_id", "order_id"],
+}
+
+STAGED_KEYS = {
+    "stg_customers": "customer_id",
+    "stg_products": "product_id",
+    "stg_product_variants": "variant_id",
+    "stg_orders": "order_id",
+    "stg_order_items": "order_item_id",
+    "stg_payments": "payment_id",
+    "stg_shipments": "shipment_id",
+}
+
+
+def kpi_freshness_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours since the newest business event of each raw table, against 24 hours."""
+    ensure_utc(spark)
+    raw = {name: read_raw(spark, folder, name) for name in EVENT_TIMES}
+    return kpis.kpi_freshness_lag(raw, EVENT_TIMES, AS_OF)
+
+
+def kpi_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of required staged cells that are filled."""
+    m = models_for(spark, folder)
+    return kpis.kpi_completeness(m.staging_tables(), REQUIRED_COLUMNS)
+
+
+def kpi_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus rows per natural key of each staged table."""
+    m = models_for(spark, folder)
+    return kpis.kpi_uniqueness(m.staging_tables(), STAGED_KEYS)
+
+
+def kpi_rule_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders whose paid total matches their line revenue within 1%."""
+    m = models_for(spark, folder)
+    return kpis.kpi_rule_consistency(m.fct_orders, m.order_item_totals, m.paid_totals, 0.01)
+
+
+def kpi_schema_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stored raw tables whose columns and types match the declared schemas."""
+    ensure_utc(spark)
+    actual = {name: read_raw(spark, folder, name).schema for name in RAW_TABLES}
+    return kpis.kpi_schema_compliance(spark, actual, BRONZE_SCHEMAS)
