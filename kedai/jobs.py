@@ -14,10 +14,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import checks, kpis, marts, quarantine, suites
+from kedai.operators import checks, kpis, marts, profiling, quarantine, suites
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
-from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_TABLES
+from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc
 from kedai.sources.tables import read_raw
 
@@ -390,3 +390,39 @@ def kpi_schema_compliance(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     actual = {name: read_raw(spark, folder, name).schema for name in RAW_TABLES}
     return kpis.kpi_schema_compliance(spark, actual, BRONZE_SCHEMAS)
+
+
+# Profiles of the raw tables --------------------------------------------------
+CODED_COLUMNS = {(t, c): vals for t, c, vals in profiling.CODED_COLUMNS_SQL}
+
+RELATIONS = profiling.RELATIONS_SQL
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    ensure_utc(spark)
+    return {name: read_raw(spark, folder, name) for name in RAW_TABLES}
+
+
+def column_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every business column of the raw tables."""
+    return profiling.column_metrics(_raw_tables(spark, folder), AS_OF)
+
+
+def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every repeated natural id of the raw tables, with occurrences and versions."""
+    return profiling.duplicate_keys(_raw_tables(spark, folder), RAW_IDS)
+
+
+def invalid_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of coded raw columns outside their allowed lists, with counts."""
+    return profiling.invalid_values(_raw_tables(spark, folder), CODED_COLUMNS)
+
+
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign keys of the raw tables that point at no parent row."""
+    return profiling.orphan_keys(_raw_tables(spark, folder), RELATIONS)
+
+
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based profile of the raw tables for very large inputs."""
+    return profiling.approx_column_profile(_raw_tables(spark, folder))

@@ -8,7 +8,7 @@ DataFrame implementation.
 
 from __future__ import annotations
 
-from kedai.operators import dimensions, facts, marts, quarantine, staging
+from kedai.operators import dimensions, facts, marts, profiling, quarantine, staging
 
 _WAREHOUSE_CTES = [
     *staging.STAGING_SQL.items(),
@@ -101,3 +101,7 @@ QUARANTINE_FACT_INTEGRITY = over_warehouse(
     f", flagged_lines AS ({quarantine.FLAGGED_LINES_SQL})\n{quarantine.QUARANTINE_FACT_INTEGRITY_SQL}")
 PURGE_QUARANTINED_LINES = over_warehouse(
     f", flagged_lines AS ({quarantine.FLAGGED_LINES_SQL})\n{quarantine.PURGE_QUARANTINED_LINES_SQL}")
+
+DUPLICATE_KEYS = profiling.DUPLICATE_KEYS_SQL
+INVALID_VALUES = profiling.INVALID_VALUES_SQL
+ORPHAN_KEYS = profiling.ORPHAN_KEYS_SQL
