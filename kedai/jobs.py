@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.operators import checks, kpis, marts, profiling, quarantine, suites
+from kedai.plans import refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc
-from kedai.sources.tables import read_raw
+from kedai.sources.tables import read_raw, read_stored
 
 
 def models_for(spark: SparkSession, folder: str, as_of=AS_OF) -> Models:
@@ -388,7 +389,7 @@ def kpi_rule_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_schema_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Share of stored raw tables whose columns and types match the declared schemas."""
     ensure_utc(spark)
-    actual = {name: read_raw(spark, folder, name).schema for name in RAW_TABLES}
+    actual = {name: read_stored(spark, folder, name).schema for name in RAW_TABLES}
     return kpis.kpi_schema_compliance(spark, actual, BRONZE_SCHEMAS)
 
 
@@ -426,3 +427,34 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch-based profile of the raw tables for very large inputs."""
     return profiling.approx_column_profile(_raw_tables(spark, folder))
+
+
+# Gated layer refreshes -------------------------------------------------------
+# These entry points return the layer summary instead of raising, so that a
+# caller can inspect a failed gate; a scheduler task calls the functions of
+# ``kedai.plans.refresh`` directly and lets ``GateFailed`` fail the task.
+def staging_refresh_with_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild staging, test and check it; quarantine and alert when the gate fails."""
+    m = models_for(spark, folder)
+    run = refresh.refresh_staging(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False)
+    return run.summary(spark)
+
+
+def warehouse_refresh_with_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild dimensions and facts, check them; quarantine and alert when the gate fails."""
+    m = models_for(spark, folder)
+    run = refresh.refresh_warehouse(Lake.default(spark), m.staging_tables(), m.as_of, raise_on_failure=False)
+    return run.summary(spark)
+
+
+def marts_refresh_with_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the five marts, check and test them; alert when the gate fails."""
+    m = models_for(spark, folder)
+    run = refresh.refresh_marts(Lake.default(spark), m.warehouse_tables(), m.as_of, raise_on_failure=False)
+    return run.summary(spark)
+
+
+def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging, warehouse and marts in order, stopping at the first failed gate."""
+    m = models_for(spark, folder)
+    return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False)

@@ -161,26 +161,29 @@ def _scalar_results(df: DataFrame, checks: Sequence[Check], as_of: dt.datetime)
 
 
 def _distinct_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Distinct-value checks of one table over a single shuffle of (column, value) pairs."""
+    """Distinct-value checks of one table over a single shuffle of (column, value) pairs.
+
+    Values are counted per (column, value) with map-side partial counts, then
+    one global aggregate yields every column's distinct and repeated-value
+    counts, so a column without values still gets zeros.
+    """
     columns = sorted({c.column_name for c in checks})
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
         for name in columns
     ])).alias("p")).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = per_value.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("unique_count"),
-        F.count_if(F.col("n") > 1).alias("duplicate_count"),
-    )
-    # Columns without any non-NULL value have no row; supply zeros for them.
-    names = df.sparkSession.createDataFrame([(n,) for n in columns], "column_name string")
-    per_column = names.join(per_column, "column_name", "left")
+    aggs = []
+    for i, name in enumerate(columns):
+        mine = F.col("column_name") == name
+        aggs += [F.count_if(mine).alias(f"u{i}"), F.count_if(mine & (F.col("n") > 1)).alias(f"d{i}")]
+    one = per_value.agg(*aggs)
+    index = {name: i for i, name in enumerate(columns)}
     structs = [
-        F.when(F.col("column_name") == c.column_name, _result_struct(
-            c, F.coalesce(F.col(c.metric), F.lit(0)).cast("double")))
+        _result_struct(c, F.col(("u" if c.metric == "unique_count" else "d") + str(index[c.column_name])))
         for c in checks
     ]
-    return per_column.select(F.explode(F.array_compact(F.array(*structs))).alias("r")).select("r.*")
+    return one.select(F.inline(F.array(*structs)))
 
 
 def _error_rows(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:

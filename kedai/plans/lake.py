@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,6 +81,17 @@ class Lake:
         df.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name)
 
+    def replace_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
+        """As ``replace``, also returning the rows written.
+
+        The count is an observed metric of the write itself, so it costs no
+        second pass over the data.
+        """
+        observation = Observation(f"rows_{layer}_{name}")
+        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").parquet(self.path(layer, name))
+        return self.read(layer, name), int(observation.get["rows"])
+
     # append-only ledgers -------------------------------------------------------
     def create_ledger(self, name: str, schema: T.StructType) -> None:
         """Create an empty ledger if it does not exist yet."""

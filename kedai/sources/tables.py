@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kedai.schemas import RAW_TABLES
+from kedai.schemas import BRONZE_SCHEMAS, RAW_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,7 +18,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One raw table from ``folder``."""
+    """One raw table from ``folder``, read with its declared schema when it has one.
+
+    A declared schema means no job is spent inferring it from file footers,
+    and a file whose columns drifted fails loudly instead of changing types.
+    """
+    schema = BRONZE_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
+
+
+def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table with the schema stored in its files (for schema comparisons)."""
     return spark.read.parquet(table_path(folder, name))
 
 
