@@ -9,17 +9,19 @@ described in ``kedai.plans.lake``.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import checks, kpis, marts, profiling, quarantine, suites
-from kedai.plans import refresh
+from kedai.operators import checks, history, kpis, marts, profiling, quarantine, staging, suites
+from kedai.plans import history_runs, refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
-from kedai.session import AS_OF, ensure_utc
+from kedai.session import AS_OF, ensure_utc, lit_instant
 from kedai.sources.tables import read_raw, read_stored
 
 
@@ -458,3 +460,47 @@ def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Staging, warehouse and marts in order, stopping at the first failed gate."""
     m = models_for(spark, folder)
     return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False)
+
+
+# Type-2 history ----------------------------------------------------------------
+FIRST_SNAPSHOT = dt.datetime(2024, 2, 15, tzinfo=dt.timezone.utc)
+
+
+def _fresh_table(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex}"
+
+
+def snapshot_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Two snapshot runs of customer history into a new table: mid-February, then the as-of time.
+
+    The first run sees only rows landed before its run time.
+    """
+    ensure_utc(spark)
+    raw = read_raw(spark, folder, "customers_raw")
+    lake, table = Lake.default(spark), _fresh_table("customers_history")
+    early = staging.stg_customers(raw.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)))
+    history_runs.snapshot_run(lake, table, early, FIRST_SNAPSHOT, "customer_id", history.CUSTOMER_TRACKED,
+                              ["created_at"])
+    return history_runs.snapshot_run(lake, table, staging.stg_customers(raw), AS_OF, "customer_id",
+                                     history.CUSTOMER_TRACKED, ["created_at"])
+
+
+def snapshot_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Two snapshot runs of catalogue history into a new table: mid-February, then the as-of time."""
+    ensure_utc(spark)
+    raw = read_raw(spark, folder, "products_raw")
+    lake, table = Lake.default(spark), _fresh_table("products_history")
+    early = staging.stg_products(raw.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)))
+    history_runs.snapshot_run(lake, table, early, FIRST_SNAPSHOT, "product_id", history.PRODUCT_TRACKED,
+                              ["created_at"])
+    return history_runs.snapshot_run(lake, table, staging.stg_products(raw), AS_OF, "product_id",
+                                     history.PRODUCT_TRACKED, ["created_at"])
+
+
+def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history rebuilt by applying every landing batch in landing order."""
+    ensure_utc(spark)
+    raw = read_raw(spark, folder, "customers_raw")
+    staged = staging.stg_customers(raw, keep=("_batch_id", "_ingested_at"))
+    lake, table = Lake.default(spark), _fresh_table("customers_replay")
+    return history_runs.replay_run(lake, table, staged, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])

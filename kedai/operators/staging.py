@@ -33,8 +33,12 @@ def _wallclock(name: str):
     return F.col(name).cast("timestamp_ntz")
 
 
-def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Customers: email lower-cased (not trimmed); name, country, status blank to NULL."""
+def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Customers: email lower-cased (not trimmed); name, country, status blank to NULL.
+
+    ``keep`` appends raw columns unchanged (for instance the landing batch
+    columns a history replay orders by).
+    """
     return raw.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.lower("email").alias("email"),
@@ -43,6 +47,7 @@ def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         _wallclock("created_at").alias("created_at"),
         blank_to_null("status").alias("status"),
         lit_instant(as_of).alias("load_ts"),
+        *keep,
     )
 
 
