@@ -22,6 +22,8 @@ from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc, lit_instant
+from kedai.sources import jdbc
+from kedai.sources.bronze import Bronze
 from kedai.sources.tables import read_raw, read_stored
 
 
@@ -504,3 +506,51 @@ def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     staged = staging.stg_customers(raw, keep=("_batch_id", "_ingested_at"))
     lake, table = Lake.default(spark), _fresh_table("customers_replay")
     return history_runs.replay_run(lake, table, staged, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+
+
+# Landing and connectors --------------------------------------------------------
+BATCH_SOURCE = "storefront_db"
+
+
+def load_bronze_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the seven raw tables' business columns as one bronze batch, all or nothing.
+
+    The batch id is derived from the input folder and load time, so running
+    the job again finds the batch committed and adds nothing.
+    """
+    ensure_utc(spark)
+    bronze = Bronze(Lake.default(spark, "landing"))
+    bronze.create_tables()
+    batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}|{AS_OF.isoformat()}"))
+    tables = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
+    return bronze.load_batch(tables, batch_id, BATCH_SOURCE, AS_OF)
+
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+MART_RANGE_COLUMNS = {
+    "mart_orders": "order_id",
+    "mart_daily_revenue": "total_orders",
+    "mart_customer_metrics": "total_orders",
+    "mart_product_performance": "total_orders",
+    "mart_shipments": "shipment_id",
+}
+
+
+def export_marts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
+                      driver: str | None = DERBY_DRIVER) -> DataFrame:
+    """Publish the five marts to a relational database and read each back in parallel ranges.
+
+    Without ``url`` the target is an in-memory Derby database embedded in
+    this Spark process, which needs no server. Returns per mart the rows
+    written and the rows read back.
+    """
+    m = models_for(spark, folder)
+    url = url or f"jdbc:derby:memory:kedai_{uuid.uuid4().hex};create=true"
+    out = []
+    for name, df in m.mart_tables().items():
+        written, rows = Lake.default(spark).replace_counted(df, "marts", name)
+        jdbc.write_table(written, url, name.upper(), driver=driver)
+        back = jdbc.read_table(spark, url, name.upper(), driver=driver, partition_column=MART_RANGE_COLUMNS[name])
+        out.append((name, rows, back.count()))
+    return spark.createDataFrame(out, "table_name string, rows_written bigint, rows_read bigint")
