@@ -22,7 +22,7 @@ from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc, lit_instant
-from kedai.sources import jdbc
+from kedai.sources import jdbc, synthetic
 from kedai.sources.bronze import Bronze
 from kedai.sources.tables import read_raw, read_stored
 
@@ -554,3 +554,18 @@ def export_marts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
         back = jdbc.read_table(spark, url, name.upper(), driver=driver, partition_column=MART_RANGE_COLUMNS[name])
         out.append((name, rows, back.count()))
     return spark.createDataFrame(out, "table_name string, rows_written bigint, rows_read bigint")
+
+
+def seed_bronze_synthetic(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """Generate as many random rows per table as the landed raw tables hold and land them as one batch.
+
+    Sizes follow the given tables, so the job's work grows with them; the
+    rows themselves are drawn from the seeding value ranges on the executors.
+    """
+    ensure_utc(spark)
+    sizes = {name: read_raw(spark, folder, name).count() for name in RAW_TABLES}
+    tables = synthetic.generate_all(spark, sizes, seed)
+    bronze = Bronze(Lake.default(spark, "seeded"))
+    bronze.create_tables()
+    batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"seed|{folder}|{seed}"))
+    return bronze.load_batch(tables, batch_id, "synthetic_seed", AS_OF)
