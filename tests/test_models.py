@@ -69,3 +69,20 @@ def test_flagship_runs_on_smallest_set(spark, small_dir):
     df = jobs.mart_daily_revenue(spark, small_dir)
     assert df.count() > 0
     assert os.path.isdir(small_dir)
+
+
+@pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
+def test_approx_daily_revenue_error_bounds(spark, folder_name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], folder_name)
+    approx = {r["order_date"]: r for r in jobs.approx_daily_revenue(spark, folder).collect()}
+    exact = {r["order_date"]: r for r in jobs.mart_daily_revenue(spark, folder).collect()}
+    assert approx.keys() == exact.keys()
+    for day, e in exact.items():
+        a = approx[day]
+        for col in ("daily_revenue", "total_payments_received", "total_items_sold"):
+            assert a[col] == e[col]
+        for col in ("total_orders", "unique_customers"):
+            if e[col] < 100:
+                assert a[col] == e[col]
+            else:
+                assert abs(a[col] - e[col]) <= 0.05 * e[col]
