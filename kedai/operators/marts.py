@@ -126,7 +126,7 @@ def mart_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFrame
 
 
 def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFrame,
-                         rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+                         rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Daily revenue with HyperLogLog++ distinct counts instead of exact ones.
 
     Exact distinct counts need a shuffle keyed on (day, order) and an

@@ -30,7 +30,7 @@ def test_matches_reference_on_odd_rows(spark, odd_dir, name):
                     ignore=("scan_batch_id",))
 
 
-def test_ledger_summary_matches_reference(spark, odd_dir):
+def test_ledger_summary_matches_sql(spark, odd_dir):
     assert_same_bag(jobs.quarantine_bronze_ledger(spark, odd_dir), ref.QUARANTINE_BRONZE_LEDGER, odd_dir)
 
 
