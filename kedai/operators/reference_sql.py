@@ -8,7 +8,7 @@ DataFrame implementation.
 
 from __future__ import annotations
 
-from kedai.operators import dimensions, facts, marts, profiling, quarantine, staging
+from kedai.operators import check_sql, dimensions, facts, marts, profiling, quarantine, staging
 
 _WAREHOUSE_CTES = [
     *staging.STAGING_SQL.items(),
@@ -105,3 +105,26 @@ PURGE_QUARANTINED_LINES = over_warehouse(
 DUPLICATE_KEYS = profiling.DUPLICATE_KEYS_SQL
 INVALID_VALUES = profiling.INVALID_VALUES_SQL
 ORPHAN_KEYS = profiling.ORPHAN_KEYS_SQL
+
+CHECKS_STAGING = over_warehouse(check_sql.CHECKS_STAGING_SQL)
+CHECKS_WAREHOUSE = over_warehouse(check_sql.CHECKS_WAREHOUSE_SQL)
+CHECKS_STG_CUSTOMERS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_customers"])
+CHECKS_STG_ORDERS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_orders"])
+CHECKS_STG_ORDER_ITEMS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_order_items"])
+CHECKS_STG_PAYMENTS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_payments"])
+CHECKS_STG_PRODUCTS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_products"])
+CHECKS_STG_PRODUCT_VARIANTS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_product_variants"])
+CHECKS_STG_SHIPMENTS = over_warehouse(check_sql.CHECKS_STG_SQL["checks_stg_shipments"])
+CHECKS_MART_ORDERS = over_warehouse(check_sql.CHECKS_MART_SQL["checks_mart_orders"])
+CHECKS_MART_DAILY_REVENUE = over_warehouse(check_sql.CHECKS_MART_SQL["checks_mart_daily_revenue"])
+CHECKS_MART_CUSTOMER_METRICS = over_warehouse(check_sql.CHECKS_MART_SQL["checks_mart_customer_metrics"])
+CHECKS_MART_PRODUCT_PERFORMANCE = over_warehouse(check_sql.CHECKS_MART_SQL["checks_mart_product_performance"])
+CHECKS_MART_SHIPMENTS = over_warehouse(check_sql.CHECKS_MART_SQL["checks_mart_shipments"])
+COLUMN_TESTS_STAGING = over_warehouse(check_sql.COLUMN_TESTS_STAGING_SQL)
+COLUMN_TESTS_MARTS = over_warehouse(check_sql.COLUMN_TESTS_MARTS_SQL)
+KPI_PASS_RATE = over_warehouse(check_sql.KPI_PASS_RATE_SQL)
+KPI_FRESHNESS_LAG = check_sql.KPI_FRESHNESS_LAG_SQL
+KPI_COMPLETENESS = over_warehouse(check_sql.KPI_COMPLETENESS_SQL)
+KPI_UNIQUENESS = over_warehouse(check_sql.KPI_UNIQUENESS_SQL)
+KPI_RULE_CONSISTENCY = over_warehouse(check_sql.KPI_RULE_CONSISTENCY_SQL)
+COLUMN_METRICS = check_sql.COLUMN_METRICS_SQL
