@@ -30,7 +30,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kedai.functions import surrogate_key
 from kedai.functions.keys import time_text
@@ -46,17 +45,6 @@ def _null_safe_equal(cols: Sequence[str], left: str, right: str) -> Column:
     return out
 
 
-def history_schema(source: DataFrame, key: str, tracked: Sequence[str], carried: Sequence[str]) -> T.StructType:
-    fields = {f.name: f for f in source.schema.fields}
-    cols = [fields[key], *[fields[c] for c in tracked], *[fields[c] for c in carried]]
-    return T.StructType(cols + [
-        T.StructField("scd_id", T.StringType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("valid_from", T.TimestampType()),
-        T.StructField("valid_to", T.TimestampType()),
-    ])
-
-
 def latest_per_key(source: DataFrame, key: str, tracked: Sequence[str], carried_order: str,
                    carried: Sequence[str], run_cols: Sequence[str] = ()) -> DataFrame:
     """One source row per key (and per run): latest ``carried_order``, ties to greatest tracked."""
@@ -150,3 +138,63 @@ def scd2_products(history: DataFrame | None, stg_products: DataFrame, run_time:
     """Catalogue history keyed on ``product_id``; tracks title, category, brand and active."""
     out = snapshot(history, stg_products, "product_id", PRODUCT_TRACKED, ["created_at"], run_time)
     return out.select("product_id", *PRODUCT_TRACKED, "created_at", *VERSION_COLUMNS)
+
+
+# Reference SQL (DuckDB) over views named as the raw tables. The source row of
+# a key in a run is the first by (created_at, tracked columns) descending with
+# NULL lowest; versions follow the rules above.
+def _snapshot_sql(key: str, tracked: list[str], staged: str, t1: str, t2: str) -> str:
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", *tracked])
+    cols = ", ".join([key, *tracked, "created_at"])
+    same = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in tracked)
+    sk = ("md5(concat_ws('-', CAST({k} AS VARCHAR), "
+          "strftime(timezone('UTC', {t}), '%Y-%m-%d %H:%M:%S')))")
+
+    def pick(where: str) -> str:
+        return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rn "
+                f"FROM ({staged}) WHERE {key} IS NOT NULL AND {where}) WHERE rn = 1")
+
+    return f"""
+WITH run1 AS ({pick(f"_ingested_at < {t1}")}),
+     run2 AS ({pick("true")})
+SELECT {cols}, {sk.format(k=key, t=t1)} AS scd_id, {t1} AS updated_at, {t1} AS valid_from,
+       CASE WHEN EXISTS (SELECT 1 FROM run2 b WHERE b.{key} = a.{key} AND NOT ({same})) THEN {t2} END AS valid_to
+FROM run1 a
+UNION ALL
+SELECT {cols}, {sk.format(k=key, t=t2)}, {t2}, {t2}, CAST(NULL AS TIMESTAMPTZ)
+FROM run2 b
+WHERE NOT EXISTS (SELECT 1 FROM run1 a WHERE a.{key} = b.{key} AND {same})"""
+
+
+_T1 = "TIMESTAMPTZ '2024-02-15 00:00:00+00'"
+_T2 = "TIMESTAMPTZ '2024-04-01 00:00:00+00'"
+_STAGED_CUSTOMERS = """SELECT customer_id, lower(email) AS email, nullif(trim(name, ' '), '') AS name,
+       nullif(trim(country, ' '), '') AS country, nullif(trim(status, ' '), '') AS status,
+       timezone('UTC', created_at) AS created_at, _ingested_at, _batch_id FROM customers_raw"""
+_STAGED_PRODUCTS = """SELECT product_id, trim(title, ' ') AS title, trim(category, ' ') AS category,
+       trim(brand, ' ') AS brand, active, timezone('UTC', created_at) AS created_at, _ingested_at FROM products_raw"""
+
+SNAPSHOT_CUSTOMERS_SCD2_SQL = _snapshot_sql("customer_id", CUSTOMER_TRACKED, _STAGED_CUSTOMERS, _T1, _T2)
+SNAPSHOT_PRODUCTS_SCD2_SQL = _snapshot_sql("product_id", PRODUCT_TRACKED, _STAGED_PRODUCTS, _T1, _T2)
+
+_CUSTOMER_COLS = "customer_id, email, name, country, status, created_at"
+_CUSTOMER_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", *CUSTOMER_TRACKED])
+_CUSTOMER_SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM prev_{c}" for c in CUSTOMER_TRACKED)
+_CUSTOMER_PREV = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in CUSTOMER_TRACKED)
+
+REPLAY_CUSTOMER_HISTORY_SQL = f"""
+SELECT {_CUSTOMER_COLS},
+       md5(concat_ws('-', CAST(customer_id AS VARCHAR), strftime(timezone('UTC', run_time), '%Y-%m-%d %H:%M:%S')))
+         AS scd_id,
+       run_time AS updated_at, run_time AS valid_from,
+       lead(run_time) OVER (PARTITION BY customer_id ORDER BY run_time, _batch_id) AS valid_to
+FROM (
+  SELECT *, lag(1) OVER w AS has_prev, {_CUSTOMER_PREV}
+  FROM (
+    SELECT s.*, b.run_time FROM (
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, _batch_id ORDER BY {_CUSTOMER_ORDER}) AS rn
+                     FROM ({_STAGED_CUSTOMERS}) WHERE customer_id IS NOT NULL) WHERE rn = 1) s
+    JOIN (SELECT _batch_id, max(_ingested_at) AS run_time FROM customers_raw GROUP BY _batch_id) b
+      ON s._batch_id = b._batch_id)
+  WINDOW w AS (PARTITION BY customer_id ORDER BY run_time, _batch_id))
+WHERE has_prev IS NULL OR NOT ({_CUSTOMER_SAME})"""

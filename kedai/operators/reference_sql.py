@@ -8,7 +8,7 @@ DataFrame implementation.
 
 from __future__ import annotations
 
-from kedai.operators import check_sql, dimensions, facts, marts, profiling, quarantine, staging
+from kedai.operators import check_sql, dimensions, facts, history, marts, profiling, quarantine, staging
 
 _WAREHOUSE_CTES = [
     *staging.STAGING_SQL.items(),
@@ -128,3 +128,7 @@ KPI_COMPLETENESS = over_warehouse(check_sql.KPI_COMPLETENESS_SQL)
 KPI_UNIQUENESS = over_warehouse(check_sql.KPI_UNIQUENESS_SQL)
 KPI_RULE_CONSISTENCY = over_warehouse(check_sql.KPI_RULE_CONSISTENCY_SQL)
 COLUMN_METRICS = check_sql.COLUMN_METRICS_SQL
+
+SNAPSHOT_CUSTOMERS_SCD2 = history.SNAPSHOT_CUSTOMERS_SCD2_SQL
+SNAPSHOT_PRODUCTS_SCD2 = history.SNAPSHOT_PRODUCTS_SCD2_SQL
+REPLAY_CUSTOMER_HISTORY = history.REPLAY_CUSTOMER_HISTORY_SQL
