@@ -113,20 +113,23 @@ def duplicate_keys(tables: Mapping[str, DataFrame], ids: Mapping[str, str]) -> D
     """Every non-NULL id occurring on more than one row, with its row and version counts.
 
     ``versions`` counts distinct whole rows (envelope included) per id. The
-    first aggregation is keyed on the id and the whole row, so verbatim
-    repeats collapse map-side before anything is shuffled by id.
+    repeated ids are found first from the id column alone (a narrow,
+    map-side combined count); only rows carrying one of them are then
+    grouped by id and whole row, so whole rows are shuffled for the few
+    repeated ids instead of for the entire table. Grouping by (id, row)
+    spreads even an id held by a third of all rows over many tasks.
     """
     parts = []
     for table, df in tables.items():
         key = ids[table]
+        counts = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("id_value")) \
+            .agg(F.count(F.lit(1)).cast("bigint").alias("occurrences")).filter(F.col("occurrences") > 1)
+        repeated = df.join(counts.select(F.col("id_value").alias("_rep")), F.col(key) == F.col("_rep"), "left_semi")
         row = F.struct(*[F.col(c) for c in df.columns])
-        per_row = df.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("id_value"), row.alias("row")) \
-            .agg(F.count(F.lit(1)).alias("n"))
-        per_id = per_row.groupBy("id_value").agg(
-            F.sum("n").cast("bigint").alias("occurrences"),
-            F.count(F.lit(1)).cast("bigint").alias("versions"),
-        ).filter(F.col("occurrences") > 1)
-        parts.append(per_id.select(F.lit(table).alias("table_name"),
+        versions = repeated.groupBy(F.col(key).alias("id_value"), row.alias("row")).agg(F.count(F.lit(1)).alias("n")) \
+            .groupBy("id_value").agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
+        joined = counts.join(versions, "id_value")
+        parts.append(joined.select(F.lit(table).alias("table_name"),
                                    F.col("id_value").cast("bigint").alias("id_value"), "occurrences", "versions"))
     return reduce(DataFrame.unionByName, parts)
 

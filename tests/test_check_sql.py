@@ -20,3 +20,23 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_on_odd_rows(spark, odd_dir, name):
     assert_same_bag(getattr(jobs, name)(spark, odd_dir), getattr(ref, name.upper()), odd_dir)
+
+
+def test_approx_profile_within_bounds(spark, mid_dir):
+    approx = {(r["table_name"], r["column_name"]): r for r in jobs.approx_column_profile(spark, mid_dir).collect()}
+    exact = {(r["table_name"], r["column_name"]): r for r in jobs.column_metrics(spark, mid_dir).collect()}
+    assert approx.keys() == exact.keys()
+    raw = jobs.models_for(spark, mid_dir).raw
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a["row_count"], a["missing_count"]) == (e["row_count"], e["missing_count"])
+        assert abs(a["approx_distinct"] - e["unique_count"]) <= max(0.05 * e["unique_count"], 1)
+        if a["approx_median"] is not None:
+            table, col = key
+            df = raw[table].select(col).dropna()
+            values = sorted(
+                (r[0].timestamp() if hasattr(r[0], "timestamp") else float(r[0])) for r in df.collect())
+            low = sum(v < a["approx_median"] for v in values)
+            high = sum(v <= a["approx_median"] for v in values)
+            slack = 0.01 * len(values) + 1
+            assert low - slack <= len(values) / 2 <= high + slack, key
