@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kedai.session import AS_OF, lit_instant
+from kedai.session import AS_OF
 
 COMPARATORS = ("=", "<", "<=", ">", ">=")
 
@@ -83,81 +83,83 @@ RESULT_COLUMNS = [f.name for f in RESULT_SCHEMA.fields] + ["outcome"]
 SUITE_COLUMNS = RESULT_COLUMNS[1:]
 
 
-def _percent(num: Column, rows: Column) -> Column:
-    return F.try_divide(num.cast("double") * F.lit(100.0), rows.cast("double"))
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal (backslashes and quotes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _freshness_days(c: Column, as_of: dt.datetime) -> Column:
-    newest = F.max(c).cast("timestamp")
-    micros = F.unix_micros(lit_instant(as_of)) - F.unix_micros(newest)
-    return micros.cast("double") / F.lit(86_400_000_000.0)
+def sql_ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def metric_expr(check: Check, as_of: dt.datetime = AS_OF) -> Column:
-    """The aggregate expression of a scalar metric, as a double."""
+def _as_of_sql(as_of: dt.datetime) -> str:
+    return f"TIMESTAMP {sql_string(as_of.astimezone(dt.timezone.utc).isoformat())}"
+
+
+def metric_sql(check: Check, as_of: dt.datetime = AS_OF) -> str:
+    """The aggregate expression of a scalar metric as Spark SQL text, typed double.
+
+    Checks are compiled to SQL expression text rather than nested Column
+    calls: one expression per check keeps plan construction cheap when a
+    suite has hundreds of checks.
+    """
     m = check.metric
-    rows = F.count(F.lit(1))
+    rows = "CAST(count(1) AS DOUBLE)"
     if m == "row_count":
-        return rows.cast("double")
-    c = F.col(check.column_name)
+        return rows
+    c = sql_ident(check.column_name)
+    text = f"CAST({c} AS STRING)"
     if m == "missing_count":
-        return F.count_if(c.isNull()).cast("double")
+        return f"CAST(count_if({c} IS NULL) AS DOUBLE)"
     if m == "missing_percent":
-        return _percent(F.count_if(c.isNull()), rows)
+        return f"try_divide(CAST(count_if({c} IS NULL) AS DOUBLE) * 100.0, {rows})"
     if m in ("invalid_count_values", "invalid_percent"):
-        invalid = F.count_if(c.isNotNull() & ~c.cast("string").isin(*check.options))
-        return invalid.cast("double") if m == "invalid_count_values" else _percent(invalid, rows)
+        allowed = ", ".join(sql_string(v) for v in check.options) or "NULL"
+        invalid = f"CAST(count_if({c} IS NOT NULL AND NOT ({text} IN ({allowed}))) AS DOUBLE)"
+        return invalid if m == "invalid_count_values" else f"try_divide({invalid} * 100.0, {rows})"
     if m == "invalid_count_regex":
-        pattern = check.options[0]
-        return F.count_if(c.isNotNull() & ~c.cast("string").rlike(pattern)).cast("double")
+        return f"CAST(count_if({c} IS NOT NULL AND NOT ({text} RLIKE {sql_string(check.options[0])})) AS DOUBLE)"
     if m == "invalid_count_length":
         minimum = int(float(check.options[0]))
-        return F.count_if(c.isNotNull() & (F.length(c.cast("string")) < minimum)).cast("double")
+        return f"CAST(count_if({c} IS NOT NULL AND length({text}) < {minimum}) AS DOUBLE)"
     if m == "invalid_count_range":
         bound = float(check.options[0])
-        return F.count_if(c.isNotNull() & (c.cast("double") <= bound)).cast("double")
-    if m == "min_value":
-        return F.min(c.cast("double"))
-    if m == "max_value":
-        return F.max(c.cast("double"))
-    if m == "avg_value":
-        return F.avg(c.cast("double"))
+        return f"CAST(count_if({c} IS NOT NULL AND CAST({c} AS DOUBLE) <= {bound!r}) AS DOUBLE)"
+    if m in ("min_value", "max_value", "avg_value"):
+        fn = {"min_value": "min", "max_value": "max", "avg_value": "avg"}[m]
+        return f"CAST({fn}(CAST({c} AS DOUBLE)) AS DOUBLE)"
     if m == "avg_length":
-        return F.avg(F.length(c.cast("string"))).cast("double")
+        return f"CAST(avg(length({text})) AS DOUBLE)"
     if m == "freshness_days":
-        return _freshness_days(c, as_of)
+        return (f"CAST(unix_micros({_as_of_sql(as_of)}) - unix_micros(CAST(max({c}) AS TIMESTAMP)) AS DOUBLE)"
+                f" / 86400000000.0")
     raise ValueError(m)
 
 
-def _outcome(value: Column, comparator: str, threshold: float) -> Column:
-    t = F.lit(float(threshold))
-    holds = {
-        "=": value == t, "<": value < t, "<=": value <= t, ">": value > t, ">=": value >= t,
-    }[comparator]
-    return F.when(holds, "pass").otherwise("fail")
-
-
-def _result_struct(check: Check, value: Column) -> Column:
-    return F.struct(
-        F.lit(check.check_id).cast("bigint").alias("check_id"),
-        F.lit(check.layer).alias("layer"),
-        F.lit(check.table_name).alias("table_name"),
-        F.lit(check.name).alias("check_name"),
-        F.lit(check.metric).alias("metric"),
-        F.lit(check.column_name).cast("string").alias("column_name"),
-        value.cast("double").alias("value"),
-        F.lit(check.comparator).alias("comparator"),
-        F.lit(float(check.threshold)).alias("threshold"),
-        _outcome(value.cast("double"), check.comparator, check.threshold).alias("outcome"),
+def metric_expr(check: Check, as_of: dt.datetime = AS_OF) -> Column:
+    """The aggregate expression of a scalar metric, as a double ``Column``."""
+    return F.expr(metric_sql(check, as_of))
+
+
+def _result_sql(check: Check, value: str) -> str:
+    """A result row as a ``named_struct`` SQL expression around the value expression."""
+    threshold = float(check.threshold)
+    column = "CAST(NULL AS STRING)" if check.column_name is None else sql_string(check.column_name)
+    check_id = "CAST(NULL AS BIGINT)" if check.check_id is None else f"CAST({int(check.check_id)} AS BIGINT)"
+    return (
+        f"named_struct('check_id', {check_id}, 'layer', {sql_string(check.layer)}, "
+        f"'table_name', {sql_string(check.table_name)}, 'check_name', {sql_string(check.name)}, "
+        f"'metric', {sql_string(check.metric)}, 'column_name', {column}, 'value', {value}, "
+        f"'comparator', {sql_string(check.comparator)}, 'threshold', CAST({threshold!r} AS DOUBLE), "
+        f"'outcome', CASE WHEN {value} {check.comparator} {threshold!r} THEN 'pass' ELSE 'fail' END)"
     )
 
 
 def _scalar_results(df: DataFrame, checks: Sequence[Check], as_of: dt.datetime) -> DataFrame:
     """All scalar checks of one table in one aggregate, then one row per check."""
-    aggs = [metric_expr(c, as_of).alias(f"v{i}") for i, c in enumerate(checks)]
-    one_row = df.agg(*aggs)
-    structs = [_result_struct(c, F.col(f"v{i}")) for i, c in enumerate(checks)]
-    return one_row.select(F.inline(F.array(*structs)))
+    one_row = df.agg(*[F.expr(f"{metric_sql(c, as_of)} AS v{i}") for i, c in enumerate(checks)])
+    structs = ", ".join(_result_sql(c, f"v{i}") for i, c in enumerate(checks))
+    return one_row.selectExpr(f"inline(array({structs}))")
 
 
 def _distinct_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -168,22 +170,20 @@ def _distinct_results(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     counts, so a column without values still gets zeros.
     """
     columns = sorted({c.column_name for c in checks})
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value"))
-        for name in columns
-    ])).alias("p")).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = ", ".join(
+        f"named_struct('column_name', {sql_string(n)}, 'value', CAST({sql_ident(n)} AS STRING))" for n in columns)
+    per_value = (df.selectExpr(f"inline(array({pairs}))").where("value IS NOT NULL")
+                 .groupBy("column_name", "value").agg(F.expr("count(1) AS n")))
     aggs = []
     for i, name in enumerate(columns):
-        mine = F.col("column_name") == name
-        aggs += [F.count_if(mine).alias(f"u{i}"), F.count_if(mine & (F.col("n") > 1)).alias(f"d{i}")]
+        mine = f"column_name = {sql_string(name)}"
+        aggs += [F.expr(f"CAST(count_if({mine}) AS DOUBLE) AS u{i}"),
+                 F.expr(f"CAST(count_if({mine} AND n > 1) AS DOUBLE) AS d{i}")]
     one = per_value.agg(*aggs)
     index = {name: i for i, name in enumerate(columns)}
-    structs = [
-        _result_struct(c, F.col(("u" if c.metric == "unique_count" else "d") + str(index[c.column_name])))
-        for c in checks
-    ]
-    return one.select(F.inline(F.array(*structs)))
+    structs = ", ".join(
+        _result_sql(c, ("u" if c.metric == "unique_count" else "d") + str(index[c.column_name])) for c in checks)
+    return one.selectExpr(f"inline(array({structs}))")
 
 
 def _error_rows(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -267,14 +267,10 @@ class ColumnTest:
 COLUMN_TEST_COLUMNS = ["table_name", "column_name", "test", "failures", "outcome"]
 
 
-def _test_struct(t: ColumnTest, failures: Column) -> Column:
-    return F.struct(
-        F.lit(t.table_name).alias("table_name"),
-        F.lit(t.column_name).alias("column_name"),
-        F.lit(t.test).alias("test"),
-        failures.cast("bigint").alias("failures"),
-        F.when(failures == 0, "pass").otherwise("fail").alias("outcome"),
-    )
+def _test_sql(t: ColumnTest, failures: str) -> str:
+    return (f"named_struct('table_name', {sql_string(t.table_name)}, 'column_name', {sql_string(t.column_name)}, "
+            f"'test', {sql_string(t.test)}, 'failures', CAST({failures} AS BIGINT), "
+            f"'outcome', CASE WHEN {failures} = 0 THEN 'pass' ELSE 'fail' END)")
 
 
 def run_column_tests(tables: Mapping[str, DataFrame], tests: Iterable[ColumnTest]) -> DataFrame:
@@ -296,17 +292,17 @@ def run_column_tests(tables: Mapping[str, DataFrame], tests: Iterable[ColumnTest
         if simple:
             aggs = []
             for i, t in enumerate(simple):
-                c = F.col(t.column_name)
+                c = sql_ident(t.column_name)
                 if t.test == "not_null":
-                    aggs.append(F.count_if(c.isNull()).alias(f"f{i}"))
+                    aggs.append(F.expr(f"count_if({c} IS NULL) AS f{i}"))
                 else:
-                    aggs.append(F.count_distinct(F.when(~c.isin(*t.values), c)).alias(f"f{i}"))
-            one = df.agg(*aggs)
-            parts.append(one.select(F.inline(F.array(*[
-                _test_struct(t, F.col(f"f{i}")) for i, t in enumerate(simple)]))))
+                    allowed = ", ".join(sql_string(v) for v in t.values)
+                    aggs.append(F.expr(f"count(DISTINCT CASE WHEN NOT ({c} IN ({allowed})) THEN {c} END) AS f{i}"))
+            structs = ", ".join(_test_sql(t, f"f{i}") for i, t in enumerate(simple))
+            parts.append(df.agg(*aggs).selectExpr(f"inline(array({structs}))"))
         for t in unique:
-            c = F.col(t.column_name)
-            dup = df.filter(c.isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("n")) \
-                .agg(F.count_if(F.col("n") > 1).alias("f"))
-            parts.append(dup.select(F.inline(F.array(_test_struct(t, F.col("f"))))))
+            c = sql_ident(t.column_name)
+            dup = (df.where(f"{c} IS NOT NULL").groupBy(t.column_name).agg(F.expr("count(1) AS n"))
+                   .agg(F.expr("count_if(n > 1) AS f")))
+            parts.append(dup.selectExpr(f"inline(array({_test_sql(t, 'f')}))"))
     return reduce(DataFrame.unionByName, parts).select(*COLUMN_TEST_COLUMNS)

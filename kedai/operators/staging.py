@@ -13,10 +13,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kedai.functions import blank_to_null, round_whole, trim_spaces
-from kedai.session import AS_OF, lit_instant
+from kedai.session import AS_OF
 
 STAGING_TABLES = [
     "stg_customers",
@@ -29,8 +27,16 @@ STAGING_TABLES = [
 ]
 
 
-def _wallclock(name: str):
-    return F.col(name).cast("timestamp_ntz")
+def _load_ts(as_of: dt.datetime) -> str:
+    return f"TIMESTAMP '{as_of.astimezone(dt.timezone.utc).isoformat()}' AS load_ts"
+
+
+# Each model is one projection written as Spark SQL expressions; the
+# expressions spell out the rules: TRIM removes spaces only, ROUND on a
+# decimal rounds half away from zero, and a timestamp cast to TIMESTAMP_NTZ
+# gives its wall-clock time in the session zone (UTC).
+def _blank_to_null(c: str) -> str:
+    return f"NULLIF(TRIM({c}), '') AS {c}"
 
 
 def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -39,100 +45,100 @@ def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, .
     ``keep`` appends raw columns unchanged (for instance the landing batch
     columns a history replay orders by).
     """
-    return raw.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        F.lower("email").alias("email"),
-        blank_to_null("name").alias("name"),
-        blank_to_null("country").alias("country"),
-        _wallclock("created_at").alias("created_at"),
-        blank_to_null("status").alias("status"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(customer_id AS BIGINT) AS customer_id",
+        "LOWER(email) AS email",
+        _blank_to_null("name"),
+        _blank_to_null("country"),
+        "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
+        _blank_to_null("status"),
+        _load_ts(as_of),
         *keep,
     )
 
 
 def stg_orders(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Order headers: customer id widened, status and currency blank to NULL, total rounded."""
-    return raw.select(
-        F.col("order_id").cast("bigint").alias("order_id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        F.col("channel_id").cast("int").alias("channel_id"),
-        _wallclock("order_ts").alias("order_at"),
-        blank_to_null("status").alias("status"),
-        blank_to_null("currency").alias("currency"),
-        round_whole("total_amount", "bigint").alias("total_amount"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(order_id AS BIGINT) AS order_id",
+        "CAST(customer_id AS BIGINT) AS customer_id",
+        "CAST(channel_id AS INT) AS channel_id",
+        "CAST(order_ts AS TIMESTAMP_NTZ) AS order_at",
+        _blank_to_null("status"),
+        _blank_to_null("currency"),
+        "CAST(ROUND(total_amount, 0) AS BIGINT) AS total_amount",
+        _load_ts(as_of),
     )
 
 
 def stg_order_items(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Order lines with whole-number money; ``total_price`` is the rounded line amount."""
-    return raw.select(
-        F.col("order_item_id").cast("bigint").alias("order_item_id"),
-        F.col("order_id").cast("bigint").alias("order_id"),
-        F.col("product_id").cast("bigint").alias("product_id"),
-        F.col("variant_id").cast("bigint").alias("variant_id"),
-        F.col("qty").cast("int").alias("quantity"),
-        round_whole("unit_price").alias("unit_price"),
-        round_whole("discount").alias("discount"),
-        round_whole("tax").alias("tax"),
-        round_whole("line_amount").alias("total_price"),
-        _wallclock("created_at").alias("created_at"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(order_item_id AS BIGINT) AS order_item_id",
+        "CAST(order_id AS BIGINT) AS order_id",
+        "CAST(product_id AS BIGINT) AS product_id",
+        "CAST(variant_id AS BIGINT) AS variant_id",
+        "CAST(qty AS INT) AS quantity",
+        "CAST(ROUND(unit_price, 0) AS INT) AS unit_price",
+        "CAST(ROUND(discount, 0) AS INT) AS discount",
+        "CAST(ROUND(tax, 0) AS INT) AS tax",
+        "CAST(ROUND(line_amount, 0) AS INT) AS total_price",
+        "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
+        _load_ts(as_of),
     )
 
 
 def stg_products(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Catalogue entries: title, category, brand trimmed; an empty result stays empty."""
-    return raw.select(
-        F.col("product_id").cast("bigint").alias("product_id"),
-        trim_spaces("title").alias("title"),
-        trim_spaces("category").alias("category"),
-        trim_spaces("brand").alias("brand"),
-        F.col("active").cast("boolean").alias("active"),
-        _wallclock("created_at").alias("created_at"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(product_id AS BIGINT) AS product_id",
+        "TRIM(title) AS title",
+        "TRIM(category) AS category",
+        "TRIM(brand) AS brand",
+        "CAST(active AS BOOLEAN) AS active",
+        "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
+        _load_ts(as_of),
     )
 
 
 def stg_product_variants(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Variants: SKU and barcode trimmed, price and cost rounded to whole numbers."""
-    return raw.select(
-        F.col("variant_id").cast("bigint").alias("variant_id"),
-        F.col("product_id").cast("bigint").alias("product_id"),
-        trim_spaces("sku").alias("sku"),
-        trim_spaces("barcode").alias("barcode"),
-        round_whole("price").alias("price"),
-        round_whole("cost").alias("cost"),
-        F.col("active").cast("boolean").alias("active"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(variant_id AS BIGINT) AS variant_id",
+        "CAST(product_id AS BIGINT) AS product_id",
+        "TRIM(sku) AS sku",
+        "TRIM(barcode) AS barcode",
+        "CAST(ROUND(price, 0) AS INT) AS price",
+        "CAST(ROUND(cost, 0) AS INT) AS cost",
+        "CAST(active AS BOOLEAN) AS active",
+        _load_ts(as_of),
     )
 
 
 def stg_payments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Payment attempts: method and status trimmed (case kept), amount rounded."""
-    return raw.select(
-        F.col("payment_id").cast("bigint").alias("payment_id"),
-        F.col("order_id").cast("bigint").alias("order_id"),
-        trim_spaces("method").alias("payment_method"),
-        round_whole("amount").alias("amount"),
-        _wallclock("paid_ts").alias("paid_at"),
-        trim_spaces("status").alias("status"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(payment_id AS BIGINT) AS payment_id",
+        "CAST(order_id AS BIGINT) AS order_id",
+        "TRIM(method) AS payment_method",
+        "CAST(ROUND(amount, 0) AS INT) AS amount",
+        "CAST(paid_ts AS TIMESTAMP_NTZ) AS paid_at",
+        "TRIM(status) AS status",
+        _load_ts(as_of),
     )
 
 
 def stg_shipments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Shipments: text fields trimmed (empty kept), ship time as wall-clock time."""
-    return raw.select(
-        F.col("shipment_id").cast("bigint").alias("shipment_id"),
-        F.col("order_id").cast("bigint").alias("order_id"),
-        trim_spaces("carrier").alias("carrier"),
-        trim_spaces("service").alias("service"),
-        trim_spaces("tracking_no").alias("tracking_number"),
-        trim_spaces("status").alias("status"),
-        _wallclock("shipped_ts").alias("shipped_at"),
-        lit_instant(as_of).alias("load_ts"),
+    return raw.selectExpr(
+        "CAST(shipment_id AS BIGINT) AS shipment_id",
+        "CAST(order_id AS BIGINT) AS order_id",
+        "TRIM(carrier) AS carrier",
+        "TRIM(service) AS service",
+        "TRIM(tracking_no) AS tracking_number",
+        "TRIM(status) AS status",
+        "CAST(shipped_ts AS TIMESTAMP_NTZ) AS shipped_at",
+        _load_ts(as_of),
     )
 
 
