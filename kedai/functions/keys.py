@@ -37,3 +37,11 @@ def time_text(col: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` text, for use inside a key."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+
+
+def surrogate_key_sql(*exprs: str) -> str:
+    """The same key as ``surrogate_key``, as Spark SQL text over column expressions."""
+    if not exprs:
+        raise ValueError("surrogate_key_sql needs at least one expression")
+    parts = ", ".join(f"coalesce(CAST({e} AS STRING), '{NULL_SENTINEL}')" for e in exprs)
+    return f"md5(concat_ws('-', {parts}))"

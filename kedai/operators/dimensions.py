@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kedai.functions import surrogate_key
+from kedai.functions.keys import surrogate_key_sql
 
 CALENDAR_START = dt.date(2018, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
@@ -21,26 +22,26 @@ CALENDAR_END = dt.date(2030, 12, 31)
 
 def dim_customers(stg: DataFrame) -> DataFrame:
     """Customer dimension keyed on (customer_id, email)."""
-    return stg.select(
-        surrogate_key("customer_id", "email").alias("customer_sk"),
+    return stg.selectExpr(
+        f"{surrogate_key_sql('customer_id', 'email')} AS customer_sk",
         "customer_id", "email", "name", "country", "status", "created_at",
     )
 
 
 def dim_products(stg: DataFrame) -> DataFrame:
     """Product dimension keyed on (product_id, title)."""
-    return stg.select(
-        surrogate_key("product_id", "title").alias("product_sk"),
+    return stg.selectExpr(
+        f"{surrogate_key_sql('product_id', 'title')} AS product_sk",
         "product_id", "title", "category",
     )
 
 
 def dim_product_variants(stg: DataFrame) -> DataFrame:
     """Variant dimension keyed on (variant_id, whole-number price)."""
-    return stg.select(
-        surrogate_key("variant_id", "price").alias("variant_sk"),
+    return stg.selectExpr(
+        f"{surrogate_key_sql('variant_id', 'price')} AS variant_sk",
         "variant_id",
-        surrogate_key("product_id").alias("product_sk"),
+        f"{surrogate_key_sql('product_id')} AS product_sk",
         "price",
     )
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kedai.functions import surrogate_key
+from kedai.functions.keys import surrogate_key_sql
 from kedai.operators.dimensions import CALENDAR_END, CALENDAR_START
 
 
@@ -35,6 +36,13 @@ def date_key(ts: Column | str, start: dt.date = CALENDAR_START,
     return F.when(day.between(F.lit(start), F.lit(end)), surrogate_key(day))
 
 
+def date_key_sql(ts: str, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> str:
+    """``date_key`` as Spark SQL text over a time column."""
+    day = f"CAST({ts} AS DATE)"
+    return (f"CASE WHEN {day} BETWEEN DATE '{start.isoformat()}' AND DATE '{end.isoformat()}' "
+            f"THEN {surrogate_key_sql(day)} END")
+
+
 def fct_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """One row per staged order and matching customer row."""
     orders = stg_orders.select("order_id", "customer_id", "order_at", "status", "currency", "total_amount")
@@ -42,15 +50,15 @@ def fct_orders(stg_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
         F.col("customer_id").alias("_c_customer_id"), F.col("customer_sk").alias("customer_key")
     )
     joined = orders.join(customers, orders["customer_id"] == customers["_c_customer_id"], "left")
-    return joined.select(
-        surrogate_key("order_id").alias("order_key"),
+    return joined.selectExpr(
+        f"{surrogate_key_sql('order_id')} AS order_key",
         "order_id",
         "customer_key",
-        date_key("order_at").alias("date_key"),
-        F.col("order_at").alias("order_date"),
+        f"{date_key_sql('order_at')} AS date_key",
+        "order_at AS order_date",
         "status",
         "currency",
-        F.col("total_amount").alias("order_amount"),
+        "total_amount AS order_amount",
     )
 
 
@@ -79,15 +87,15 @@ def fct_order_items(stg_items: DataFrame, stg_orders: DataFrame, dim_products: D
         .join(products, F.col("product_id") == products["_p_product_id"], "left")
         .join(variants, F.col("variant_id") == variants["_v_variant_id"], "left")
     )
-    return joined.select(
-        surrogate_key("order_item_id", "product_id", "variant_id").alias("order_item_key"),
+    return joined.selectExpr(
+        f"{surrogate_key_sql('order_item_id', 'product_id', 'variant_id')} AS order_item_key",
         "order_item_id",
-        F.col("_o_order_id").alias("order_key"),
+        "_o_order_id AS order_key",
         "product_key",
         "variant_key",
-        date_key("created_at").alias("date_key"),
+        f"{date_key_sql('created_at')} AS date_key",
         "quantity", "unit_price", "discount", "tax", "total_price",
-        F.col("_o_order_at").alias("order_date"),
+        "_o_order_at AS order_date",
     )
 
 
@@ -102,13 +110,13 @@ def fct_payments(stg_payments: DataFrame, stg_orders: DataFrame, dim_customers:
         payments.join(orders, payments["order_id"] == orders["_o_order_id"], "left")
         .join(customers, F.col("_o_customer_id") == customers["_c_customer_id"], "left")
     )
-    return joined.select(
-        surrogate_key("payment_id", "order_id").alias("payment_key"),
+    return joined.selectExpr(
+        f"{surrogate_key_sql('payment_id', 'order_id')} AS payment_key",
         "payment_id",
-        F.col("_o_order_id").alias("order_id"),
+        "_o_order_id AS order_id",
         "customer_key",
-        date_key("paid_at").alias("date_key"),
-        F.col("paid_at").alias("paid_date"),
+        f"{date_key_sql('paid_at')} AS date_key",
+        "paid_at AS paid_date",
         "amount",
         "payment_method",
         "status",
@@ -122,12 +130,12 @@ def fct_shipments(stg_shipments: DataFrame, stg_orders: DataFrame) -> DataFrame:
     )
     orders = _order_lookup(stg_orders)
     joined = shipments.join(orders, shipments["order_id"] == orders["_o_order_id"], "left")
-    return joined.select(
-        surrogate_key("shipment_id", "order_id").alias("shipment_key"),
+    return joined.selectExpr(
+        f"{surrogate_key_sql('shipment_id', 'order_id')} AS shipment_key",
         "shipment_id",
-        F.col("_o_order_id").alias("order_id"),
-        date_key("shipped_at").alias("date_key"),
-        F.col("shipped_at").alias("ship_date"),
+        "_o_order_id AS order_id",
+        f"{date_key_sql('shipped_at')} AS date_key",
+        "shipped_at AS ship_date",
         "carrier", "service", "tracking_number", "status",
     )
 
