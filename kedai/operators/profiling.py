@@ -18,7 +18,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,62 +48,65 @@ def _business_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if f.name not in ENVELOPE_COLUMNS]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _s(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column: distinct non-NULL values and how many of them occur more than once."""
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ])).alias("p")).select("p.*").filter(F.col("value").isNotNull())
-    per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    """Per column: distinct non-NULL values and how many of them occur more than once.
+
+    One shuffle of (column, value) pairs with map-side partial counts, then a
+    small aggregate per column.
+    """
+    pairs = ", ".join(f"named_struct('column_name', {_s(c)}, 'value', CAST({_q(c)} AS STRING))" for c in columns)
+    per_value = (df.selectExpr(f"inline(array({pairs}))").where("value IS NOT NULL")
+                 .groupBy("column_name", "value").agg(F.expr("count(1) AS n")))
     return per_value.groupBy("column_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("unique_count"),
-        F.count_if(F.col("n") > 1).cast("bigint").alias("duplicate_count"),
+        F.expr("CAST(count(1) AS BIGINT) AS unique_count"),
+        F.expr("CAST(count_if(n > 1) AS BIGINT) AS duplicate_count"),
     )
 
 
 def column_metrics(tables: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF) -> DataFrame:
     """One row per table and business column with counts, extremes, means and freshness."""
+    as_of_sql = f"TIMESTAMP {_s(as_of.astimezone(dt.timezone.utc).isoformat())}"
+    null = "CAST(NULL AS DOUBLE)"
     parts = []
-    null_double = F.lit(None).cast("double")
     for table, df in tables.items():
         fields = _business_fields(df)
-        aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+        aggs = ["count(1) AS _rows"]
+        structs = []
         for i, f in enumerate(fields):
-            c, kind = F.col(f.name), _kind(f.dataType)
-            aggs.append(F.count_if(c.isNull()).alias(f"m{i}"))
+            c, kind = _q(f.name), _kind(f.dataType)
+            aggs.append(f"count_if({c} IS NULL) AS m{i}")
+            lo = hi = av = length = fresh = null
             if kind == "number":
-                aggs += [F.min(c.cast("double")).alias(f"lo{i}"), F.max(c.cast("double")).alias(f"hi{i}"),
-                         F.avg(c.cast("double")).alias(f"av{i}")]
+                aggs += [f"min(CAST({c} AS DOUBLE)) AS lo{i}", f"max(CAST({c} AS DOUBLE)) AS hi{i}",
+                         f"avg(CAST({c} AS DOUBLE)) AS av{i}"]
+                lo, hi, av = f"lo{i}", f"hi{i}", f"av{i}"
             elif kind == "text":
-                aggs.append(F.avg(F.length(c)).cast("double").alias(f"len{i}"))
+                aggs.append(f"CAST(avg(length({c})) AS DOUBLE) AS len{i}")
+                length = f"len{i}"
             elif kind == "time":
-                aggs.append(F.max(c.cast("timestamp")).alias(f"new{i}"))
-        one = df.agg(*aggs)
-        structs = []
-        for i, f in enumerate(fields):
-            kind = _kind(f.dataType)
-            fresh = null_double
-            if kind == "time":
-                fresh = (F.unix_micros(lit_instant(as_of)) - F.unix_micros(F.col(f"new{i}"))).cast("double") \
-                    / F.lit(86_400_000_000.0)
-            structs.append(F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("_rows").cast("bigint").alias("row_count"),
-                F.col(f"m{i}").cast("bigint").alias("missing_count"),
-                F.try_divide(F.col(f"m{i}").cast("double") * 100.0, F.col("_rows").cast("double"))
-                .alias("missing_percent"),
-                (F.col(f"lo{i}") if kind == "number" else null_double).alias("min_value"),
-                (F.col(f"hi{i}") if kind == "number" else null_double).alias("max_value"),
-                (F.col(f"av{i}") if kind == "number" else null_double).alias("avg_value"),
-                (F.col(f"len{i}") if kind == "text" else null_double).alias("avg_length"),
-                fresh.alias("freshness_days"),
-            ))
-        scalar = one.select(F.inline(F.array(*structs)))
+                aggs.append(f"max(CAST({c} AS TIMESTAMP)) AS new{i}")
+                fresh = f"CAST(unix_micros({as_of_sql}) - unix_micros(new{i}) AS DOUBLE) / 86400000000.0"
+            structs.append(
+                f"named_struct('column_name', {_s(f.name)}, 'row_count', CAST(_rows AS BIGINT), "
+                f"'missing_count', CAST(m{i} AS BIGINT), "
+                f"'missing_percent', try_divide(CAST(m{i} AS DOUBLE) * 100.0, CAST(_rows AS DOUBLE)), "
+                f"'min_value', {lo}, 'max_value', {hi}, 'avg_value', {av}, 'avg_length', {length}, "
+                f"'freshness_days', {fresh})")
+        scalar = df.agg(*[F.expr(a) for a in aggs]).selectExpr(f"inline(array({', '.join(structs)}))")
         distinct = distinct_counts(df, [f.name for f in fields])
         joined = scalar.join(distinct, "column_name", "left")
-        parts.append(joined.select(
-            F.lit(table).alias("table_name"), "column_name", "row_count", "missing_count", "missing_percent",
-            F.coalesce("unique_count", F.lit(0).cast("bigint")).alias("unique_count"),
-            F.coalesce("duplicate_count", F.lit(0).cast("bigint")).alias("duplicate_count"),
+        parts.append(joined.selectExpr(
+            f"{_s(table)} AS table_name", "column_name", "row_count", "missing_count", "missing_percent",
+            "coalesce(unique_count, CAST(0 AS BIGINT)) AS unique_count",
+            "coalesce(duplicate_count, CAST(0 AS BIGINT)) AS duplicate_count",
             "min_value", "max_value", "avg_value", "avg_length", "freshness_days",
         ))
     return reduce(DataFrame.unionByName, parts)
