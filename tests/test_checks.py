@@ -132,3 +132,40 @@ def test_check_table_definitions_run(spark, odd_dir):
     assert len(out) == 48
     errors = {r["check_name"] for r in out if r["outcome"] == "error"}
     assert errors == {"missing_table", "missing_column"}
+
+
+def test_failure_alerts_summarise_failed_results(spark, odd_dir):
+    from kedai import jobs
+    from kedai.operators import kpis
+
+    m = jobs.models_for(spark, odd_dir)
+    results = jobs.layer_results(spark, m, with_mart_tests=True)
+    rows = results.collect()
+    alerts = {r["layer"]: r for r in kpis.failure_alerts(results).collect()}
+    for layer in {r["layer"] for r in rows}:
+        failed = [r for r in rows if r["layer"] == layer and r["outcome"] != "pass"]
+        if not failed:
+            assert layer not in alerts
+            continue
+        a = alerts[layer]
+        assert a["failed_count"] == len(failed)
+        assert a["failed_checks"] == sorted({f"{r['table_name']}.{r['check_name']}" for r in failed})
+        assert layer in a["message"] and str(len(failed)) in a["message"]
+
+
+def test_schema_compliance_flags_drift(spark):
+    from kedai.operators import kpis
+    from kedai.schemas import BRONZE_SCHEMAS
+    from pyspark.sql import types as T
+
+    actual = dict(BRONZE_SCHEMAS)
+    drifted = T.StructType([T.StructField(f.name, T.StringType() if f.name == "qty" else f.dataType)
+                            for f in BRONZE_SCHEMAS["order_items_raw"].fields])
+    renamed = T.StructType([T.StructField(f.name.upper() if f.name == "email" else f.name, f.dataType)
+                            for f in BRONZE_SCHEMAS["customers_raw"].fields])
+    actual["order_items_raw"], actual["customers_raw"] = drifted, renamed
+    out = {r["table_name"]: tuple(r)[1:] for r in kpis.kpi_schema_compliance(spark, actual, BRONZE_SCHEMAS).collect()}
+    assert out["order_items_raw"] == (True, False, False, 5 / 7)
+    assert out["customers_raw"] == (False, False, False, 5 / 7)
+    assert out["orders_raw"] == (True, True, True, 5 / 7)
+    assert out["all"] == (None, None, False, 5 / 7)
