@@ -306,3 +306,32 @@ def run_column_tests(tables: Mapping[str, DataFrame], tests: Iterable[ColumnTest
                    .agg(F.expr("count_if(n > 1) AS f")))
             parts.append(dup.selectExpr(f"inline(array({_test_sql(t, 'f')}))"))
     return reduce(DataFrame.unionByName, parts).select(*COLUMN_TEST_COLUMNS)
+
+
+# Failing rows of column tests ------------------------------------------------------
+def not_null_failures(df: DataFrame, column: str) -> DataFrame:
+    """The rows where ``column`` is NULL (the test passes when this is empty)."""
+    return df.where(f"{sql_ident(column)} IS NULL")
+
+
+def unique_failures(df: DataFrame, column: str) -> DataFrame:
+    """Each non-NULL value of ``column`` occurring more than once, with its row count."""
+    return (df.where(f"{sql_ident(column)} IS NOT NULL").groupBy(column)
+            .agg(F.expr("count(1) AS n_records")).where("n_records > 1"))
+
+
+def accepted_values_failures(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Each non-NULL value of ``column`` outside ``values``, with its row count."""
+    allowed = ", ".join(sql_string(v) for v in values)
+    return (df.where(f"{sql_ident(column)} IS NOT NULL AND NOT ({sql_ident(column)} IN ({allowed}))")
+            .groupBy(column).agg(F.expr("count(1) AS n_records")))
+
+
+def relationship_failures(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows whose non-NULL ``column`` matches no ``key`` of ``parent``.
+
+    The parent side is reduced to its distinct keys before the anti-join.
+    """
+    keys = parent.select(F.col(key).alias("_parent_key")).where("_parent_key IS NOT NULL").distinct()
+    present = child.where(f"{sql_ident(column)} IS NOT NULL")
+    return present.join(keys, present[column] == keys["_parent_key"], "left_anti")

@@ -169,3 +169,15 @@ def test_schema_compliance_flags_drift(spark):
     assert out["customers_raw"] == (False, False, False, 5 / 7)
     assert out["orders_raw"] == (True, True, True, 5 / 7)
     assert out["all"] == (None, None, False, 5 / 7)
+
+
+def test_failing_rows_of_column_tests(spark):
+    from kedai.operators.checks import (accepted_values_failures, not_null_failures, relationship_failures,
+                                        unique_failures)
+
+    child = spark.createDataFrame([(1, "SG"), (2, "XX"), (2, "XX"), (None, "sg"), (9, None)], "p bigint, c string")
+    parent = spark.createDataFrame([(1,), (2,), (None,)], "k bigint")
+    assert not_null_failures(child, "p").count() == 1
+    assert sorted(tuple(r) for r in unique_failures(child, "p").collect()) == [(2, 2)]
+    assert sorted(tuple(r) for r in accepted_values_failures(child, "c", ["SG"]).collect()) == [("XX", 2), ("sg", 1)]
+    assert [r["p"] for r in relationship_failures(child, "p", parent, "k").collect()] == [9]
