@@ -569,3 +569,8 @@ def seed_bronze_synthetic(spark: SparkSession, folder: str, seed: int = 7) -> Da
     bronze.create_tables()
     batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"seed|{folder}|{seed}"))
     return bronze.load_batch(tables, batch_id, "synthetic_seed", AS_OF)
+
+
+def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing delay per raw table and source (counts, late rows, mean, median, 95th percentile, maximum)."""
+    return profiling.late_arrival_profile(_raw_tables(spark, folder), EVENT_TIMES)

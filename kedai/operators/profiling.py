@@ -258,3 +258,32 @@ ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
 FROM {ct} WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {pt} WHERE {pc} IS NOT NULL)"""
     for ct, cc, pt, pc in RELATIONS_SQL
 )
+
+
+def late_arrival_profile(tables: Mapping[str, DataFrame], event_times: Mapping[str, str],
+                         late_after_hours: float = 1.0, accuracy: int = 10_000) -> DataFrame:
+    """Landing delay per raw table and source: how late rows arrive after their event.
+
+    The delay is ``_ingested_at`` minus the event time in hours. Per table and
+    ``_source``: rows, rows with an event time, rows later than
+    ``late_after_hours``, mean and maximum delay, and sketched median and 95th
+    percentile (rank error at most 1/``accuracy``). This sizes the late-data
+    window a stream needs. One aggregate per table, combined map-side.
+    """
+    parts = []
+    for table, column in event_times.items():
+        delay = (f"CAST(unix_micros(_ingested_at) - unix_micros(CAST({_q(column)} AS TIMESTAMP)) AS DOUBLE)"
+                 f" / 3600000000.0")
+        per_source = tables[table].selectExpr("_source", f"{delay} AS delay").groupBy("_source").agg(
+            F.expr("CAST(count(1) AS BIGINT) AS rows"),
+            F.expr("CAST(count(delay) AS BIGINT) AS timed_rows"),
+            F.expr(f"CAST(count_if(delay > {float(late_after_hours)!r}) AS BIGINT) AS late_rows"),
+            F.expr("avg(delay) AS avg_delay_hours"),
+            F.expr(f"percentile_approx(delay, 0.5, {int(accuracy)}) AS p50_delay_hours"),
+            F.expr(f"percentile_approx(delay, 0.95, {int(accuracy)}) AS p95_delay_hours"),
+            F.expr("max(delay) AS max_delay_hours"),
+        )
+        parts.append(per_source.selectExpr(f"{_s(table)} AS table_name", "_source AS source", "rows", "timed_rows",
+                                           "late_rows", "avg_delay_hours", "p50_delay_hours", "p95_delay_hours",
+                                           "max_delay_hours"))
+    return reduce(DataFrame.unionByName, parts)

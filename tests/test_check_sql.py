@@ -40,3 +40,24 @@ def test_approx_profile_within_bounds(spark, mid_dir):
             high = sum(v <= a["approx_median"] for v in values)
             slack = 0.01 * len(values) + 1
             assert low - slack <= len(values) / 2 <= high + slack, key
+
+
+def test_late_arrival_profile_against_brute_force(spark, small_dir):
+    raw = jobs.models_for(spark, small_dir).raw
+    out = {(r["table_name"], r["source"]): r for r in jobs.late_arrival_profile(spark, small_dir).collect()}
+    for table, column in jobs.EVENT_TIMES.items():
+        rows = raw[table].select("_source", "_ingested_at", column).collect()
+        for source in {r["_source"] for r in rows}:
+            mine = [r for r in rows if r["_source"] == source]
+            delays = sorted((r["_ingested_at"] - r[column]).total_seconds() / 3600 for r in mine
+                            if r[column] is not None)
+            got = out[(table, source)]
+            assert got["rows"] == len(mine) and got["timed_rows"] == len(delays)
+            assert got["late_rows"] == sum(d > 1.0 for d in delays)
+            if delays:
+                assert got["max_delay_hours"] == pytest.approx(max(delays))
+                assert got["avg_delay_hours"] == pytest.approx(sum(delays) / len(delays))
+                for q, col in ((0.5, "p50_delay_hours"), (0.95, "p95_delay_hours")):
+                    low = sum(d < got[col] for d in delays)
+                    high = sum(d <= got[col] for d in delays)
+                    assert low - 0.01 * len(delays) - 1 <= q * len(delays) <= high + 0.01 * len(delays) + 1
