@@ -132,3 +132,91 @@ COLUMN_METRICS = check_sql.COLUMN_METRICS_SQL
 SNAPSHOT_CUSTOMERS_SCD2 = history.SNAPSHOT_CUSTOMERS_SCD2_SQL
 SNAPSHOT_PRODUCTS_SCD2 = history.SNAPSHOT_PRODUCTS_SCD2_SQL
 REPLAY_CUSTOMER_HISTORY = history.REPLAY_CUSTOMER_HISTORY_SQL
+
+# Landing and connectors: rows per raw table, rows per mart.
+RAW_ROW_COUNTS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_loaded FROM {t}"
+    for t in ["customers_raw", "products_raw", "product_variants_raw", "orders_raw", "order_items_raw",
+              "payments_raw", "shipments_raw"])
+LOAD_BRONZE_BATCH = RAW_ROW_COUNTS
+SEED_BRONZE_SYNTHETIC = RAW_ROW_COUNTS
+EXPORT_MARTS_JDBC = over_warehouse("\nUNION ALL\n".join(
+    f"SELECT '{m}' AS table_name, count(*) AS rows_written, count(*) AS rows_read FROM {m}"
+    for m in ["mart_orders", "mart_daily_revenue", "mart_customer_metrics", "mart_product_performance",
+              "mart_shipments"]))
+
+# Gated refreshes: the verdict follows from the suites; quarantine rows from the copies.
+_STAGING_COPIES = " + ".join(
+    f"(SELECT count(*) FROM ({quarantine.QUARANTINE_STG_SQL[n]}))" for n in quarantine.QUARANTINE_STG_SQL)
+_WAREHOUSE_COPIES = " + ".join(
+    f"(SELECT count(*) FROM ({quarantine.QUARANTINE_DWH_SQL[n]}))" for n in quarantine.QUARANTINE_DWH_SQL)
+_MART_RESULTS = check_sql.suite_sql(check_sql.suites.marts_suite(), check_sql.MART_COLUMNS,
+                                    time_columns=check_sql.MART_TIME_KINDS)
+
+
+def _gate_sql(layer: str, results: str, copies: str) -> str:
+    return (f"SELECT '{layer}' AS layer, CAST(count(*) AS INTEGER) AS checks, "
+            f"CAST(count(*) FILTER (WHERE outcome <> 'pass') AS INTEGER) AS failed, "
+            f"count(*) FILTER (WHERE outcome <> 'pass') = 0 AS passed, "
+            f"CAST(CASE WHEN count(*) FILTER (WHERE outcome <> 'pass') = 0 THEN 0 ELSE {copies} END AS BIGINT) "
+            f"AS quarantined_rows FROM ({results})")
+
+
+STAGING_REFRESH_WITH_GATE = over_warehouse(_gate_sql("staging", check_sql.CHECKS_STAGING_SQL, _STAGING_COPIES))
+WAREHOUSE_REFRESH_WITH_GATE = over_warehouse(
+    _gate_sql("warehouse", check_sql.CHECKS_WAREHOUSE_SQL, _WAREHOUSE_COPIES))
+MARTS_REFRESH_WITH_GATE = over_warehouse(_gate_sql(
+    "marts", f"SELECT outcome FROM ({_MART_RESULTS}) UNION ALL SELECT outcome FROM ({check_sql.COLUMN_TESTS_MARTS_SQL})",
+    "0"))
+
+_LAYER_ROWS = {
+    "staging": " + ".join(f"(SELECT count(*) FROM {t})" for t in staging.STAGING_SQL),
+    "warehouse": " + ".join(f"(SELECT count(*) FROM {t})" for t in [
+        "dim_customers", "dim_products", "dim_product_variants", "dim_dates", "fct_orders", "fct_order_items",
+        "fct_payments", "fct_shipments"]),
+    "marts": " + ".join(f"(SELECT count(*) FROM {t})" for t in [
+        "mart_orders", "mart_daily_revenue", "mart_customer_metrics", "mart_product_performance",
+        "mart_shipments"]),
+}
+_PASSED = {
+    "staging": f"(SELECT count(*) FILTER (WHERE outcome <> 'pass') = 0 FROM ({check_sql.CHECKS_STAGING_SQL}))",
+    "warehouse": f"(SELECT count(*) FILTER (WHERE outcome <> 'pass') = 0 FROM ({check_sql.CHECKS_WAREHOUSE_SQL}))",
+    "marts": (f"(SELECT count(*) FILTER (WHERE outcome <> 'pass') = 0 FROM (SELECT outcome FROM ({_MART_RESULTS}) "
+              f"UNION ALL SELECT outcome FROM ({check_sql.COLUMN_TESTS_MARTS_SQL})))"),
+}
+LAYERED_REFRESH = over_warehouse(f"""
+SELECT layer, built, CAST(CASE WHEN built THEN rows ELSE 0 END AS BIGINT) AS rows_written,
+       CASE WHEN built THEN passed END AS passed
+FROM (
+  SELECT 'staging' AS layer, true AS built, {_LAYER_ROWS['staging']} AS rows, {_PASSED['staging']} AS passed
+  UNION ALL
+  SELECT 'warehouse', {_PASSED['staging']}, {_LAYER_ROWS['warehouse']}, {_PASSED['warehouse']}
+  UNION ALL
+  SELECT 'marts', {_PASSED['staging']} AND {_PASSED['warehouse']}, {_LAYER_ROWS['marts']}, {_PASSED['marts']})""")
+
+# Schema compliance: stored column names and types of each raw view against the declaration.
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "integer": "INTEGER", "string": "VARCHAR",
+               "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE", "decimal(12,2)": "DECIMAL(12,2)"}
+
+
+def _declared(table: str) -> str:
+    from kedai.schemas import BRONZE_SCHEMAS
+
+    fields = BRONZE_SCHEMAS[table].fields
+    names = ", ".join(f"'{f.name}'" for f in fields)
+    types = ", ".join(f"'{_DUCK_TYPES[f.dataType.simpleString()]}'" for f in fields)
+    return (f"SELECT '{table}' AS table_name, list(column_name ORDER BY ordinal_position) = [{names}] AS names_match, "
+            f"list(data_type ORDER BY ordinal_position) = [{types}] AS type_list "
+            f"FROM information_schema.columns WHERE table_name = '{table}'")
+
+
+_COMPLIANCE_ROWS = "\nUNION ALL\n".join(_declared(t) for t in [
+    "customers_raw", "products_raw", "product_variants_raw", "orders_raw", "order_items_raw", "payments_raw",
+    "shipments_raw"])
+KPI_SCHEMA_COMPLIANCE = f"""
+SELECT table_name, names_match, types_match, compliant,
+       (SELECT count(*) FILTER (WHERE names_match AND type_list) / 7.0 FROM ({_COMPLIANCE_ROWS})) AS compliance_share
+FROM (SELECT table_name, names_match, names_match AND type_list AS types_match, names_match AND type_list AS compliant
+      FROM ({_COMPLIANCE_ROWS})
+      UNION ALL
+      SELECT 'all', NULL, NULL, bool_and(names_match AND type_list) FROM ({_COMPLIANCE_ROWS}))"""
