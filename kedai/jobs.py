@@ -574,3 +574,19 @@ def seed_bronze_synthetic(spark: SparkSession, folder: str, seed: int = 7) -> Da
 def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Landing delay per raw table and source (counts, late rows, mean, median, 95th percentile, maximum)."""
     return profiling.late_arrival_profile(_raw_tables(spark, folder), EVENT_TIMES)
+
+
+def replay_product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue history rebuilt by applying every landing batch of products in landing order."""
+    ensure_utc(spark)
+    raw = read_raw(spark, folder, "products_raw")
+    staged = staging.stg_products(raw, keep=("_batch_id", "_ingested_at"))
+    lake, table = Lake.default(spark), _fresh_table("products_replay")
+    return history_runs.replay_run(lake, table, staged, "product_id", history.PRODUCT_TRACKED, ["created_at"])
+
+
+def orphan_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day: order lines, payments and shipments whose order had not landed yet, or never did."""
+    raw = _raw_tables(spark, folder)
+    children = {t: raw[t] for t in ("order_items_raw", "payments_raw", "shipments_raw")}
+    return profiling.orphan_share_by_day(raw["orders_raw"], children)

@@ -177,24 +177,30 @@ _STAGED_PRODUCTS = """SELECT product_id, trim(title, ' ') AS title, trim(categor
 SNAPSHOT_CUSTOMERS_SCD2_SQL = _snapshot_sql("customer_id", CUSTOMER_TRACKED, _STAGED_CUSTOMERS, _T1, _T2)
 SNAPSHOT_PRODUCTS_SCD2_SQL = _snapshot_sql("product_id", PRODUCT_TRACKED, _STAGED_PRODUCTS, _T1, _T2)
 
-_CUSTOMER_COLS = "customer_id, email, name, country, status, created_at"
-_CUSTOMER_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", *CUSTOMER_TRACKED])
-_CUSTOMER_SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM prev_{c}" for c in CUSTOMER_TRACKED)
-_CUSTOMER_PREV = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in CUSTOMER_TRACKED)
-
-REPLAY_CUSTOMER_HISTORY_SQL = f"""
-SELECT {_CUSTOMER_COLS},
-       md5(concat_ws('-', CAST(customer_id AS VARCHAR), strftime(timezone('UTC', run_time), '%Y-%m-%d %H:%M:%S')))
+def _replay_sql(key: str, tracked: list[str], staged: str, raw: str) -> str:
+    cols = ", ".join([key, *tracked, "created_at"])
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in ["created_at", *tracked])
+    same = " AND ".join(f"{c} IS NOT DISTINCT FROM prev_{c}" for c in tracked)
+    prev = ", ".join(f"lag({c}) OVER w AS prev_{c}" for c in tracked)
+    return f"""
+SELECT {cols},
+       md5(concat_ws('-', CAST({key} AS VARCHAR), strftime(timezone('UTC', run_time), '%Y-%m-%d %H:%M:%S')))
          AS scd_id,
        run_time AS updated_at, run_time AS valid_from,
-       lead(run_time) OVER (PARTITION BY customer_id ORDER BY run_time, _batch_id) AS valid_to
+       lead(run_time) OVER (PARTITION BY {key} ORDER BY run_time, _batch_id) AS valid_to
 FROM (
-  SELECT *, lag(1) OVER w AS has_prev, {_CUSTOMER_PREV}
+  SELECT *, lag(1) OVER w AS has_prev, {prev}
   FROM (
     SELECT s.*, b.run_time FROM (
-      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, _batch_id ORDER BY {_CUSTOMER_ORDER}) AS rn
-                     FROM ({_STAGED_CUSTOMERS}) WHERE customer_id IS NOT NULL) WHERE rn = 1) s
-    JOIN (SELECT _batch_id, max(_ingested_at) AS run_time FROM customers_raw GROUP BY _batch_id) b
+      SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {key}, _batch_id ORDER BY {order}) AS rn
+                     FROM ({staged}) WHERE {key} IS NOT NULL) WHERE rn = 1) s
+    JOIN (SELECT _batch_id, max(_ingested_at) AS run_time FROM {raw} GROUP BY _batch_id) b
       ON s._batch_id = b._batch_id)
-  WINDOW w AS (PARTITION BY customer_id ORDER BY run_time, _batch_id))
-WHERE has_prev IS NULL OR NOT ({_CUSTOMER_SAME})"""
+  WINDOW w AS (PARTITION BY {key} ORDER BY run_time, _batch_id))
+WHERE has_prev IS NULL OR NOT ({same})"""
+
+
+REPLAY_CUSTOMER_HISTORY_SQL = _replay_sql("customer_id", CUSTOMER_TRACKED, _STAGED_CUSTOMERS, "customers_raw")
+REPLAY_PRODUCT_HISTORY_SQL = _replay_sql(
+    "product_id", PRODUCT_TRACKED, _STAGED_PRODUCTS.replace("_ingested_at FROM", "_ingested_at, _batch_id FROM"),
+    "products_raw")

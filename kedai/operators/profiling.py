@@ -287,3 +287,44 @@ def late_arrival_profile(tables: Mapping[str, DataFrame], event_times: Mapping[s
                                            "late_rows", "avg_delay_hours", "p50_delay_hours", "p95_delay_hours",
                                            "max_delay_hours"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_share_by_day(orders: DataFrame, children: Mapping[str, DataFrame], key: str = "order_id") -> DataFrame:
+    """Per landing day and child table: how many rows point at an order not landed yet, or never.
+
+    A child row (non-NULL ``key``) is an orphan at landing when no order with
+    its id had landed by the child's own landing time, and a final orphan
+    when no such order landed at all; the difference is the share that only
+    lagged. Each order id is reduced to its first landing time (a map-side
+    combined aggregate), so the lookup is an equi-join, not a range join.
+    """
+    first = orders.where(f"{_q(key)} IS NOT NULL").groupBy(F.col(key).alias("_parent")) \
+        .agg(F.expr("min(_ingested_at) AS _first_landed"))
+    parts = []
+    for table, df in children.items():
+        rows = df.where(f"{_q(key)} IS NOT NULL").select(F.col(key).alias("_child"), "_ingested_at")
+        joined = rows.join(first, rows["_child"] == first["_parent"], "left")
+        per_day = joined.groupBy(F.expr("CAST(_ingested_at AS DATE) AS landing_date")).agg(
+            F.expr("CAST(count(1) AS BIGINT) AS rows"),
+            F.expr("CAST(count_if(_first_landed IS NULL OR _first_landed > _ingested_at) AS BIGINT) "
+                   "AS orphan_at_landing"),
+            F.expr("CAST(count_if(_first_landed IS NULL) AS BIGINT) AS orphan_final"),
+        )
+        parts.append(per_day.selectExpr(
+            "landing_date", f"{_s(table)} AS table_name", "rows", "orphan_at_landing", "orphan_final",
+            "orphan_at_landing / rows AS share_at_landing", "orphan_final / rows AS share_final"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+ORPHAN_SHARE_BY_DAY_SQL = "\nUNION ALL\n".join(f"""
+SELECT CAST(timezone('UTC', c._ingested_at) AS DATE) AS landing_date, '{t}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE p.first_landed IS NULL OR p.first_landed > c._ingested_at) AS orphan_at_landing,
+       count(*) FILTER (WHERE p.first_landed IS NULL) AS orphan_final,
+       count(*) FILTER (WHERE p.first_landed IS NULL OR p.first_landed > c._ingested_at) / count(*)
+         AS share_at_landing,
+       count(*) FILTER (WHERE p.first_landed IS NULL) / count(*) AS share_final
+FROM {t} c
+LEFT JOIN (SELECT order_id, min(_ingested_at) AS first_landed FROM orders_raw WHERE order_id IS NOT NULL
+           GROUP BY order_id) p ON c.order_id = p.order_id
+WHERE c.order_id IS NOT NULL
+GROUP BY 1""" for t in ("order_items_raw", "payments_raw", "shipments_raw"))

@@ -220,3 +220,5 @@ FROM (SELECT table_name, names_match, names_match AND type_list AS types_match,
       FROM ({_COMPLIANCE_ROWS})
       UNION ALL
       SELECT 'all', NULL, NULL, bool_and(names_match AND type_list) FROM ({_COMPLIANCE_ROWS}))"""
+REPLAY_PRODUCT_HISTORY = history.REPLAY_PRODUCT_HISTORY_SQL
+ORPHAN_SHARE_BY_DAY = profiling.ORPHAN_SHARE_BY_DAY_SQL

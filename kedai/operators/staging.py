@@ -88,7 +88,7 @@ def stg_order_items(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
     )
 
 
-def stg_products(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_products(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Catalogue entries: title, category, brand trimmed; an empty result stays empty."""
     return raw.selectExpr(
         "CAST(product_id AS BIGINT) AS product_id",
@@ -98,6 +98,7 @@ def stg_products(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         "CAST(active AS BOOLEAN) AS active",
         "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
         _load_ts(as_of),
+        *keep,
     )
 
 

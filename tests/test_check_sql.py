@@ -13,7 +13,8 @@ NAMES = [
     "checks_mart_product_performance", "checks_mart_shipments", "column_tests_staging", "column_tests_marts",
     "kpi_pass_rate", "kpi_freshness_lag", "kpi_completeness", "kpi_uniqueness", "kpi_rule_consistency",
     "column_metrics", "duplicate_keys", "invalid_values", "orphan_keys",
-    "snapshot_customers_scd2", "snapshot_products_scd2", "replay_customer_history",
+    "snapshot_customers_scd2", "snapshot_products_scd2", "replay_customer_history", "replay_product_history",
+    "orphan_share_by_day", "kpi_schema_compliance",
 ]
 
 
