@@ -80,58 +80,72 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
+def _append_by_day(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("order_date").parquet(path)
+
+
+def _days_of(spark: SparkSession, path: str, days: list, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).where(F.col("order_date").isin(days))
+
+
+def apply_revenue_epoch(spark: SparkSession, batch: DataFrame, epoch_id: int, state_root: str,
+                        as_of: dt.datetime = AS_OF) -> None:
+    """Fold one micro-batch of order rows into the daily revenue state and table.
+
+    State lives in three tables partitioned by order day: revenue partial sums
+    tagged with the epoch that produced them, and the (day, order) and (day,
+    customer) pairs seen. The epoch appends its part, then recomputes only the
+    days it touched, reading only those days' partitions, and overwrites just
+    those days of the daily table. Applying the same epoch again appends the
+    same pairs, which distinct counts ignore, and the same partials under the
+    same epoch, which are de-duplicated by (epoch, day) before summing, so a
+    replayed epoch changes nothing.
+    """
+    staged = stg_orders(batch, as_of).where("order_at IS NOT NULL") \
+        .selectExpr("CAST(order_at AS DATE) AS order_date", "order_id", "customer_id", "total_amount")
+    partials = staged.groupBy("order_date").agg(
+        F.expr("CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS revenue")) \
+        .selectExpr(f"CAST({int(epoch_id)} AS BIGINT) AS epoch", "revenue", "order_date")
+    # The days one micro-batch touches are few (bounded by how late rows land).
+    days = [r["order_date"] for r in partials.select("order_date").collect()]
+    if not days:
+        return
+    _append_by_day(partials, f"{state_root}/revenue_partials")
+    _append_by_day(staged.where("order_id IS NOT NULL").select("order_id", "order_date").distinct(),
+                   f"{state_root}/order_pairs")
+    _append_by_day(staged.where("customer_id IS NOT NULL").select("customer_id", "order_date").distinct(),
+                   f"{state_root}/customer_pairs")
+    revenue = _days_of(spark, f"{state_root}/revenue_partials", days, "epoch bigint, revenue bigint, order_date date") \
+        .dropDuplicates(["epoch", "order_date"]).groupBy("order_date") \
+        .agg(F.expr("CAST(sum(revenue) AS BIGINT) AS daily_revenue"))
+    orders = _days_of(spark, f"{state_root}/order_pairs", days, "order_id bigint, order_date date") \
+        .groupBy("order_date").agg(F.expr("CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders"))
+    customers = _days_of(spark, f"{state_root}/customer_pairs", days, "customer_id bigint, order_date date") \
+        .groupBy("order_date").agg(F.expr("CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers"))
+    daily = revenue.join(orders, "order_date", "left").join(customers, "order_date", "left").selectExpr(
+        "daily_revenue",
+        "coalesce(total_orders, CAST(0 AS BIGINT)) AS total_orders",
+        "coalesce(unique_customers, CAST(0 AS BIGINT)) AS unique_customers",
+        "order_date",
+    )
+    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_date").parquet(f"{state_root}/daily"))
+
+
 def run_daily_revenue(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                       as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1) -> None:
     """Maintain daily revenue, distinct orders and distinct customers per order day.
 
-    Late rows of any age count. Per micro-batch (epoch) three small tables
-    are written under ``state_root``, each partitioned by epoch and replaced
-    if the epoch is replayed: revenue partial sums per day and the distinct
-    (day, order) and (day, customer) pairs. The daily table is partitioned by
-    day; each epoch recomputes only the days it touched from those tables and
-    overwrites just their partitions, so a late row updates its old day.
+    Late rows of any age count; see ``apply_revenue_epoch`` for the state and
+    why a replayed micro-batch is harmless.
     """
-    partials_path = f"{state_root}/revenue_partials"
-    orders_path = f"{state_root}/order_pairs"
-    customers_path = f"{state_root}/customer_pairs"
-    daily_path = f"{state_root}/daily"
-
-    def put(df: DataFrame, path: str, by: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
-
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            _write_daily_epoch(batch, epoch_id)
+            apply_revenue_epoch(spark, batch, epoch_id, state_root, as_of)
         finally:
             batch.unpersist()
 
-    def _write_daily_epoch(batch: DataFrame, epoch_id: int) -> None:
-        staged = stg_orders(batch, as_of).filter(F.col("order_at").isNotNull()) \
-            .select(F.to_date("order_at").alias("order_date"), "order_id", "customer_id", "total_amount")
-        epoch = F.lit(epoch_id).cast("bigint").alias("epoch")
-        put(staged.groupBy("order_date").agg(
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("bigint").alias("revenue")).select("*", epoch),
-            partials_path, "epoch")
-        put(staged.filter(F.col("order_id").isNotNull()).select("order_date", "order_id").distinct()
-            .select("*", epoch), orders_path, "epoch")
-        put(staged.filter(F.col("customer_id").isNotNull()).select("order_date", "customer_id").distinct()
-            .select("*", epoch), customers_path, "epoch")
-        touched = spark.read.parquet(partials_path).filter(F.col("epoch") == epoch_id).select("order_date")
-        revenue = spark.read.parquet(partials_path).join(touched, "order_date", "left_semi") \
-            .groupBy("order_date").agg(F.sum("revenue").cast("bigint").alias("daily_revenue"))
-        orders = spark.read.parquet(orders_path).join(touched, "order_date", "left_semi") \
-            .groupBy("order_date").agg(F.count_distinct("order_id").cast("bigint").alias("total_orders"))
-        customers = spark.read.parquet(customers_path).join(touched, "order_date", "left_semi") \
-            .groupBy("order_date").agg(F.count_distinct("customer_id").cast("bigint").alias("unique_customers"))
-        daily = revenue.join(orders, "order_date", "left").join(customers, "order_date", "left").select(
-            "daily_revenue",
-            F.coalesce("total_orders", F.lit(0).cast("bigint")).alias("total_orders"),
-            F.coalesce("unique_customers", F.lit(0).cast("bigint")).alias("unique_customers"),
-            "order_date",
-        )
-        put(daily, daily_path, "order_date")
-
     query = (order_files(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -54,3 +54,14 @@ def test_streaming_quarantine_equals_batch_rules(spark, small_dir):
     got = orders.read_ledger(spark, f"{root}/ledger").select(*cols).collect()
     want = quarantine.quarantine_bronze_orders(raw, batch_id="x").select(*cols).collect()
     assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_replayed_revenue_epoch_changes_nothing(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="kedai-stream-")
+    raw = read_raw(spark, small_dir, "orders_raw")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    orders.apply_revenue_epoch(spark, first, 0, f"{root}/state")
+    orders.apply_revenue_epoch(spark, second, 1, f"{root}/state")
+    once = sorted(map(repr, orders.read_daily(spark, f"{root}/state").collect()))
+    orders.apply_revenue_epoch(spark, second, 1, f"{root}/state")
+    assert sorted(map(repr, orders.read_daily(spark, f"{root}/state").collect())) == once
