@@ -39,23 +39,19 @@ def new_scan_batch_id() -> str:
     return str(uuid.uuid4())
 
 
-def tag_violations(df: DataFrame, rules: Sequence[Rule], necessary: Column | None = None) -> DataFrame:
+def tag_violations(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows of ``df`` once per rule that holds, with a ``quarantine_reason`` column.
 
     One pass over the input: a filter on the OR of the rules, then an explode
     of the reasons that hold. The OR is left bare (a NULL rule counts as not
     broken because the filter drops NULL), so when every rule is a plain
     comparison or NULL test, Parquet receives the whole disjunction and skips
-    row groups whose statistics show no possible violation. Rules that test
-    text cannot be pushed down; ``necessary`` is then a pushable condition
-    implied by the OR of the rules (for example "the id is NULL"), applied
-    first so the reader still skips row groups.
+    row groups whose statistics show no possible violation (rules that test
+    trimmed text, as the customer shell rule does, keep the filter in Spark).
     """
     any_rule = None
     for _, pred in rules:
         any_rule = pred if any_rule is None else any_rule | pred
-    if necessary is not None:
-        df = df.filter(necessary)
     reasons = F.array_compact(F.array(*[F.when(pred, F.lit(reason)) for reason, pred in rules]))
     return df.filter(any_rule).select("*", F.explode(reasons).alias("quarantine_reason"))
 
@@ -147,8 +143,7 @@ def shipment_rules(as_of: dt.datetime = AS_OF) -> list[Rule]:
 def quarantine_bronze_customers(raw: DataFrame, as_of: dt.datetime = AS_OF,
                                 batch_id: str | None = None) -> DataFrame:
     """Customer shells and impossible creation times, for ``customers_qt``."""
-    necessary = F.col("customer_id").isNull() | _out_of_range("created_at", as_of, 1)
-    tagged = tag_violations(raw, customer_rules(as_of), necessary)
+    tagged = tag_violations(raw, customer_rules(as_of))
     return _stamp(tagged, "customers_qt", "bronze", as_of, batch_id or new_scan_batch_id(), [
         "customer_id", "email", F.col("name").alias("customer_name"), "country", "created_at", "status"])
 
@@ -180,10 +175,7 @@ def quarantine_bronze_payments(raw: DataFrame, as_of: dt.datetime = AS_OF,
 def quarantine_bronze_products(raw: DataFrame, as_of: dt.datetime = AS_OF,
                                batch_id: str | None = None) -> DataFrame:
     """Catalogue rows with missing ids or no content (a price rule when a price exists)."""
-    necessary = F.col("product_id").isNull()
-    if "price" in raw.columns:
-        necessary = necessary | (F.col("price") < 0) | (F.col("price") > F.lit(1_000_000_000))
-    tagged = tag_violations(raw, product_rules(raw.columns), necessary)
+    tagged = tag_violations(raw, product_rules(raw.columns))
     return _stamp(tagged, "products_qt", "bronze", as_of, batch_id or new_scan_batch_id(), [
         "product_id", "title", "category", "brand", "active"])
 
@@ -191,9 +183,7 @@ def quarantine_bronze_products(raw: DataFrame, as_of: dt.datetime = AS_OF,
 def quarantine_bronze_product_variants(raw: DataFrame, as_of: dt.datetime = AS_OF,
                                        batch_id: str | None = None) -> DataFrame:
     """Variants with missing ids, no content or implausible prices."""
-    necessary = (F.col("variant_id").isNull() | F.col("product_id").isNull() | (F.col("price") < 0)
-                 | (F.col("price") > F.lit(1_000_000_000)))
-    tagged = tag_violations(raw, variant_rules(), necessary)
+    tagged = tag_violations(raw, variant_rules())
     return _stamp(tagged, "product_variants_qt", "bronze", as_of, batch_id or new_scan_batch_id(), [
         "variant_id", "product_id", "sku", "price", "active"])
 
