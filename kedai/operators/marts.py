@@ -179,31 +179,41 @@ def mart_customer_metrics(dim_customers: DataFrame, fct_orders: DataFrame, total
 
     Recency is whole 24-hour periods from the last order to ``as_of``'s
     wall-clock time (0 for a customer who never ordered).
+
+    Orders are aggregated per customer key *before* they meet the customer
+    dimension, so a reseller holding a large share of all orders is reduced
+    by partial aggregation instead of landing in one join task (a left join
+    can only split skew on its left side, and here the hot key is on the
+    right). The result equals grouping the joined rows: a customer group
+    backed by ``k`` identical dimension rows sees each order ``k`` times, so
+    sums scale by ``k`` while distinct counts, means and extremes do not.
     """
-    o = fct_orders.select(
-        F.col("customer_key").alias("_o_customer_key"), "order_key", "order_id", "order_date", "order_amount"
-    )
     t = totals.select(F.col("order_key").alias("_t_order_key"), "total_items")
-    joined = (
-        dim_customers.join(o, dim_customers["customer_sk"] == o["_o_customer_key"], "left")
+    per_key = (
+        fct_orders.where(F.col("customer_key").isNotNull())
         .join(t, F.col("order_id") == t["_t_order_key"], "left")
+        .groupBy(F.col("customer_key").alias("_o_customer_key"))
+        .agg(
+            F.count_distinct("order_key").alias("_orders"),
+            F.sum("total_items").alias("_items"),
+            F.sum("order_amount").alias("_amount"),
+            F.count("order_amount").alias("_amount_rows"),
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order_date"),
+        )
     )
-    per_customer = joined.groupBy("customer_sk", "name", "country", "created_at").agg(
-        F.count_distinct("order_key").alias("total_orders"),
-        F.coalesce(F.sum("total_items"), F.lit(0)).cast("bigint").alias("total_items"),
-        F.coalesce(F.sum("order_amount"), F.lit(0)).cast("bigint").alias("lifetime_value"),
-        F.coalesce(F.avg("order_amount"), F.lit(0.0)).cast("double").alias("avg_order_value"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    return per_customer.select(
+    groups = dim_customers.groupBy("customer_sk", "name", "country", "created_at") \
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    joined = groups.join(per_key, groups["customer_sk"] == per_key["_o_customer_key"], "left")
+    return joined.select(
         "customer_sk",
         F.col("name").alias("customer_name"),
         "country",
-        "total_orders",
-        "total_items",
-        "lifetime_value",
-        "avg_order_value",
+        F.coalesce("_orders", F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.col("_items") * F.col("_copies"), F.lit(0)).cast("bigint").alias("total_items"),
+        F.coalesce(F.col("_amount") * F.col("_copies"), F.lit(0)).cast("bigint").alias("lifetime_value"),
+        F.coalesce(F.col("_amount").cast("double") / F.col("_amount_rows"), F.lit(0.0)).cast("double")
+        .alias("avg_order_value"),
         F.coalesce("first_order", "created_at").alias("first_order_date"),
         "last_order_date",
         F.coalesce(whole_days_between("last_order_date", lit_wallclock(as_of)), F.lit(0))
