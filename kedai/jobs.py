@@ -251,13 +251,23 @@ def quarantine_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_ledger("order_items_qt", schema).filter(F.col("scan_batch_id") == batch_id)
 
 
+FACT_VERSIONS = "fct_order_items_versions"
+
+
 def purge_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the order-line fact's next version without the lines matching a flagged line."""
+    """Write the order-line fact's next version without the lines matching a flagged line.
+
+    The fact is committed as a version first; flags and survivors are both
+    computed from that committed version, so its joins run once, and the
+    purged fact is committed as the following version.
+    """
     m = models_for(spark, folder)
     lake = Lake.default(spark)
-    survivors = quarantine.purge_quarantined(m.fct_order_items, _flagged_lines(m))
-    version = lake.write_version(survivors, "warehouse", "fct_order_items", m.as_of)
-    return lake.read_version("warehouse", "fct_order_items", version)
+    built = lake.write_version(m.fct_order_items, "warehouse", FACT_VERSIONS, m.as_of)
+    fact = lake.read_version("warehouse", FACT_VERSIONS, built)
+    flagged = quarantine.flag_fact_integrity(fact, m.fct_orders, m.dim_customers, m.dim_products)
+    purged = lake.write_version(quarantine.purge_quarantined(fact, flagged), "warehouse", FACT_VERSIONS, m.as_of)
+    return lake.read_version("warehouse", FACT_VERSIONS, purged)
 
 
 # Checks, tests, alerts and KPIs ---------------------------------------------
