@@ -552,18 +552,18 @@ def export_marts_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     """Publish the five marts to a relational database and read each back in parallel ranges.
 
     Without ``url`` the target is an in-memory Derby database embedded in
-    this Spark process, which needs no server. Each mart is first written to
-    the lake's ``exports`` area (its row count observed during that write),
-    so the database load reads finished Parquet instead of recomputing the
-    mart's joins, and a failed load can be retried from it. Returns per mart
-    the rows written and the rows read back.
+    this Spark process, which needs no server. Each mart is first staged as
+    Parquet in the shared checkpoint folder (its row count observed during
+    that write), so the database load reads finished files instead of
+    recomputing the mart's joins, and a failed load can be retried from them.
+    Returns per mart the rows written and the rows read back.
     """
     m = models_for(spark, folder)
     lake = Lake.default(spark)
     url = url or f"jdbc:derby:memory:kedai_{uuid.uuid4().hex};create=true"
     out = []
     for name, df in m.mart_tables().items():
-        staged, rows = lake.replace_counted(df, "exports", name)
+        staged, rows = lake.stage(df, f"export-{name}")
         jdbc.write_table(staged, url, name.upper(), driver=driver)
         back = jdbc.read_table(spark, url, name.upper(), driver=driver, partition_column=MART_RANGE_COLUMNS[name])
         out.append((name, rows, back.count()))

@@ -174,38 +174,37 @@ def orphan_keys(tables: Mapping[str, DataFrame],
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame], rsd: float = 0.02,
-                          accuracy: int = 10_000) -> DataFrame:
+                          accuracy: int = 1_000) -> DataFrame:
     """Counts, approximate distinct values and approximate medians, one aggregate per table.
 
-    ``rsd`` is the HyperLogLog++ relative standard deviation; ``accuracy``
-    bounds the quantile sketch's rank error by 1/accuracy of the values.
-    Times are profiled as epoch seconds.
+    ``rsd`` is the HyperLogLog++ relative standard deviation (0.02 keeps the
+    error within 5% about 99% of the time); ``accuracy`` bounds the quantile
+    sketch's rank error by 1/accuracy of the values (0.1%, well inside 1%).
+    Times are profiled as epoch seconds. Sketches merge map-side, so no value
+    is shuffled.
     """
     parts = []
     for table, df in tables.items():
         fields = _business_fields(df)
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs = ["count(1) AS _rows"]
+        structs = []
         for i, f in enumerate(fields):
-            c, kind = F.col(f.name), _kind(f.dataType)
-            aggs += [F.count_if(c.isNull()).alias(f"m{i}"), F.approx_count_distinct(c, rsd).alias(f"d{i}")]
+            c, kind = _q(f.name), _kind(f.dataType)
+            aggs += [f"count_if({c} IS NULL) AS m{i}", f"approx_count_distinct({c}, {rsd!r}) AS d{i}"]
+            median = "CAST(NULL AS DOUBLE)"
             if kind == "number":
-                aggs.append(F.percentile_approx(c.cast("double"), 0.5, accuracy).alias(f"q{i}"))
+                aggs.append(f"percentile_approx(CAST({c} AS DOUBLE), 0.5, {int(accuracy)}) AS q{i}")
+                median = f"q{i}"
             elif kind == "time":
-                seconds = F.unix_micros(c.cast("timestamp")).cast("double") / 1_000_000.0
-                aggs.append(F.percentile_approx(seconds, 0.5, accuracy).alias(f"q{i}"))
-        one = df.agg(*aggs)
-        structs = [
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col("_rows").cast("bigint").alias("row_count"),
-                F.col(f"m{i}").cast("bigint").alias("missing_count"),
-                F.col(f"d{i}").cast("bigint").alias("approx_distinct"),
-                (F.col(f"q{i}").cast("double") if _kind(f.dataType) in ("number", "time")
-                 else F.lit(None).cast("double")).alias("approx_median"),
-            )
-            for i, f in enumerate(fields)
-        ]
-        parts.append(one.select(F.inline(F.array(*structs))).select(F.lit(table).alias("table_name"), "*"))
+                seconds = f"CAST(unix_micros(CAST({c} AS TIMESTAMP)) AS DOUBLE) / 1000000.0"
+                aggs.append(f"percentile_approx({seconds}, 0.5, {int(accuracy)}) AS q{i}")
+                median = f"q{i}"
+            structs.append(
+                f"named_struct('column_name', {_s(f.name)}, 'row_count', CAST(_rows AS BIGINT), "
+                f"'missing_count', CAST(m{i} AS BIGINT), 'approx_distinct', CAST(d{i} AS BIGINT), "
+                f"'approx_median', CAST({median} AS DOUBLE))")
+        one = df.agg(*[F.expr(a) for a in aggs])
+        parts.append(one.selectExpr(f"{_s(table)} AS table_name", f"inline(array({', '.join(structs)}))"))
     return reduce(DataFrame.unionByName, parts)
 
 

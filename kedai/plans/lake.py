@@ -22,6 +22,7 @@ the session's warehouse directory.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,12 +42,9 @@ def default_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/kedai-lake"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    return configured
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if the session names one."""
+    return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 class Lake:
@@ -92,6 +90,21 @@ class Lake:
         counted.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name), int(observation.get["rows"])
 
+    def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
+        """Write an intermediate result to cut its lineage; returns a reader and its row count.
+
+        The result goes to the cluster's checkpoint folder when the session
+        names one (``spark.checkpoint.dir``), else to a ``scratch`` area of
+        the lake; either way a shared folder, so a lost executor costs a
+        re-read, not a recomputation of the whole lineage.
+        """
+        shared = checkpoint_root(self.spark)
+        base = f"{shared.rstrip('/')}/kedai-stage" if shared else f"{self.root}/scratch"
+        path = f"{base}/{name}-{uuid.uuid4().hex}"
+        observation = Observation(f"stage_{name}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), int(observation.get["rows"])
+
     # append-only ledgers -------------------------------------------------------
     def create_ledger(self, name: str, schema: T.StructType) -> None:
         """Create an empty ledger if it does not exist yet."""
