@@ -469,9 +469,15 @@ def marts_refresh_with_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging, warehouse and marts in order, stopping at the first failed gate."""
+    """Staging, warehouse and marts in order, stopping at the first failed gate.
+
+    Order-keyed staging tables are bucketed by order id (one bucket per
+    shuffle partition) so the warehouse's order joins need no shuffle.
+    """
     m = models_for(spark, folder)
-    return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False,
+                                  order_buckets=buckets)
 
 
 # Type-2 history ----------------------------------------------------------------

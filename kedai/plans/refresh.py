@@ -85,12 +85,31 @@ def _finish(run: LayerRun, raise_on_failure: bool) -> LayerRun:
     return run
 
 
+ORDER_KEYED = ("stg_orders", "stg_order_items", "stg_payments", "stg_shipments")
+
+
 def refresh_staging(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                    notify: Notifier | None = None, raise_on_failure: bool = True) -> LayerRun:
-    """Rebuild the seven staging tables, test and check them, gate, quarantine on failure."""
+                    notify: Notifier | None = None, raise_on_failure: bool = True,
+                    order_buckets: int | None = None) -> LayerRun:
+    """Rebuild the seven staging tables, test and check them, gate, quarantine on failure.
+
+    With ``order_buckets`` the order-keyed staging tables (orders, lines,
+    payments, shipments) are written bucketed by ``order_id``, so the fact
+    joins on the order id in the warehouse layer read them without a shuffle.
+    """
     from kedai.operators import staging
 
-    tables, rows = _write_all(lake, "staging", staging.build_staging(raw, as_of))
+    built = staging.build_staging(raw, as_of)
+    if order_buckets:
+        tables, rows = {}, 0
+        for name, df in built.items():
+            if name in ORDER_KEYED:
+                tables[name], n = lake.replace_bucketed(df, "staging", name, "order_id", order_buckets)
+            else:
+                tables[name], n = lake.replace_counted(df, "staging", name)
+            rows += n
+    else:
+        tables, rows = _write_all(lake, "staging", built)
     tests = checks.run_column_tests(tables, suites.staging_column_tests())
     lake.replace(tests, "reports", "column_tests_staging")
     results = checks.suite_results(checks.run_checks(lake.spark, tables, suites.staging_suite(), as_of))
@@ -185,7 +204,8 @@ LAYERS_SCHEMA = "layer string, built boolean, rows_written bigint, passed boolea
 
 
 def refresh_layers(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                   notify: Notifier | None = None, raise_on_failure: bool = True) -> DataFrame:
+                   notify: Notifier | None = None, raise_on_failure: bool = True,
+                   order_buckets: int | None = None) -> DataFrame:
     """Staging, warehouse and marts in order, each gated; stop at the first failed gate.
 
     Returns one row per layer: whether it was built, rows written and its gate
@@ -195,7 +215,7 @@ def refresh_layers(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime
     """
     spark = lake.spark
     runs: list[LayerRun] = []
-    stage = refresh_staging(lake, raw, as_of, notify, raise_on_failure=False)
+    stage = refresh_staging(lake, raw, as_of, notify, raise_on_failure=False, order_buckets=order_buckets)
     runs.append(stage)
     if stage.passed:
         ware = refresh_warehouse(lake, stage.tables, as_of, notify, raise_on_failure=False)

@@ -75,3 +75,21 @@ def test_mart_gate_alerts_without_quarantine(spark, odd_dir):
     run = refresh.refresh_marts(lake, m.warehouse_tables(), AS_OF, raise_on_failure=False)
     assert not run.passed and run.quarantined_rows == 0 and run.checks == 75
     assert not lake.exists("quarantine", "quarantine_fct_orders")
+
+
+def test_bucketed_staging_removes_order_join_shuffles(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = refresh.refresh_staging(lake, _clean_raw(spark), AS_OF, order_buckets=4)
+        assert run.passed
+        facts = refresh.build_facts(run.tables, refresh.build_dimensions(spark, run.tables))
+        plan = facts["fct_shipments"]._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        again = refresh.refresh_staging(lake, _clean_raw(spark), AS_OF, order_buckets=4)
+        assert again.rows_written == run.rows_written
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
