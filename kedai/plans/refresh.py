@@ -146,16 +146,29 @@ def build_facts(staged: Mapping[str, DataFrame], dims: Mapping[str, DataFrame])
     }
 
 
+FACT_ORDER_KEYS = {"fct_orders": "order_id", "fct_order_items": "order_key", "fct_payments": "order_id",
+                   "fct_shipments": "order_id"}
+
+
 def refresh_warehouse(lake: Lake, staged: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                      notify: Notifier | None = None, raise_on_failure: bool = True) -> LayerRun:
+                      notify: Notifier | None = None, raise_on_failure: bool = True,
+                      order_buckets: int | None = None) -> LayerRun:
     """Rebuild dimensions and facts, check them, gate, write tagged quarantine copies on failure.
 
     Dimensions are written first and the facts join the written dimensions,
-    so no dimension is computed twice.
+    so no dimension is computed twice. With ``order_buckets`` the facts are
+    written bucketed by their order id, so the marts' per-order aggregates
+    and their joins back to the order fact read them without a shuffle.
     """
     spark = lake.spark
     dims, dim_rows = _write_all(lake, "warehouse", build_dimensions(spark, staged))
-    fcts, fact_rows = _write_all(lake, "warehouse", build_facts(staged, dims))
+    if order_buckets:
+        fcts, fact_rows = {}, 0
+        for name, df in build_facts(staged, dims).items():
+            fcts[name], n = lake.replace_bucketed(df, "warehouse", name, FACT_ORDER_KEYS[name], order_buckets)
+            fact_rows += n
+    else:
+        fcts, fact_rows = _write_all(lake, "warehouse", build_facts(staged, dims))
     tables = {**dims, **fcts}
     results = checks.suite_results(checks.run_checks(spark, tables, suites.warehouse_suite(), as_of))
     results = lake.replace(results, "reports", "checks_warehouse")
@@ -218,7 +231,8 @@ def refresh_layers(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime
     stage = refresh_staging(lake, raw, as_of, notify, raise_on_failure=False, order_buckets=order_buckets)
     runs.append(stage)
     if stage.passed:
-        ware = refresh_warehouse(lake, stage.tables, as_of, notify, raise_on_failure=False)
+        ware = refresh_warehouse(lake, stage.tables, as_of, notify, raise_on_failure=False,
+                                 order_buckets=order_buckets)
         runs.append(ware)
         if ware.passed:
             runs.append(refresh_marts(lake, ware.tables, as_of, notify, raise_on_failure=False))
