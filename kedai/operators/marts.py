@@ -136,9 +136,9 @@ def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFra
 
     Small days are counted exactly: a day whose estimate is below
     ``exact_below`` is recounted with exact distinct counts over just its
-    orders (a semi-join on the short list of such days, which is bounded by
-    the number of calendar days). On a large input almost no day qualifies,
-    so the exact path reads almost nothing.
+    orders (a semi-join on the short list of such days; adaptive execution
+    broadcasts that list once it has measured it). On a large input almost no
+    day qualifies, so the exact path reads almost nothing.
     """
     t = totals.select(F.col("order_key").alias("_t_order_key"), "total_items")
     p = paid.select(F.col("order_id").alias("_p_order_id"), "total_paid_amount")
@@ -156,7 +156,7 @@ def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFra
     small_days = daily.filter((F.col("_orders_est") < exact_below) | (F.col("_customers_est") < exact_below)) \
         .select(F.col("order_date").alias("_small_day"))
     orders = fct_orders.select(F.to_date("order_date").alias("_day"), "order_id", "customer_key")
-    exact = orders.join(F.broadcast(small_days), F.col("_day").eqNullSafe(F.col("_small_day")), "left_semi") \
+    exact = orders.join(small_days, F.col("_day").eqNullSafe(F.col("_small_day")), "left_semi") \
         .groupBy("_day").agg(F.count_distinct("order_id").alias("_orders_exact"),
                              F.count_distinct("customer_key").alias("_customers_exact"))
     merged = daily.join(exact, daily["order_date"].eqNullSafe(exact["_day"]), "left")
