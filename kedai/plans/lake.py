@@ -131,10 +131,9 @@ class Lake:
 
     # append-only ledgers -------------------------------------------------------
     def create_ledger(self, name: str, schema: T.StructType) -> None:
-        """Create an empty ledger if it does not exist yet."""
-        if not self.exists("quarantine", name, schema):
-            empty = self.spark.createDataFrame([], schema)
-            empty.write.mode("append").partitionBy("scan_batch_id").parquet(self.path("quarantine", name))
+        """Create the ledger if it does not exist yet (appending no rows leaves an existing one as it is)."""
+        empty = self.spark.createDataFrame([], schema)
+        empty.write.mode("append").partitionBy("scan_batch_id").parquet(self.path("quarantine", name))
 
     def append_ledger(self, rows: DataFrame, name: str) -> None:
         """Append one scan batch's rows; rerunning the same batch replaces, never duplicates."""
