@@ -98,3 +98,31 @@ def test_synthetic_rows_are_in_range_and_partition_independent(spark):
         assert len(digits) == 13
         assert (sum(d * (1 if i % 2 == 0 else 3) for i, d in enumerate(digits[:12])) + digits[12]) % 10 == 0
         assert 1 <= r["cost"] <= r["price"]
+
+
+def test_audit_columns_replace_incoming_envelope(spark):
+    from kedai.sources.bronze import with_audit_columns
+
+    t = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up row carrying a stale envelope that must be replaced.
+    df = spark.createDataFrame([(1, "a", t, "old_source", "old_batch", "U", t, True)],
+                               "id bigint, v string, _ingested_at timestamp, _source string, _batch_id string, "
+                               "_op string, _ts timestamp, _deleted boolean")
+    load = dt.datetime(2024, 4, 1, tzinfo=UTC)
+    row = with_audit_columns(df, "storefront_db", "b9", load).first()
+    assert row["_source"] == "storefront_db" and row["_batch_id"] == "b9" and row["_op"] == "I"
+    assert row["_deleted"] is False and row["_ingested_at"] == row["_ts"]
+    assert row["_ingested_at"].replace(tzinfo=UTC) == load
+
+
+def test_failed_version_write_keeps_previous_version(spark):
+    lake = _lake(spark)
+    good = spark.createDataFrame([(1,), (2,)], "x bigint")
+    assert lake.write_version(good, "warehouse", "t") == 1
+    broken = spark.createDataFrame([(1,), (2,)], "x bigint").withColumn("x", F.assert_true(F.lit(False)).cast("bigint"))
+    with pytest.raises(Exception):
+        lake.write_version(broken, "warehouse", "t")
+    assert lake.current_version("warehouse", "t") == 1
+    assert sorted(r["x"] for r in lake.read_version("warehouse", "t").collect()) == [1, 2]
+    assert lake.write_version(good.union(good), "warehouse", "t") == 2
+    assert lake.read_version("warehouse", "t").count() == 4
