@@ -89,3 +89,19 @@ def test_purge_is_idempotent(spark, odd_dir):
     once = quarantine.purge_quarantined(m.fct_order_items, flagged)
     twice = quarantine.purge_quarantined(once, flagged)
     assert once.count() == twice.count()
+
+
+def test_calendar_copy_selects_rows_missing_parts(spark):
+    from pyspark.sql import functions as F
+
+    from kedai.operators.dimensions import dim_dates
+
+    # Made-up defect: the month is blanked on every 1 January.
+    calendar = dim_dates(spark).withColumn(
+        "month", F.when((F.col("month") == 1) & (F.col("day") == 1), F.lit(None)).otherwise(F.col("month")))
+    copy = quarantine.quarantine_dim_dates(calendar)
+    rows = copy.collect()
+    assert len(rows) == 13  # 2018 to 2030
+    assert {r["quarantine_reason"] for r in rows} == {"invalid_date_record"}
+    assert {r["source_model"] for r in rows} == {"dim_date"}
+    assert quarantine.quarantine_dim_dates(dim_dates(spark)).count() == 0
