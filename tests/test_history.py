@@ -72,3 +72,23 @@ def test_rerun_changes_nothing(spark):
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = history.scd2_customers(once, src, T[3])
     assert _key(once) == _key(twice)
+
+
+def test_stored_replay_resumes_after_a_stop(spark):
+    import tempfile
+
+    from kedai.plans.history_runs import replay_run
+    from kedai.plans.lake import Lake
+
+    src = spark.createDataFrame(_rows(), SCHEMA)
+    full = history.replay_batches(None, src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
+    # A first run sees only the first two batches, as if it stopped there.
+    early = src.filter(F.col("_batch_id").isin("b1", "b2"))
+    replay_run(lake, "h", early, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    # The restart is given every batch; only the ones after the last committed batch are applied.
+    resumed = replay_run(lake, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"],
+                         batches_per_commit=1)
+    assert _key(resumed) == _key(full)
+    again = replay_run(lake, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    assert _key(again) == _key(full)
