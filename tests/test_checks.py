@@ -181,3 +181,19 @@ def test_failing_rows_of_column_tests(spark):
     assert sorted(tuple(r) for r in unique_failures(child, "p").collect()) == [(2, 2)]
     assert sorted(tuple(r) for r in accepted_values_failures(child, "c", ["SG"]).collect()) == [("XX", 2), ("sg", 1)]
     assert [r["p"] for r in relationship_failures(child, "p", parent, "k").collect()] == [9]
+
+
+def test_freshness_lag_limits(spark):
+    from kedai.operators import kpis
+
+    recent = spark.createDataFrame([(dt.datetime(2024, 3, 31, 12, tzinfo=dt.timezone.utc),)], "t timestamp")
+    future = spark.createDataFrame([(dt.datetime(2024, 4, 2, tzinfo=dt.timezone.utc),)], "t timestamp")
+    stale = spark.createDataFrame([(dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc),)], "t timestamp")
+    empty = spark.createDataFrame([(None,)], "t timestamp")
+    out = {r["table_name"]: (r["lag_hours"], r["within_limit"]) for r in kpis.kpi_freshness_lag(
+        {"recent": recent, "future": future, "stale": stale, "empty": empty},
+        {"recent": "t", "future": "t", "stale": "t", "empty": "t"}, AS_OF).collect()}
+    assert out["recent"] == (12.0, True)
+    assert out["future"] == (-24.0, True)
+    assert out["stale"] == (31 * 24.0, False)
+    assert out["empty"] == (None, False)
