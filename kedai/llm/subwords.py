@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
 from kedai.llm.common import read_table
 
@@ -30,8 +31,7 @@ CHUNK = re.compile(r" *[^ \n]+|\n| +")
 VARIANTS = 4
 CACHED_WORDS = 600_000
 SHORT = 32
-MIX, WORD = 0x9E3779B97F4A7C15, (1 << 64) - 1
-NEVER = float("inf")
+NEVER = 1 << 40
 
 
 class Vocabulary:
@@ -52,7 +52,7 @@ class Vocabulary:
                 self.bytes_of.append(b"")
             else:
                 text = piece.replace(SPACE_MARK, " ")
-                self.ids[text], self.ranks[text] = number, -model.get_score(number)
+                self.ids[text], self.ranks[text] = number, int(-model.get_score(number))
                 self.bytes_of.append(text.encode())
         if any("\n" in text or " " in text.lstrip(" ") for text in self.ids):
             raise ValueError("the vocabulary has pieces that cross word limits")
@@ -63,35 +63,32 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
         self.vocabulary, self.seed = vocabulary, seed
-        self.skip_below = int(dropout * (1 << 32))
+        self.skip_below = int(dropout * (1 << 16))
         self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
 
-    def _rank(self, key: int, left: str, right: str) -> float:
-        """The rank of merging two neighbours in the agenda, or NEVER without such a piece or when skipped."""
-        rank = self.vocabulary.ranks.get(left + right, NEVER)
-        if rank != NEVER and (((key ^ int(rank) * 4099) * MIX & WORD) >> 32) < self.skip_below:
-            return NEVER
-        return rank
+    def _skips(self, key: int, rank: int) -> bool:
+        return ((rank + key) * 0x9E3779B1 >> 14 & 0xFFFF) < self.skip_below
 
     def segment(self, chunk: str, variant: int) -> list[str]:
         """The pieces of a chunk, a word with the spaces before it."""
-        from xxhash import xxh64_intdigest
-
-        key = xxh64_intdigest(chunk.encode(errors="surrogatepass"), self.seed * VARIANTS + variant)
+        key = xxh32_intdigest(chunk.encode(errors="surrogatepass"), self.seed * VARIANTS + variant)
         return (self._merge_short if len(chunk) <= SHORT else self._merge_long)(list(chunk), key)
 
     def _merge_short(self, symbols: list[str], key: int) -> list[str]:
         """Merge with the agenda as a plain list of ranks, which is fastest for words."""
-        rank = self._rank
-        agenda = [rank(key, a, b) for a, b in zip(symbols, symbols[1:])]
+        find, skips = self.vocabulary.ranks.get, self._skips
+        agenda = [find(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
         while agenda and (best := min(agenda)) != NEVER:
             at = agenda.index(best)
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            if skips(key, best):
+                agenda[at] = NEVER
+                continue
+            symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
             del agenda[at]
             if at < len(agenda):
-                agenda[at] = rank(key, symbols[at], symbols[at + 1])
+                agenda[at] = find(merged + symbols[at + 1], NEVER)
             if at:
-                agenda[at - 1] = rank(key, symbols[at - 1], symbols[at])
+                agenda[at - 1] = find(symbols[at - 1] + merged, NEVER)
         return symbols
 
     def _merge_long(self, symbols: list[str], key: int) -> list[str]:
@@ -101,8 +98,9 @@ class Encoder:
         agenda: list[tuple[float, int, str]] = []
 
         def propose(left: int, right: int) -> None:
-            if (rank := self._rank(key, symbols[left], symbols[right])) != NEVER:
-                heappush(agenda, (rank, left, symbols[left] + symbols[right]))
+            pair = symbols[left] + symbols[right]
+            if (rank := self.vocabulary.ranks.get(pair, NEVER)) != NEVER and not self._skips(key, rank):
+                heappush(agenda, (rank, left, pair))
 
         for at in range(size - 1):
             propose(at, at + 1)
