@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -29,7 +30,7 @@ from kedai.llm.common import read_table
 SPACE_MARK = "▁"
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
 VARIANTS = 4
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 SHORT = 32
 NEVER = 1 << 40
 
@@ -124,7 +125,7 @@ class Encoder:
         for piece in self.segment(chunk, variant):
             number = ids.get(piece)
             numbers.extend([number] if number is not None else [byte_ids[b] for b in piece.encode()])
-        encoded = np.array(numbers, np.int32).tobytes()
+        encoded = array("i", numbers).tobytes()
         known = self.known[variant]
         if len(chunk) <= SHORT:
             if len(known) >= CACHED_WORDS // VARIANTS:
