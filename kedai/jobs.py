@@ -159,9 +159,8 @@ def _bronze_ledger_rows(spark: SparkSession, folder: str, table: str, lake, batc
     ledger = LEDGER_OF[table]
     schema = LEDGER_SCHEMAS[ledger]
     rows = quarantine.BRONZE_QUARANTINE[table](read_raw(spark, folder, table), AS_OF, batch_id)
-    lake.create_ledger(ledger, schema)
-    lake.append_ledger(rows, ledger)
-    return lake.read_ledger(ledger, schema).filter(F.col("scan_batch_id") == batch_id)
+    lake.append_ledger(rows, ledger, batch_id)
+    return lake.read_ledger(ledger, schema, batch_id)
 
 
 def _bronze_job(table: str):
@@ -246,9 +245,8 @@ def quarantine_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     batch_id = quarantine.new_scan_batch_id()
     rows = quarantine.quarantine_fact_integrity(_flagged_lines(m), m.as_of, batch_id)
     schema = LEDGER_SCHEMAS["order_items_qt"]
-    lake.create_ledger("order_items_qt", schema)
-    lake.append_ledger(rows, "order_items_qt")
-    return lake.read_ledger("order_items_qt", schema).filter(F.col("scan_batch_id") == batch_id)
+    lake.append_ledger(rows, "order_items_qt", batch_id)
+    return lake.read_ledger("order_items_qt", schema, batch_id)
 
 
 FACT_VERSIONS = "fct_order_items_versions"
@@ -528,17 +526,25 @@ def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
 BATCH_SOURCE = "storefront_db"
 
 
+def delivery_id(tables: dict[str, DataFrame]) -> str:
+    """An id for the rows of a delivery, whatever their order or files: row counts and summed row hashes."""
+    digests = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+               for _, df in sorted(tables.items())]
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, repr([tuple(map(str, row)) for row in digests])))
+
+
 def load_bronze_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Land the seven raw tables' business columns as one bronze batch, all or nothing.
 
-    The batch id is derived from the input folder and load time, so running
-    the job again finds the batch committed and adds nothing.
+    The batch id is derived from the delivered rows: running the job again on
+    the same delivery finds the batch committed and adds nothing, while new
+    rows in the same folder are a new batch.
     """
     ensure_utc(spark)
     bronze = Bronze(Lake.default(spark, "landing"))
     bronze.create_tables()
-    batch_id = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}|{AS_OF.isoformat()}"))
     tables = {name: read_raw(spark, folder, name) for name in RAW_TABLES}
+    batch_id = delivery_id(tables)
     return bronze.load_batch(tables, batch_id, BATCH_SOURCE, AS_OF)
 
 

@@ -114,8 +114,10 @@ def metric_sql(check: Check, as_of: dt.datetime = AS_OF) -> str:
     if m == "missing_percent":
         return f"try_divide(CAST(count_if({c} IS NULL) AS DOUBLE) * 100.0, {rows})"
     if m in ("invalid_count_values", "invalid_percent"):
-        allowed = ", ".join(sql_string(v) for v in check.options) or "NULL"
-        invalid = f"CAST(count_if({c} IS NOT NULL AND NOT ({text} IN ({allowed}))) AS DOUBLE)"
+        allowed = ", ".join(sql_string(v) for v in check.options)
+        # Without any allowed value, every value is invalid.
+        outside = f"NOT ({text} IN ({allowed}))" if allowed else "TRUE"
+        invalid = f"CAST(count_if({c} IS NOT NULL AND {outside}) AS DOUBLE)"
         return invalid if m == "invalid_count_values" else f"try_divide({invalid} * 100.0, {rows})"
     if m == "invalid_count_regex":
         return f"CAST(count_if({c} IS NOT NULL AND NOT ({text} RLIKE {sql_string(check.options[0])})) AS DOUBLE)"

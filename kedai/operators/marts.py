@@ -125,20 +125,14 @@ def mart_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFrame
     )
 
 
-def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFrame,
-                         rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Daily revenue with HyperLogLog++ distinct counts instead of exact ones.
+def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """Daily revenue with theta-sketch distinct counts instead of exact ones.
 
     Exact distinct counts need a shuffle keyed on (day, order) and an
-    ``Expand`` for the second count; the sketch keeps a fixed-size register
-    array per day and merges partial sketches map-side, so the cost stays one
-    narrow aggregate however many orders a day holds. The sums stay exact.
-
-    Small days are counted exactly: a day whose estimate is below
-    ``exact_below`` is recounted with exact distinct counts over just its
-    orders (a semi-join on the short list of such days; adaptive execution
-    broadcasts that list once it has measured it). On a large input almost no
-    day qualifies, so the exact path reads almost nothing.
+    ``Expand`` for the second count; a sketch holds at most 2 ** ``lg_entries``
+    hashes per day and merges map-side, so the cost stays one narrow aggregate
+    however many orders a day holds. Counts below that size are exact, larger
+    ones are off by about one percent. The sums stay exact.
     """
     t = totals.select(F.col("order_key").alias("_t_order_key"), "total_items")
     p = paid.select(F.col("order_id").alias("_p_order_id"), "total_paid_amount")
@@ -149,24 +143,11 @@ def approx_daily_revenue(fct_orders: DataFrame, totals: DataFrame, paid: DataFra
     daily = joined.groupBy(F.to_date("order_date").alias("order_date")).agg(
         F.coalesce(F.sum("order_amount"), F.lit(0)).cast("bigint").alias("daily_revenue"),
         F.coalesce(F.sum("total_paid_amount"), F.lit(0)).cast("bigint").alias("total_payments_received"),
-        F.approx_count_distinct("order_id", rsd).alias("_orders_est"),
-        F.approx_count_distinct("customer_key", rsd).alias("_customers_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("order_id", lg_entries)).alias("total_orders"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_key", lg_entries)).alias("unique_customers"),
         F.coalesce(F.sum("total_items"), F.lit(0)).cast("bigint").alias("total_items_sold"),
     )
-    small_days = daily.filter((F.col("_orders_est") < exact_below) | (F.col("_customers_est") < exact_below)) \
-        .select(F.col("order_date").alias("_small_day"))
-    orders = fct_orders.select(F.to_date("order_date").alias("_day"), "order_id", "customer_key")
-    exact = orders.join(small_days, F.col("_day").eqNullSafe(F.col("_small_day")), "left_semi") \
-        .groupBy("_day").agg(F.count_distinct("order_id").alias("_orders_exact"),
-                             F.count_distinct("customer_key").alias("_customers_exact"))
-    merged = daily.join(exact, daily["order_date"].eqNullSafe(exact["_day"]), "left")
-    out = merged.select(
-        "order_date", "daily_revenue", "total_payments_received",
-        F.coalesce("_orders_exact", "_orders_est").cast("bigint").alias("total_orders"),
-        F.coalesce("_customers_exact", "_customers_est").cast("bigint").alias("unique_customers"),
-        "total_items_sold",
-    )
-    return out.select(
+    return daily.select(
         "*",
         _safe_ratio(F.col("daily_revenue"), F.col("total_orders")).alias("avg_order_value"),
         _safe_ratio(F.col("daily_revenue"), F.col("unique_customers")).alias("revenue_per_customer"),

@@ -5,9 +5,9 @@ Write modes follow what each kind of table needs:
 * Models and quarantine copies are **replaced** on every refresh
   (``overwrite``).
 * Quarantine ledgers are **append-only** and partitioned by scan batch id.
-  Appending a batch is a dynamic partition overwrite of that batch's
-  partition, so a retried or restarted task rewrites its own batch instead of
-  duplicating it.
+  Appending a batch overwrites that batch's own folder, so a retried or
+  restarted task rewrites its own batch instead of duplicating it, and scans
+  can run at the same time.
 * Tables that a job reads and rewrites (SCD2 history, a purged fact) are
   **versioned**: each version is a new folder and a one-row commit is appended
   to the table's version log after the data is complete. Readers take the
@@ -130,20 +130,22 @@ class Lake:
         return self.spark.read.parquet(path), int(observation.get["rows"])
 
     # append-only ledgers -------------------------------------------------------
-    def create_ledger(self, name: str, schema: T.StructType) -> None:
-        """Create the ledger if it does not exist yet (appending no rows leaves an existing one as it is)."""
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("append").partitionBy("scan_batch_id").parquet(self.path("quarantine", name))
-
-    def append_ledger(self, rows: DataFrame, name: str) -> None:
-        """Append one scan batch's rows; rerunning the same batch replaces, never duplicates."""
-        (rows.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("scan_batch_id")
-         .parquet(self.path("quarantine", name)))
-
-    def read_ledger(self, name: str, schema: T.StructType) -> DataFrame:
-        df = self.spark.read.schema(schema).parquet(self.path("quarantine", name))
+    def _ledger_batch(self, name: str, batch_id: str) -> str:
+        return f"{self.path('quarantine', name)}/scan_batch_id={batch_id}"
+
+    def append_ledger(self, rows: DataFrame, name: str, batch_id: str) -> None:
+        """Append one scan batch's rows; rerunning the same batch replaces, never duplicates.
+
+        Every batch is written to a folder of its own, so scans that write one
+        ledger at the same time don't touch each other's working files.
+        """
+        rows.drop("scan_batch_id").write.mode("overwrite").parquet(self._ledger_batch(name, batch_id))
+
+    def read_ledger(self, name: str, schema: T.StructType, batch_id: str | None = None) -> DataFrame:
+        """The whole ledger, or the rows of one scan batch."""
+        root = self.path("quarantine", name)
+        df = self.spark.read.schema(schema).option("basePath", root) \
+            .parquet(root if batch_id is None else self._ledger_batch(name, batch_id))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     # versioned tables ----------------------------------------------------------

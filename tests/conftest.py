@@ -14,6 +14,9 @@ import pytest
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Spark's Python workers import the package too, wherever pytest was started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 def data_dir() -> str:

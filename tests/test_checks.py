@@ -197,3 +197,9 @@ def test_freshness_lag_limits(spark):
     assert out["future"] == (-24.0, True)
     assert out["stale"] == (31 * 24.0, False)
     assert out["empty"] == (None, False)
+
+
+def test_without_allowed_values_every_value_is_invalid(spark):
+    table = spark.createDataFrame([("x",), ("y",), (None,)], "code string")
+    checks = [Check("t", "invalid_count_values", "code", "=", 0)]
+    assert run_checks(spark, {"t": table}, checks).first()["value"] == 2

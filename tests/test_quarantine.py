@@ -105,3 +105,12 @@ def test_calendar_copy_selects_rows_missing_parts(spark):
     assert {r["quarantine_reason"] for r in rows} == {"invalid_date_record"}
     assert {r["source_model"] for r in rows} == {"dim_date"}
     assert quarantine.quarantine_dim_dates(dim_dates(spark)).count() == 0
+
+
+def test_scans_of_one_table_can_run_at_the_same_time(spark, small_dir):
+    from concurrent.futures import ThreadPoolExecutor
+
+    expected = jobs.quarantine_bronze_customers(spark, small_dir).count()
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda _: jobs.quarantine_bronze_customers(spark, small_dir).count(), range(8)))
+    assert counts == [expected] * 8

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from kedai import jobs
 from kedai.plans.lake import Lake
 from kedai.schemas import BRONZE_SCHEMAS, RAW_TABLES, business_columns
 from kedai.sources import jdbc, synthetic
@@ -126,3 +127,10 @@ def test_failed_version_write_keeps_previous_version(spark):
     assert sorted(r["x"] for r in lake.read_version("warehouse", "t").collect()) == [1, 2]
     assert lake.write_version(good.union(good), "warehouse", "t") == 2
     assert lake.read_version("warehouse", "t").count() == 4
+
+
+def test_delivery_id_follows_the_rows(spark):
+    first = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
+    again = first.orderBy("id", ascending=False)
+    assert jobs.delivery_id({"t": first}) == jobs.delivery_id({"t": again})
+    assert jobs.delivery_id({"t": first}) != jobs.delivery_id({"t": first.union(first)})
