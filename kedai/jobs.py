@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import checks, history, kpis, marts, profiling, quarantine, staging, suites
+from kedai.operators import checks, dimensions, history, kpis, marts, profiling, quarantine, staging, suites
 from kedai.plans import history_runs, refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
@@ -317,6 +317,20 @@ def column_tests_marts(spark: SparkSession, folder: str) -> DataFrame:
     return checks.run_column_tests(m.mart_tables(), suites.mart_column_tests())
 
 
+def column_tests_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL, uniqueness and relationship tests on dimensions, facts and the product history.
+
+    Every table is written once and tested from there, so no fact is joined twice.
+    """
+    m = models_for(spark, folder)
+    lake = Lake.default(spark)
+    built = {"dim_dates": dimensions.dim_dates(spark), **m.warehouse_tables(),
+             "products_snapshot": snapshot_products_scd2(spark, folder)}
+    tables = {name: lake.stage(df, name)[0] for name, df in built.items()}
+    return checks.run_column_tests(tables, suites.warehouse_column_tests()) \
+        .unionByName(checks.run_relationship_tests(tables, suites.WAREHOUSE_RELATIONSHIPS))
+
+
 def layer_results(spark: SparkSession, m: Models, with_mart_tests: bool) -> DataFrame:
     """Suite results of all three layers (optionally with the mart column tests)."""
     parts = [
@@ -467,15 +481,9 @@ def marts_refresh_with_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging, warehouse and marts in order, stopping at the first failed gate.
-
-    Order-keyed staging tables are bucketed by order id (one bucket per
-    shuffle partition) so the warehouse's order joins need no shuffle.
-    """
+    """Staging, warehouse and marts in order, stopping at the first failed gate."""
     m = models_for(spark, folder)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False,
-                                  order_buckets=buckets)
+    return refresh.refresh_layers(Lake.default(spark), m.raw, m.as_of, raise_on_failure=False)
 
 
 # Type-2 history ----------------------------------------------------------------

@@ -337,3 +337,12 @@ def relationship_failures(child: DataFrame, column: str, parent: DataFrame, key:
     keys = parent.select(F.col(key).alias("_parent_key")).where("_parent_key IS NOT NULL").distinct()
     present = child.where(f"{sql_ident(column)} IS NOT NULL")
     return present.join(keys, present[column] == keys["_parent_key"], "left_anti")
+
+
+def run_relationship_tests(tables: Mapping[str, DataFrame], relations: Iterable[Sequence[str]]) -> DataFrame:
+    """One row per (table, column, parent table, parent key) with the number of rows that point at no parent."""
+    parts = []
+    for table, column, parent, key in relations:
+        orphans = relationship_failures(tables[table], column, tables[parent], key).agg(F.expr("count(1) AS f"))
+        parts.append(orphans.selectExpr(f"inline(array({_test_sql(ColumnTest(table, column, 'relationships'), 'f')}))"))
+    return reduce(DataFrame.unionByName, parts).select(*COLUMN_TEST_COLUMNS)

@@ -267,3 +267,30 @@ def mart_column_tests() -> list[ColumnTest]:
     tests = [ColumnTest(t, c, "not_null") for t, cols in MART_COLUMNS.items() for c in cols]
     tests.append(ColumnTest("mart_daily_revenue", "order_date", "unique"))
     return tests
+
+
+WAREHOUSE_KEYS = (
+    ("dim_customers", "customer_sk"), ("dim_products", "product_sk"), ("dim_product_variants", "variant_sk"),
+    ("fct_orders", "order_key"), ("fct_order_items", "order_item_key"), ("fct_payments", "payment_key"),
+    ("fct_shipments", "shipment_key"),
+)
+# Table and column with the parent table and key that its values should point at. Dimensions of variants
+# hash the product id alone, so their product key never matches.
+WAREHOUSE_RELATIONSHIPS = (
+    ("fct_orders", "customer_key", "dim_customers", "customer_sk"),
+    ("fct_orders", "date_key", "dim_dates", "date_sk"),
+    ("fct_order_items", "order_key", "fct_orders", "order_id"),
+    ("fct_order_items", "product_key", "dim_products", "product_sk"),
+    ("fct_order_items", "variant_key", "dim_product_variants", "variant_sk"),
+    ("fct_payments", "order_id", "fct_orders", "order_id"),
+    ("fct_payments", "customer_key", "dim_customers", "customer_sk"),
+    ("fct_shipments", "order_id", "fct_orders", "order_id"),
+    ("dim_product_variants", "product_sk", "dim_products", "product_sk"),
+)
+
+
+def warehouse_column_tests() -> list[ColumnTest]:
+    """Non-NULL wherever the warehouse suite allows no missing value and on the product history; unique keys."""
+    required = [(c.table_name, c.column_name) for c in warehouse_suite() if c.metric == "missing_count"]
+    return [ColumnTest(t, c, "not_null") for t, c in [*required, ("products_snapshot", "product_id")]] \
+        + [ColumnTest(t, c, "unique") for t, c in WAREHOUSE_KEYS]

@@ -22,7 +22,6 @@ the session's warehouse directory.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -91,29 +90,6 @@ class Lake:
         counted.write.mode("overwrite").parquet(self.path(layer, name))
         return self.read(layer, name), int(observation.get["rows"])
 
-    def catalog_database(self, layer: str) -> str:
-        """The session catalog database that names this lake's tables of ``layer``."""
-        digest = hashlib.sha1(self.root.encode()).hexdigest()[:10]
-        return f"kedai_{layer}_{digest}"
-
-    def replace_bucketed(self, df: DataFrame, layer: str, name: str, by: str,
-                         buckets: int) -> tuple[DataFrame, int]:
-        """Replace a table written in ``buckets`` buckets of ``by``; returns a reader and the rows written.
-
-        Tables bucketed alike on the same key join without a shuffle on either
-        side, so writing the order-keyed staging tables this way once saves a
-        shuffle of every fact join on the order id that reads them. The
-        bucket layout is recorded in the session catalog (a persistent
-        metastore keeps it across sessions); the files stay under the lake.
-        """
-        database = self.catalog_database(layer)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        table = f"{database}.{name}"
-        observation = Observation(f"rows_{layer}_{name}_bucketed")
-        (df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .bucketBy(buckets, by).sortBy(by).option("path", self.path(layer, name)).saveAsTable(table))
-        return self.spark.table(table), int(observation.get["rows"])
-
     def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Write an intermediate result to cut its lineage; returns a reader and its row count.
 

@@ -20,6 +20,7 @@ stops at the first failed gate, leaving later layers untouched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -73,8 +74,9 @@ def _verdict(results: DataFrame) -> tuple[int, int]:
 
 
 def _alert(lake: Lake, results: DataFrame, notify: Notifier | None) -> None:
+    """Store the alerts of one failed gate beside those of other layers and runs, and pass them on."""
     alerts = kpis.failure_alerts(results)
-    written = lake.replace(alerts, "alerts", "failure_alerts")
+    written = lake.replace(alerts, "alerts", f"failure_alerts/run={uuid.uuid4().hex}")
     if notify is not None:
         notify([r.asDict() for r in written.collect()])
 
@@ -85,31 +87,12 @@ def _finish(run: LayerRun, raise_on_failure: bool) -> LayerRun:
     return run
 
 
-ORDER_KEYED = ("stg_orders", "stg_order_items", "stg_payments", "stg_shipments")
-
-
 def refresh_staging(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                    notify: Notifier | None = None, raise_on_failure: bool = True,
-                    order_buckets: int | None = None) -> LayerRun:
-    """Rebuild the seven staging tables, test and check them, gate, quarantine on failure.
-
-    With ``order_buckets`` the order-keyed staging tables (orders, lines,
-    payments, shipments) are written bucketed by ``order_id``, so the fact
-    joins on the order id in the warehouse layer read them without a shuffle.
-    """
+                    notify: Notifier | None = None, raise_on_failure: bool = True) -> LayerRun:
+    """Rebuild the seven staging tables, test and check them, gate, quarantine on failure."""
     from kedai.operators import staging
 
-    built = staging.build_staging(raw, as_of)
-    if order_buckets:
-        tables, rows = {}, 0
-        for name, df in built.items():
-            if name in ORDER_KEYED:
-                tables[name], n = lake.replace_bucketed(df, "staging", name, "order_id", order_buckets)
-            else:
-                tables[name], n = lake.replace_counted(df, "staging", name)
-            rows += n
-    else:
-        tables, rows = _write_all(lake, "staging", built)
+    tables, rows = _write_all(lake, "staging", staging.build_staging(raw, as_of))
     tests = checks.run_column_tests(tables, suites.staging_column_tests())
     lake.replace(tests, "reports", "column_tests_staging")
     results = checks.suite_results(checks.run_checks(lake.spark, tables, suites.staging_suite(), as_of))
@@ -146,29 +129,16 @@ def build_facts(staged: Mapping[str, DataFrame], dims: Mapping[str, DataFrame])
     }
 
 
-FACT_ORDER_KEYS = {"fct_orders": "order_id", "fct_order_items": "order_key", "fct_payments": "order_id",
-                   "fct_shipments": "order_id"}
-
-
 def refresh_warehouse(lake: Lake, staged: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                      notify: Notifier | None = None, raise_on_failure: bool = True,
-                      order_buckets: int | None = None) -> LayerRun:
+                      notify: Notifier | None = None, raise_on_failure: bool = True) -> LayerRun:
     """Rebuild dimensions and facts, check them, gate, write tagged quarantine copies on failure.
 
     Dimensions are written first and the facts join the written dimensions,
-    so no dimension is computed twice. With ``order_buckets`` the facts are
-    written bucketed by their order id, so the marts' per-order aggregates
-    and their joins back to the order fact read them without a shuffle.
+    so no dimension is computed twice.
     """
     spark = lake.spark
     dims, dim_rows = _write_all(lake, "warehouse", build_dimensions(spark, staged))
-    if order_buckets:
-        fcts, fact_rows = {}, 0
-        for name, df in build_facts(staged, dims).items():
-            fcts[name], n = lake.replace_bucketed(df, "warehouse", name, FACT_ORDER_KEYS[name], order_buckets)
-            fact_rows += n
-    else:
-        fcts, fact_rows = _write_all(lake, "warehouse", build_facts(staged, dims))
+    fcts, fact_rows = _write_all(lake, "warehouse", build_facts(staged, dims))
     tables = {**dims, **fcts}
     results = checks.suite_results(checks.run_checks(spark, tables, suites.warehouse_suite(), as_of))
     results = lake.replace(results, "reports", "checks_warehouse")
@@ -217,8 +187,7 @@ LAYERS_SCHEMA = "layer string, built boolean, rows_written bigint, passed boolea
 
 
 def refresh_layers(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime = AS_OF,
-                   notify: Notifier | None = None, raise_on_failure: bool = True,
-                   order_buckets: int | None = None) -> DataFrame:
+                   notify: Notifier | None = None, raise_on_failure: bool = True) -> DataFrame:
     """Staging, warehouse and marts in order, each gated; stop at the first failed gate.
 
     Returns one row per layer: whether it was built, rows written and its gate
@@ -228,11 +197,10 @@ def refresh_layers(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime
     """
     spark = lake.spark
     runs: list[LayerRun] = []
-    stage = refresh_staging(lake, raw, as_of, notify, raise_on_failure=False, order_buckets=order_buckets)
+    stage = refresh_staging(lake, raw, as_of, notify, raise_on_failure=False)
     runs.append(stage)
     if stage.passed:
-        ware = refresh_warehouse(lake, stage.tables, as_of, notify, raise_on_failure=False,
-                                 order_buckets=order_buckets)
+        ware = refresh_warehouse(lake, stage.tables, as_of, notify, raise_on_failure=False)
         runs.append(ware)
         if ware.passed:
             runs.append(refresh_marts(lake, ware.tables, as_of, notify, raise_on_failure=False))

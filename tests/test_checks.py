@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from kedai.operators.checks import Check, ColumnTest, run_checks, run_column_tests
+from kedai.operators.checks import Check, ColumnTest, run_checks, run_column_tests, run_relationship_tests
 from kedai.operators import suites
 
 AS_OF = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
@@ -203,3 +203,19 @@ def test_without_allowed_values_every_value_is_invalid(spark):
     table = spark.createDataFrame([("x",), ("y",), (None,)], "code string")
     checks = [Check("t", "invalid_count_values", "code", "=", 0)]
     assert run_checks(spark, {"t": table}, checks).first()["value"] == 2
+
+
+def test_relationships_count_orphans_and_unique_counts_repeated_keys(spark):
+    child = spark.createDataFrame([(1,), (9,), (9,), (None,)], "parent_id int")
+    parent = spark.createDataFrame([(1,), (1,), (2,)], "id int")
+    tables = {"child": child, "parent": parent}
+    assert run_relationship_tests(tables, [("child", "parent_id", "parent", "id")]).first()["failures"] == 2
+    assert run_column_tests(tables, [ColumnTest("parent", "id", "unique")]).first()["failures"] == 1
+
+
+def test_warehouse_column_tests_cover_all_tables(spark, small_dir):
+    from kedai import jobs
+
+    got = jobs.column_tests_warehouse(spark, small_dir).collect()
+    kinds = [row["test"] for row in got]
+    assert [kinds.count(k) for k in ("not_null", "unique", "relationships")] == [24, 7, 9]

@@ -77,38 +77,10 @@ def test_mart_gate_alerts_without_quarantine(spark, odd_dir):
     assert not lake.exists("quarantine", "quarantine_fct_orders")
 
 
-def test_bucketed_staging_removes_order_join_shuffles(spark):
-    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        run = refresh.refresh_staging(lake, _clean_raw(spark), AS_OF, order_buckets=4)
-        assert run.passed
-        facts = refresh.build_facts(run.tables, refresh.build_dimensions(spark, run.tables))
-        plan = facts["fct_shipments"]._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin" in plan and "Exchange" not in plan
-        again = refresh.refresh_staging(lake, _clean_raw(spark), AS_OF, order_buckets=4)
-        assert again.rows_written == run.rows_written
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
-def test_bucketed_facts_feed_marts_without_order_shuffles(spark):
-    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        stage = refresh.refresh_staging(lake, _clean_raw(spark), AS_OF, order_buckets=4)
-        ware = refresh.refresh_warehouse(lake, stage.tables, AS_OF, order_buckets=4)
-        assert ware.passed
-        daily = refresh.build_marts(ware.tables, AS_OF)["mart_daily_revenue"]
-        plan = daily._jdf.queryExecution().executedPlan().toString()
-        # Only the final per-day aggregation (and its distinct counts) shuffle; no order-id exchange.
-        assert "hashpartitioning(order_id" not in plan and "hashpartitioning(order_key" not in plan
-        assert sorted(r["daily_revenue"] for r in daily.collect()) == [160]
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_alerts_of_every_failed_gate_are_kept(spark):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-alerts-"))
+    failed = "layer string, table_name string, check_name string, outcome string"
+    for layer in ("staging", "warehouse"):
+        results = spark.createDataFrame([(layer, "t", "c", "fail")], failed)
+        refresh._alert(lake, results, None)
+    assert {row["layer"] for row in lake.read("alerts", "failure_alerts").collect()} == {"staging", "warehouse"}
