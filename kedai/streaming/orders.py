@@ -22,7 +22,7 @@ from kedai.session import AS_OF, ensure_utc
 ORDERS_SCHEMA = BRONZE_SCHEMAS["orders_raw"]
 
 
-def order_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
+def order_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The landing folder of order files as a stream, with the declared schema."""
     ensure_utc(spark)
     return (spark.readStream.schema(ORDERS_SCHEMA)
@@ -31,7 +31,7 @@ def order_files(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 
 def run_bronze_ingest(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 1000) -> None:
     """Append every landed order row to the bronze table exactly once.
 
     The file sink records each micro-batch's files in its own commit log;
@@ -52,7 +52,7 @@ def batch_totals(bronze: DataFrame) -> DataFrame:
 
 
 def run_quarantine_tagging(spark: SparkSession, landing: str, ledger_path: str, checkpoint: str,
-                           stream_name: str, as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1) -> None:
+                           stream_name: str, as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1000) -> None:
     """Tag arriving order rows with the bronze order rules and append failures to the ledger.
 
     Each micro-batch writes its rows under ``scan_batch_id = <stream>-<epoch>``
@@ -133,7 +133,7 @@ def apply_revenue_epoch(spark: SparkSession, batch: DataFrame, epoch_id: int, st
 
 
 def run_daily_revenue(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                      as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1) -> None:
+                      as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1000) -> None:
     """Maintain daily revenue, distinct orders and distinct customers per order day.
 
     Late rows of any age count; see ``apply_revenue_epoch`` for the state and
