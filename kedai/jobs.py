@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import checks, dimensions, history, kpis, marts, profiling, quarantine, staging, suites
-from kedai.plans import history_runs, refresh
+from kedai.operators import checks, dimensions, history, kpis, marts, profiling, quarantine, reports, staging, suites
+from kedai.plans import history_runs, incremental, refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
@@ -624,3 +624,134 @@ def orphan_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw_tables(spark, folder)
     children = {t: raw[t] for t in ("order_items_raw", "payments_raw", "shipments_raw")}
     return profiling.orphan_share_by_day(raw["orders_raw"], children)
+
+
+def customer_history_with_closures(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer history from every landing batch, where a closed account ends the open version."""
+    ensure_utc(spark)
+    staged = staging.stg_customers(read_raw(spark, folder, "customers_raw"), keep=("_batch_id", "_ingested_at", "_op"))
+    lake, table = Lake.default(spark), _fresh_table("customers_closures")
+    versions = history_runs.replay_run(lake, table, history.profiles_and_closures(staged), "customer_id",
+                                       [*history.CUSTOMER_TRACKED, "_closed"], ["created_at"])
+    return versions.filter("NOT _closed").select(
+        "customer_id", *history.CUSTOMER_TRACKED, "created_at", *history.VERSION_COLUMNS)
+
+
+# Late arrivals in the warehouse -------------------------------------------------
+def _landed_models(spark: SparkSession, folder: str, condition) -> Models:
+    return Models(spark, {name: df.filter(condition) for name, df in _raw_tables(spark, folder).items()}, AS_OF)
+
+
+def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Dimensions and facts as of mid-February, brought up to date from the rows landed since."""
+    lake, cut = Lake.default(spark), lit_instant(FIRST_SNAPSHOT)
+    earlier = _landed_models(spark, folder, F.col("_ingested_at") < cut)
+    names = [*incremental.DIMENSIONS, *[fact[0] for fact in incremental.FACTS]]
+    stored = {name: lake.stage(getattr(earlier, name), f"{name}-before")[0] for name in names}
+    landed = _landed_models(spark, folder, F.col("_ingested_at") >= cut)
+    return incremental.update_warehouse(lake, stored, landed, models_for(spark, folder))[1]
+
+
+def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts quarantined in mid-February, judged again with all rows landed since.
+
+    The first run's copies are kept as a table's first version; its second
+    version holds only the copies that still fail.
+    """
+    lake = Lake.default(spark)
+    earlier = _landed_models(spark, folder, F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT))
+    now = models_for(spark, folder)
+    parts = []
+    for fact, key, _, _ in incremental.FACTS:
+        rule = quarantine.WAREHOUSE_QUARANTINE[f"quarantine_{fact}"][1]
+        table = _fresh_table(f"{fact}_held")
+        first = lake.write_version(rule(getattr(earlier, fact), AS_OF), "quarantine", table, FIRST_SNAPSHOT)
+        copies = lake.read_version("quarantine", table, first)
+        failing = rule(getattr(now, fact), AS_OF).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("rows"))
+        judged, _ = lake.stage(
+            copies.select(F.col(key).alias("fact_key")).distinct()
+            .join(failing, F.col("fact_key") == F.col("_key"), "left")
+            .select(F.lit(fact).alias("table_name"), "fact_key", F.coalesce("rows", F.lit(0)).alias("held_rows"),
+                    F.when(F.col("rows").isNull(), "released").otherwise("held").alias("outcome")), f"{fact}-judged")
+        held = judged.filter("outcome = 'held'")
+        lake.write_version(copies.join(held, copies[key] == held["fact_key"], "left_semi"), "quarantine", table, AS_OF)
+        parts.append(judged)
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Reports -------------------------------------------------------------------------
+def refund_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunded and failed amounts against paid amounts, per day and payment method."""
+    return reports.refund_exposure(models_for(spark, folder).stg_payments)
+
+
+def unshipped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Paid orders that wait for more than five days without a parcel having left."""
+    m = models_for(spark, folder)
+    return reports.unshipped_orders(m.stg_orders, m.stg_shipments, m.as_of)
+
+
+def _staged(raw_name: str) -> str:
+    return f"stg_{raw_name.removesuffix('_raw')}"
+
+
+STAGED_RELATIONS = [(_staged(child), column, _staged(parent), key) for child, column, parent, key in RELATIONS]
+
+
+def relationship_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every foreign key value in staging and marts that points at no parent, with the rows it affects."""
+    m = models_for(spark, folder)
+    return reports.orphan_values({**m.staging_tables(), **m.mart_tables()},
+                                 [*STAGED_RELATIONS, ("mart_shipments", "order_id", "mart_orders", "order_id")])
+
+
+def kpi_completeness_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentage of cells that are filled where the warehouse suite allows no missing value."""
+    required: dict[str, list[str]] = {}
+    for check in suites.warehouse_suite():
+        if check.metric == "missing_count":
+            required.setdefault(check.table_name, []).append(check.column_name)
+    return kpis.kpi_completeness(models_for(spark, folder).warehouse_tables(), required)
+
+
+LAYER_TIMES = {
+    "stg_customers": "created_at", "stg_products": "created_at", "stg_order_items": "created_at",
+    "stg_orders": "order_at", "stg_payments": "paid_at", "stg_shipments": "shipped_at",
+    "mart_orders": "order_date", "mart_daily_revenue": "order_date", "mart_product_performance": "order_date",
+    "mart_customer_metrics": "last_order_date", "mart_shipments": "delivered_date",
+}
+
+
+def kpi_freshness_staging_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours since the newest business event of each staging table and mart, against 24 hours."""
+    m = models_for(spark, folder)
+    timed = lambda tables: {name: df for name, df in tables.items() if name in LAYER_TIMES}
+    return kpis.kpi_layer_freshness({"staging": timed(m.staging_tables()), "marts": timed(m.mart_tables())},
+                                    LAYER_TIMES, m.as_of)
+
+
+def quality_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed, failing and returning per staging table and landing day."""
+    raw = _raw_tables(spark, folder)
+    parts = []
+    for name, (source, rule) in quarantine.STAGING_QUARANTINE.items():
+        raw_name, model = staging.STAGING_MODELS[source]
+        staged = model(raw[raw_name], AS_OF, keep=("_ingested_at",))
+        parts.append(reports.quality_by_day(staged, rule(staged), STAGED_KEYS[source], source))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order day from headers, lines, payments and the finance mart; rows landed twice count once."""
+    m = models_for(spark, folder)
+    once = Models(spark, {name: df.distinct() for name, df in m.raw.items()}, m.as_of)
+    return reports.revenue_reconciliation(once.stg_orders, once.stg_order_items, once.stg_payments,
+                                          m.mart_daily_revenue)
+
+
+def sales_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales per country and category, booked to the country that the customer had then."""
+    m = models_for(spark, folder)
+    once = Models(spark, {name: df.distinct() for name, df in m.raw.items()}, m.as_of)
+    return reports.sales_by_market_month(once.stg_order_items, once.stg_orders, replay_customer_history(spark, folder),
+                                         snapshot_products_scd2(spark, folder))

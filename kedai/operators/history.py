@@ -140,6 +140,24 @@ def scd2_products(history: DataFrame | None, stg_products: DataFrame, run_time:
     return out.select("product_id", *PRODUCT_TRACKED, "created_at", *VERSION_COLUMNS)
 
 
+def profiles_and_closures(staged: DataFrame, key: str = "customer_id", tracked: Sequence[str] = CUSTOMER_TRACKED,
+                          batch_col: str = "_batch_id", time_col: str = "_ingested_at") -> DataFrame:
+    """What each landing batch says about each customer: a profile, or that the account is closed.
+
+    An account is closed when one of its latest rows in the batch has ``_op``
+    ``D``. Such a row has ``_closed`` set and an empty profile, so that a replay
+    that tracks ``_closed`` too ends the open version there and opens a new one
+    when the customer returns.
+    """
+    closing = F.coalesce(F.col("_op") == "D", F.lit(False))
+    seen = staged.groupBy(key, batch_col).agg(
+        F.max(F.struct(F.col(time_col), closing.alias("_closed"))).alias("_latest"),
+        F.max(F.when(~closing, F.struct("created_at", *tracked))).alias("_profile"))
+    profile = [F.when(~F.col("_latest._closed"), F.col(f"_profile.{c}")).alias(c) for c in [*tracked, "created_at"]]
+    return seen.select(key, *profile, F.col("_latest._closed").alias("_closed"), batch_col,
+                       F.col(f"_latest.{time_col}").alias(time_col))
+
+
 # Reference SQL (DuckDB) over views named as the raw tables. The source row of
 # a key in a run is the first by (created_at, tracked columns) descending with
 # NULL lowest; versions follow the rules above.

@@ -57,7 +57,7 @@ def stg_customers(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, .
     )
 
 
-def stg_orders(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_orders(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order headers: customer id widened, status and currency blank to NULL, total rounded."""
     return raw.selectExpr(
         "CAST(order_id AS BIGINT) AS order_id",
@@ -68,10 +68,11 @@ def stg_orders(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         _blank_to_null("currency"),
         "CAST(ROUND(total_amount, 0) AS BIGINT) AS total_amount",
         _load_ts(as_of),
+        *keep,
     )
 
 
-def stg_order_items(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_order_items(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with whole-number money; ``total_price`` is the rounded line amount."""
     return raw.selectExpr(
         "CAST(order_item_id AS BIGINT) AS order_item_id",
@@ -85,6 +86,7 @@ def stg_order_items(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         "CAST(ROUND(line_amount, 0) AS INT) AS total_price",
         "CAST(created_at AS TIMESTAMP_NTZ) AS created_at",
         _load_ts(as_of),
+        *keep,
     )
 
 
@@ -102,7 +104,7 @@ def stg_products(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ..
     )
 
 
-def stg_product_variants(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_product_variants(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Variants: SKU and barcode trimmed, price and cost rounded to whole numbers."""
     return raw.selectExpr(
         "CAST(variant_id AS BIGINT) AS variant_id",
@@ -113,10 +115,11 @@ def stg_product_variants(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFram
         "CAST(ROUND(cost, 0) AS INT) AS cost",
         "CAST(active AS BOOLEAN) AS active",
         _load_ts(as_of),
+        *keep,
     )
 
 
-def stg_payments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_payments(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Payment attempts: method and status trimmed (case kept), amount rounded."""
     return raw.selectExpr(
         "CAST(payment_id AS BIGINT) AS payment_id",
@@ -126,10 +129,11 @@ def stg_payments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         "CAST(paid_ts AS TIMESTAMP_NTZ) AS paid_at",
         "TRIM(status) AS status",
         _load_ts(as_of),
+        *keep,
     )
 
 
-def stg_shipments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+def stg_shipments(raw: DataFrame, as_of: dt.datetime = AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shipments: text fields trimmed (empty kept), ship time as wall-clock time."""
     return raw.selectExpr(
         "CAST(shipment_id AS BIGINT) AS shipment_id",
@@ -140,6 +144,7 @@ def stg_shipments(raw: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
         "TRIM(status) AS status",
         "CAST(shipped_ts AS TIMESTAMP_NTZ) AS shipped_at",
         _load_ts(as_of),
+        *keep,
     )
 
 
