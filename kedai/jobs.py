@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RA
 from kedai.session import AS_OF, ensure_utc, lit_instant
 from kedai.sources import jdbc, synthetic
 from kedai.sources.bronze import Bronze
-from kedai.sources.tables import read_raw, read_stored
+from kedai.sources.tables import read_raw, stored_schema
 
 
 def models_for(spark: SparkSession, folder: str, as_of=AS_OF) -> Models:
@@ -34,6 +34,19 @@ def models_for(spark: SparkSession, folder: str, as_of=AS_OF) -> Models:
     return Models(spark, raw, as_of)
 
 
+FACT_TABLES = ("fct_orders", "fct_order_items", "fct_payments", "fct_shipments")
+MART_TABLES = ("mart_orders", "mart_daily_revenue", "mart_customer_metrics", "mart_product_performance",
+               "mart_shipments")
+
+
+def written_models(spark: SparkSession, folder: str, marts_too: bool = True) -> Models:
+    """As ``models_for``, with facts and marts written once, for jobs that read them several times."""
+    m, lake = models_for(spark, folder), Lake.default(spark)
+    for names in (FACT_TABLES, MART_TABLES if marts_too else ()):
+        m = Models(spark, m.raw, m.as_of, m.overrides | {n: lake.stage(getattr(m, n), n)[0] for n in names})
+    return m
+
+
 # Staging ---------------------------------------------------------------------
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Typed, tidied customer profiles, one row per landed row."""
@@ -277,16 +290,16 @@ def run_checks(spark: SparkSession, folder: str) -> DataFrame:
     return checks.run_checks(spark, raw, definitions, AS_OF)
 
 
-def _suite_job(tables_of: str, suite):
+def _suite_job(tables_of: str, suite, models=models_for):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        m = models_for(spark, folder)
+        m = models(spark, folder)
         tables = {"staging": m.staging_tables, "warehouse": m.warehouse_tables, "marts": m.mart_tables}
         return checks.suite_results(checks.run_checks(spark, tables[tables_of](), suite(), m.as_of))
     return job
 
 
 checks_staging = _suite_job("staging", suites.staging_suite)
-checks_warehouse = _suite_job("warehouse", suites.warehouse_suite)
+checks_warehouse = _suite_job("warehouse", suites.warehouse_suite, partial(written_models, marts_too=False))
 checks_stg_customers = _suite_job("staging", suites.stg_customers_suite)
 checks_stg_orders = _suite_job("staging", suites.stg_orders_suite)
 checks_stg_order_items = _suite_job("staging", suites.stg_order_items_suite)
@@ -313,7 +326,7 @@ def column_tests_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 def column_tests_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Non-NULL tests on the five marts and one row per day in daily revenue."""
-    m = models_for(spark, folder)
+    m = written_models(spark, folder)
     return checks.run_column_tests(m.mart_tables(), suites.mart_column_tests())
 
 
@@ -347,13 +360,13 @@ def layer_results(spark: SparkSession, m: Models, with_mart_tests: bool) -> Data
 
 def failure_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert rows for every layer whose checks or mart tests did not all pass."""
-    m = models_for(spark, folder)
+    m = written_models(spark, folder)
     return kpis.failure_alerts(layer_results(spark, m, with_mart_tests=True))
 
 
 def kpi_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of checks passed per layer and overall."""
-    m = models_for(spark, folder)
+    m = written_models(spark, folder)
     return kpis.kpi_pass_rate(layer_results(spark, m, with_mart_tests=False))
 
 
@@ -415,7 +428,7 @@ def kpi_rule_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_schema_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Share of stored raw tables whose columns and types match the declared schemas."""
     ensure_utc(spark)
-    actual = {name: read_stored(spark, folder, name).schema for name in RAW_TABLES}
+    actual = {name: stored_schema(spark, folder, name) for name in RAW_TABLES}
     return kpis.kpi_schema_compliance(spark, actual, BRONZE_SCHEMAS)
 
 
@@ -700,7 +713,7 @@ STAGED_RELATIONS = [(_staged(child), column, _staged(parent), key) for child, co
 
 def relationship_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Every foreign key value in staging and marts that points at no parent, with the rows it affects."""
-    m = models_for(spark, folder)
+    m = written_models(spark, folder)
     return reports.orphan_values({**m.staging_tables(), **m.mart_tables()},
                                  [*STAGED_RELATIONS, ("mart_shipments", "order_id", "mart_orders", "order_id")])
 
@@ -724,7 +737,7 @@ LAYER_TIMES = {
 
 def kpi_freshness_staging_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Hours since the newest business event of each staging table and mart, against 24 hours."""
-    m = models_for(spark, folder)
+    m = written_models(spark, folder)
     timed = lambda tables: {name: df for name, df in tables.items() if name in LAYER_TIMES}
     return kpis.kpi_layer_freshness({"staging": timed(m.staging_tables()), "marts": timed(m.mart_tables())},
                                     LAYER_TIMES, m.as_of)

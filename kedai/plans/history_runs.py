@@ -3,16 +3,15 @@
 Histories are versioned tables (see ``kedai.plans.lake``): a run reads the
 current committed version, computes the complete next history and commits it
 as a new version, so a failed run leaves the previous history readable and a
-rerun starts from it. A batch replay also appends the last batch it applied
-to a progress table after each commit, so a stopped replay resumes after the
-last committed batch instead of starting over.
+rerun starts from it. A batch replay's commit also holds the last batch it
+applied, so a stopped replay resumes after exactly the batches it committed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kedai.operators import history
@@ -38,38 +37,28 @@ def replay_run(lake: Lake, table: str, source: DataFrame, key: str, tracked: lis
     size (each group one job and one history version); the result does not
     depend on the grouping.
     """
-    spark = lake.spark
-    progress_path = f"{lake.path('snapshots', table)}/progress"
-    batch_times = source.groupBy(batch_col).agg(F.max(time_col).alias("_t"))
-    try:
-        done = spark.read.schema("run_time timestamp, batch_id string").parquet(progress_path) \
-            .orderBy(F.col("run_time").desc(), F.col("batch_id").desc()).first()
-    except Exception:
-        done = None
-    if done is not None:
-        later = (F.col("_t") > F.lit(done["run_time"])) | (
-            (F.col("_t") == F.lit(done["run_time"])) & (F.col(batch_col) > F.lit(done["batch_id"])))
-        batch_times = batch_times.filter(later)
-    ranked = batch_times.select(
-        batch_col, "_t", F.row_number().over(Window.orderBy("_t", batch_col)).alias("_rank"))
-    # The batch list is one row per landing batch (hourly loads), not per data row.
-    todo = ranked.collect() if batches_per_commit else None
-    groups = [None] if not batches_per_commit else [
-        todo[i:i + batches_per_commit] for i in range(0, len(todo), batches_per_commit)]
-    for group in groups:
-        current = lake.read_version("snapshots", table)
-        if group is None:
-            chosen = source.join(batch_times.select(batch_col), batch_col, "left_semi")
-            last = batch_times.orderBy(F.col("_t").desc(), F.col(batch_col).desc()).first()
-        else:
-            ids = [r[batch_col] for r in group]
-            chosen = source.filter(F.col(batch_col).isin(ids))
-            last = group[-1]
-        if last is None:
-            break
-        nxt = history.replay_batches(current, chosen, key, tracked, carried, batch_col, time_col)
+    def up_to(batch: tuple) -> Column:
+        time, batch_id = batch
+        return (F.col("_t") < F.lit(time)) | ((F.col("_t") == F.lit(time)) & (F.col(batch_col) <= F.lit(batch_id)))
+
+    batches = source.groupBy(batch_col).agg(F.max(time_col).alias("_t"))
+    commit = lake.last_commit("snapshots", table)
+    done = None if commit is None or commit.applied_batch is None else (commit.applied_at, commit.applied_batch)
+    todo = batches if done is None else batches.filter(~up_to(done))
+    if batches_per_commit:
+        # The last batch of every group; the list has one row per landing batch (hourly loads), not per data row.
+        ordered = [(r["_t"], r[batch_col]) for r in todo.orderBy("_t", batch_col).collect()]
+        ends = ordered[batches_per_commit - 1::batches_per_commit]
+        ends += ordered[-1:] if ordered and ordered[-1] not in ends else []
+    else:
+        last = todo.agg(F.max(F.struct("_t", batch_col)).alias("last")).first()["last"]
+        ends = [] if last is None else [(last["_t"], last[batch_col])]
+    for end in ends:
+        group = batches.filter(up_to(end)) if done is None else batches.filter(up_to(end) & ~up_to(done))
+        nxt = history.replay_batches(lake.read_version("snapshots", table),
+                                     source.join(group.select(batch_col), batch_col, "left_semi"),
+                                     key, tracked, carried, batch_col, time_col)
         cols = [key, *tracked, *carried, *history.VERSION_COLUMNS]
-        lake.write_version(nxt.select(*cols), "snapshots", table, last["_t"])
-        spark.createDataFrame([(last["_t"], last[batch_col])], "run_time timestamp, batch_id string") \
-            .coalesce(1).write.mode("append").parquet(progress_path)
+        lake.write_version(nxt.select(*cols), "snapshots", table, end[0], applied=end)
+        done = end
     return lake.read_version("snapshots", table)

@@ -9,10 +9,11 @@ Write modes follow what each kind of table needs:
   restarted task rewrites its own batch instead of duplicating it, and scans
   can run at the same time.
 * Tables that a job reads and rewrites (SCD2 history, a purged fact) are
-  **versioned**: each version is a new folder and a one-row commit is appended
-  to the table's version log after the data is complete. Readers take the
-  newest committed version, so a half-written version is never visible and
-  Parquet never has to overwrite a folder it is reading.
+  **versioned**: every writer has a folder of its own, and a one-row commit with
+  the version's number names that folder after the data is complete. Readers take
+  the newest committed version, so a half-written version is never visible and
+  Parquet never has to overwrite a folder it is reading. A commit can also hold
+  the last landing batch applied, so data and progress can't come apart.
 
 The root should be a shared file system on a cluster (HDFS, object store).
 ``default_root`` takes ``spark.kedai.lake.root`` when set, else a folder under
@@ -24,13 +25,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _VERSION_LOG = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("applied_at", T.TimestampType()),
+    T.StructField("applied_batch", T.StringType()),
 ])
 
 
@@ -38,6 +43,8 @@ def default_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.kedai.lake.root", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local") and checkpoint_root(spark) is None:
+        raise ValueError("this cluster session names no shared folder: set spark.kedai.lake.root to one")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     return f"{warehouse.rstrip('/')}/kedai-lake"
 
@@ -128,26 +135,47 @@ class Lake:
     def _log_path(self, layer: str, name: str) -> str:
         return f"{self.path(layer, name)}/versions_log"
 
-    def current_version(self, layer: str, name: str) -> int | None:
+    def last_commit(self, layer: str, name: str, version: int | None = None) -> Row | None:
+        """The commit of the newest version, or of ``version``; None for a table without any."""
+        log = self.spark.read.schema(_VERSION_LOG).option("recursiveFileLookup", "true")
         try:
-            row = self.spark.read.schema(_VERSION_LOG).parquet(self._log_path(layer, name)) \
-                .agg(F.max("version")).first()
-        except Exception:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+            commits = log.parquet(self._log_path(layer, name))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        if version is not None:
+            commits = commits.filter(F.col("version") == version)
+        return commits.orderBy(F.desc("version"), "folder").first()
+
+    def current_version(self, layer: str, name: str) -> int | None:
+        commit = self.last_commit(layer, name)
+        return None if commit is None else commit.version
 
     def read_version(self, layer: str, name: str, version: int | None = None) -> DataFrame | None:
-        version = self.current_version(layer, name) if version is None else version
-        if version is None:
-            return None
-        return self.spark.read.parquet(f"{self.path(layer, name)}/v{version:08d}")
-
-    def write_version(self, df: DataFrame, layer: str, name: str, as_of: dt.datetime | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
-        current = self.current_version(layer, name)
-        version = 1 if current is None else current + 1
-        df.write.mode("overwrite").parquet(f"{self.path(layer, name)}/v{version:08d}")
-        stamp = (as_of or dt.datetime.now(dt.timezone.utc))
-        commit = self.spark.createDataFrame([(version, stamp)], _VERSION_LOG)
-        commit.coalesce(1).write.mode("append").parquet(self._log_path(layer, name))
-        return version
+        commit = self.last_commit(layer, name, version)
+        return None if commit is None else self.spark.read.parquet(f"{self.path(layer, name)}/{commit.folder}")
+
+    def write_version(self, df: DataFrame, layer: str, name: str, as_of: dt.datetime | None = None,
+                      applied: tuple[dt.datetime, str] | None = None) -> int:
+        """Write ``df`` as the next version and commit it; returns the version number.
+
+        ``applied`` is the run time and id of the last landing batch that the
+        version includes. A writer whose number was taken meanwhile commits
+        under the next one.
+        """
+        folder = f"data-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.path(layer, name)}/{folder}")
+        stamp = as_of or dt.datetime.now(dt.timezone.utc)
+        version = self.current_version(layer, name) or 0
+        while True:
+            version += 1
+            commit = self.spark.createDataFrame([(version, stamp, folder, *(applied or (None, None)))], _VERSION_LOG)
+            try:
+                commit.coalesce(1).write.parquet(f"{self._log_path(layer, name)}/v{version:08d}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                continue
+            if self.last_commit(layer, name, version).folder == folder:
+                return version

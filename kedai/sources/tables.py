@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NullType, StructField, StructType
 
 from kedai.schemas import BRONZE_SCHEMAS, RAW_TABLES
 
@@ -28,9 +30,15 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with the schema stored in its files (for schema comparisons)."""
-    return spark.read.parquet(table_path(folder, name))
+def stored_schema(spark: SparkSession, folder: str, name: str) -> StructType:
+    """The schema that all files of a table share; columns have no type where files contradict each other."""
+    path = table_path(folder, name)
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return StructType([StructField(f.name, NullType()) for f in spark.read.parquet(path).schema])
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,22 @@
 """Sinks and sources: bronze batches, CSV extracts, JDBC, synthetic rows."""
 
 import datetime as dt
+import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from kedai import jobs
-from kedai.plans.lake import Lake
+from kedai.plans.lake import Lake, default_root
 from kedai.schemas import BRONZE_SCHEMAS, RAW_TABLES, business_columns
 from kedai.sources import jdbc, synthetic
 from kedai.sources.bronze import Bronze, MissingTables
 from kedai.sources.files import read_csv, write_csv
-from kedai.sources.tables import read_raw
+from kedai.sources.tables import read_raw, stored_schema
 
 UTC = dt.timezone.utc
 
@@ -134,3 +137,38 @@ def test_delivery_id_follows_the_rows(spark):
     again = first.orderBy("id", ascending=False)
     assert jobs.delivery_id({"t": first}) == jobs.delivery_id({"t": again})
     assert jobs.delivery_id({"t": first}) != jobs.delivery_id({"t": first.union(first)})
+
+
+def test_writers_at_the_same_time_get_versions_of_their_own(spark):
+    lake = _lake(spark)
+    tables = [spark.createDataFrame([(n,)] * (n + 1), "x bigint") for n in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        versions = list(pool.map(lambda df: lake.write_version(df, "warehouse", "t"), tables))
+    assert sorted(versions) == [1, 2, 3, 4]
+    for n, version in enumerate(versions):
+        assert [r.x for r in lake.read_version("warehouse", "t", version).collect()] == [n] * (n + 1)
+
+
+def test_an_unreadable_version_log_is_an_error(spark):
+    lake = _lake(spark)
+    rows = spark.createDataFrame([(1,)], "x bigint")
+    lake.write_version(rows, "warehouse", "t")
+    # Deliberately corrupted: a log file that isn't Parquet.
+    with open(os.path.join(lake.path("warehouse", "t"), "versions_log", "v00000001", "part-broken.parquet"), "w") as broken:
+        broken.write("not a table")
+    with pytest.raises(Exception):
+        lake.write_version(rows, "warehouse", "t")
+
+
+def test_files_that_disagree_on_a_type_have_no_common_schema(spark, tmp_path):
+    spark.sql("SELECT 1 AS a, 'x' AS b").write.parquet(str(tmp_path / "t.parquet"))
+    assert stored_schema(spark, str(tmp_path), "t").simpleString() == "struct<a:int,b:string>"
+    spark.sql("SELECT 'y' AS a, 'x' AS b").write.mode("append").parquet(str(tmp_path / "t.parquet"))
+    assert stored_schema(spark, str(tmp_path), "t").simpleString() == "struct<a:void,b:void>"
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default),
+                              sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="spark.kedai.lake.root"):
+        default_root(session)
