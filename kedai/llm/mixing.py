@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kedai.llm.common import count_words, durable, read_table, text_of
 
 WEIGHTS = (5, 2, 1)
-SLICES = 64
+SLICE_ROWS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, ceiling: float) -> DataFrame:
@@ -63,8 +63,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     sized = durable(documents.select(
         F.col(id_column).alias("doc_id"),
         F.coalesce(F.concat(F.lit("="), F.col(source_column).cast("string")), F.lit("")).alias("source_key"),
-        count_words(text_of(text_column)).alias("size"))
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLICES))))
+        count_words(text_of(text_column)).alias("size")))
+    # Even if all documents had one source and size, a slice would hold about SLICE_ROWS of them.
+    slices = 64 + sized.count() // SLICE_ROWS
+    sized = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(slices)))
     targets = source_targets(sized, weights, share, ceiling)
 
     by_slice = durable(sized.groupBy("source_key", "size", "slice").agg(F.count("*").alias("documents")))
