@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,11 @@ def written_models(spark: SparkSession, folder: str, marts_too: bool = True) ->
     """As ``models_for``, with facts and marts written once, for jobs that read them several times."""
     m, lake = models_for(spark, folder), Lake.default(spark)
     for names in (FACT_TABLES, MART_TABLES if marts_too else ()):
-        m = Models(spark, m.raw, m.as_of, m.overrides | {n: lake.stage(getattr(m, n), n)[0] for n in names})
+        tables = [getattr(m, name) for name in names]
+        # The tables don't depend on each other, so their writes share the cluster.
+        with ThreadPoolExecutor(max(1, len(names))) as pool:
+            written = [table for table, _ in pool.map(lake.stage, tables, names)]
+        m = Models(spark, m.raw, m.as_of, m.overrides | dict(zip(names, written)))
     return m
 
 
