@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,15 @@ ORDERS_SCHEMA = BRONZE_SCHEMAS["orders_raw"]
 
 
 def order_files(spark: SparkSession, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """The landing folder of order files as a stream, with the declared schema."""
+    """The landing folder of order files as a stream, with the declared schema.
+
+    Files may lie in the folder itself or in one folder per landing batch
+    (``_batch_id=...``).
+    """
     ensure_utc(spark)
     return (spark.readStream.schema(ORDERS_SCHEMA)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(landing))
+            .parquet(landing).select(*ORDERS_SCHEMA.fieldNames()))
 
 
 def run_bronze_ingest(spark: SparkSession, landing: str, bronze_path: str, checkpoint: str,
@@ -81,54 +86,67 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
 
 
 def _append_by_day(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("order_date").parquet(path)
+    """Few files per day; rebalancing still splits a day that is too large for one task."""
+    df.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date").parquet(path)
 
 
 def _days_of(spark: SparkSession, path: str, days: list, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).where(F.col("order_date").isin(days))
 
 
-def apply_revenue_epoch(spark: SparkSession, batch: DataFrame, epoch_id: int, state_root: str,
-                        as_of: dt.datetime = AS_OF) -> None:
-    """Fold one micro-batch of order rows into the daily revenue state and table.
+def apply_revenue_epoch(batch: DataFrame, epoch_id: int, state_root: str, as_of: dt.datetime = AS_OF) -> None:
+    """Add one micro-batch of order rows to the daily revenue state.
 
     State lives in three tables partitioned by order day: revenue partial sums
     tagged with the epoch that produced them, and the (day, order) and (day,
-    customer) pairs seen. The epoch appends its part, then recomputes only the
-    days it touched, reading only those days' partitions, and overwrites just
-    those days of the daily table. Applying the same epoch again appends the
-    same pairs, which distinct counts ignore, and the same partials under the
-    same epoch, which are de-duplicated by (epoch, day) before summing, so a
-    replayed epoch changes nothing.
+    customer) pairs seen. Applying the same epoch again appends the same pairs,
+    which distinct counts ignore, and the same partials under the same epoch,
+    which are counted once, so a replayed epoch changes nothing.
     """
     staged = stg_orders(batch, as_of).where("order_at IS NOT NULL") \
         .selectExpr("CAST(order_at AS DATE) AS order_date", "order_id", "customer_id", "total_amount")
     partials = staged.groupBy("order_date").agg(
         F.expr("CAST(coalesce(sum(total_amount), 0) AS BIGINT) AS revenue")) \
         .selectExpr(f"CAST({int(epoch_id)} AS BIGINT) AS epoch", "revenue", "order_date")
-    # The days one micro-batch touches are few (bounded by how late rows land).
-    days = [r["order_date"] for r in partials.select("order_date").collect()]
-    if not days:
-        return
     _append_by_day(partials, f"{state_root}/revenue_partials")
     _append_by_day(staged.where("order_id IS NOT NULL").select("order_id", "order_date").distinct(),
                    f"{state_root}/order_pairs")
     _append_by_day(staged.where("customer_id IS NOT NULL").select("customer_id", "order_date").distinct(),
                    f"{state_root}/customer_pairs")
-    revenue = _days_of(spark, f"{state_root}/revenue_partials", days, "epoch bigint, revenue bigint, order_date date") \
-        .dropDuplicates(["epoch", "order_date"]).groupBy("order_date") \
-        .agg(F.expr("CAST(sum(revenue) AS BIGINT) AS daily_revenue"))
+
+
+def refresh_daily(spark: SparkSession, state_root: str) -> None:
+    """Recompute the days that epochs have touched since the daily table last included them.
+
+    Every day of the table records its newest epoch, so days left over from a
+    run that stopped before its refresh are found by the next one. Only the
+    state of those days is read, and only those days are overwritten.
+    """
+    partials = spark.read.schema("epoch bigint, revenue bigint, order_date date") \
+        .parquet(f"{state_root}/revenue_partials").dropDuplicates(["epoch", "order_date"])
+    revenue = partials.groupBy("order_date").agg(
+        F.expr("CAST(sum(revenue) AS BIGINT) AS daily_revenue"), F.max("epoch").alias("last_epoch"))
+    try:
+        stale = revenue.join(_daily(spark, state_root), ["order_date", "last_epoch"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stale = revenue
+    # One row per calendar day at most.
+    days = [r["order_date"] for r in stale.select("order_date").collect()]
+    if not days:
+        return
     orders = _days_of(spark, f"{state_root}/order_pairs", days, "order_id bigint, order_date date") \
         .groupBy("order_date").agg(F.expr("CAST(count(DISTINCT order_id) AS BIGINT) AS total_orders"))
     customers = _days_of(spark, f"{state_root}/customer_pairs", days, "customer_id bigint, order_date date") \
         .groupBy("order_date").agg(F.expr("CAST(count(DISTINCT customer_id) AS BIGINT) AS unique_customers"))
-    daily = revenue.join(orders, "order_date", "left").join(customers, "order_date", "left").selectExpr(
-        "daily_revenue",
-        "coalesce(total_orders, CAST(0 AS BIGINT)) AS total_orders",
-        "coalesce(unique_customers, CAST(0 AS BIGINT)) AS unique_customers",
-        "order_date",
-    )
-    (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    daily = revenue.where(F.col("order_date").isin(days)) \
+        .join(orders, "order_date", "left").join(customers, "order_date", "left").selectExpr(
+            "daily_revenue",
+            "coalesce(total_orders, CAST(0 AS BIGINT)) AS total_orders",
+            "coalesce(unique_customers, CAST(0 AS BIGINT)) AS unique_customers",
+            "last_epoch", "order_date")
+    (daily.hint("rebalance", "order_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("order_date").parquet(f"{state_root}/daily"))
 
 
@@ -136,13 +154,14 @@ def run_daily_revenue(spark: SparkSession, landing: str, state_root: str, checkp
                       as_of: dt.datetime = AS_OF, max_files_per_trigger: int = 1000) -> None:
     """Maintain daily revenue, distinct orders and distinct customers per order day.
 
-    Late rows of any age count; see ``apply_revenue_epoch`` for the state and
-    why a replayed micro-batch is harmless.
+    Micro-batches only add to the state; the daily table is refreshed once, after
+    all landed files are read. Late rows of any age count; see
+    ``apply_revenue_epoch`` for why a replayed micro-batch is harmless.
     """
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         batch.persist()
         try:
-            apply_revenue_epoch(spark, batch, epoch_id, state_root, as_of)
+            apply_revenue_epoch(batch, epoch_id, state_root, as_of)
         finally:
             batch.unpersist()
 
@@ -150,10 +169,14 @@ def run_daily_revenue(spark: SparkSession, landing: str, state_root: str, checkp
              .foreachBatch(write_epoch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    refresh_daily(spark, state_root)
 
 
-def read_daily(spark: SparkSession, state_root: str) -> DataFrame:
-    daily = spark.read.schema(
-        "daily_revenue bigint, total_orders bigint, unique_customers bigint, order_date date"
+def _daily(spark: SparkSession, state_root: str) -> DataFrame:
+    return spark.read.schema(
+        "daily_revenue bigint, total_orders bigint, unique_customers bigint, last_epoch bigint, order_date date"
     ).parquet(f"{state_root}/daily")
-    return daily.select("order_date", "daily_revenue", "total_orders", "unique_customers")
+
+
+def read_daily(spark: SparkSession, state_root: str) -> DataFrame:
+    return _daily(spark, state_root).select("order_date", "daily_revenue", "total_orders", "unique_customers")
