@@ -2,10 +2,10 @@
 
 Three kinds are always reported: assignments of a value to a name such as
 ``password``, access keys that start with AKIA, and long runs of hexadecimal
-digits. Other long random-looking strings are only candidates: how many
-distinct owners and repositories hold the same string across the whole corpus
-decides. A string that many owners share is a copied example; one that a single
-owner holds looks live and is reported as kind ``owned``.
+digits. Other long random-looking strings are only candidates. For all of them,
+how many distinct owners and repositories hold the same value across the whole
+corpus tells copied examples from values that look live. A candidate is reported,
+as kind ``owned``, only if it looks live.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ KINDS = (
 )
 CANDIDATE = ("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
+JUDGED = "array<struct<start:int,end:int,kind:int,value:string,copied:boolean>>"
 
 
 def find_spans(text: str, number: int, pattern: str, group: int, shortest: int) -> Column:
@@ -53,13 +54,15 @@ def find_spans(text: str, number: int, pattern: str, group: int, shortest: int)
 def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_column: str = "doc_id",
                  id_column: str = "doc_id", text_column: str = "text", example_owners: int = 3,
                  example_repositories: int = 100) -> DataFrame:
-    """Secret spans per document: ``doc_id``, ``base`` and ``spans`` (arrays of start, end, kind, value).
-
-    ``base`` holds the three fixed kinds; ``spans`` adds the candidates that
-    fewer than ``example_owners`` distinct owners and ``example_repositories``
-    distinct repositories hold and that don't overlap a base span. Positions are code points, ends are exclusive, and spans are
-    ordered by start, then kind. One row per input row, repeated rows included;
-    null texts are empty, null owners count as one owner.
+    """Secret spans per document: ``doc_id``, ``base``, ``spans`` and ``judged`` (arrays of start, end, kind, value).
+
+    ``judged`` holds the three fixed kinds and the candidates that don't overlap
+    them, each with ``copied``: whether at least ``example_owners`` distinct
+    owners or ``example_repositories`` distinct repositories hold its value, in
+    whatever kind of span. ``base`` holds the fixed kinds, copied or not;
+    ``spans`` adds the candidates that aren't copied. Positions are code points,
+    ends are exclusive, and spans are ordered by start. One row per input row,
+    repeated rows included; null texts are empty, null owners count as one owner.
     """
     scanned = documents.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
@@ -75,33 +78,40 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_
             "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
         .select("row", "doc_id", "owner", "repository", "base", "owned"))
 
-    held = scanned.select("row", "owner", "repository", F.explode("owned").alias("span")) \
+    held = scanned.select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span")) \
         .withColumn("secret", sha256_hex(F.col("span.value")))
     holders = held.select("secret", "owner", "repository").distinct() \
         .groupBy("secret", "owner").agg(F.count("*").alias("repositories")) \
         .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     widely_copied = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
-    live = held.join(durable(holders.filter(~widely_copied).select("secret")), "secret") \
-        .groupBy("row").agg(F.collect_list("span").alias("live"))
-    return scanned.join(live, "row", "left").select(
-        "doc_id", "base", F.array_sort(F.concat("base", F.coalesce("live", F.array().cast(SPAN)))).alias("spans"))
+    judged = held.join(durable(holders.select("secret", widely_copied.alias("copied"))), "secret") \
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.*", "copied"))).alias("judged"))
+    live = F.filter("owned", lambda c: F.exists("judged", lambda s: (s["start"] == c["start"]) & (s["kind"] == c["kind"])
+                                                & ~s["copied"]))
+    return scanned.join(judged, "row", "left").withColumn("judged", F.coalesce("judged", F.array().cast(JUDGED))) \
+        .select("doc_id", "base", F.array_sort(F.concat("base", live)).alias("spans"), "judged")
 
 
-def _listed(spans: str) -> Column:
+def _listed(spans: str, judged: bool = False) -> Column:
     names = F.array(*[F.lit(kind[0]) for kind in (*KINDS, CANDIDATE)])
-    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    verdict = lambda s: [F.when(s["copied"], "copied").otherwise("live").alias("verdict")] if judged else []
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"], *verdict(s))))
     return F.array_join(F.transform(in_order, lambda s: F.concat_ws(
-        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+        ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"),
+        *([s["verdict"]] if judged else []))), ",")
 
 
 def secret_digests(found: DataFrame) -> DataFrame:
-    """Counts per fixed kind, a digest of the fixed spans, and all spans as ``kind:start:end`` text."""
+    """Counts per fixed kind, a digest of the fixed spans, and all spans as ``kind:start:end`` text.
+
+    ``verdicts`` lists every judged span as ``kind:start:end:copied`` or ``kind:start:end:live``.
+    """
     def count(number: int) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == number)).cast("long")
 
     counts = [count(number).alias(f"n_{kind[0]}") for number, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, sha256_hex(_listed("base")).alias("base_sha256"),
-                        _listed("spans").alias("spans"))
+                        _listed("spans").alias("spans"), _listed("judged", judged=True).alias("verdicts"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
