@@ -58,8 +58,9 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_
 
     ``judged`` holds the three fixed kinds and the candidates that don't overlap
     them, each with ``copied``: whether at least ``example_owners`` distinct
-    owners or ``example_repositories`` distinct repositories hold its value, in
-    whatever kind of span. ``base`` holds the fixed kinds, copied or not;
+    owners hold its value, in whatever kind of span. Fewer owners, but more than
+    one, are enough if they hold it in ``example_repositories`` distinct
+    repositories; what a single owner holds is never a copied example. ``base`` holds the fixed kinds, copied or not;
     ``spans`` adds the candidates that aren't copied. Positions are code points,
     ends are exclusive, and spans are ordered by start. One row per input row,
     repeated rows included; null texts are empty, null owners count as one owner.
@@ -83,7 +84,8 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_
     holders = held.select("secret", "owner", "repository").distinct() \
         .groupBy("secret", "owner").agg(F.count("*").alias("repositories")) \
         .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
-    widely_copied = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
+    widely_copied = (F.col("owners") >= example_owners) \
+        | (F.col("owners") > 1) & (F.col("repositories") >= example_repositories)
     judged = held.join(durable(holders.select("secret", widely_copied.alias("copied"))), "secret") \
         .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.*", "copied"))).alias("judged"))
     live = F.filter("owned", lambda c: F.exists("judged", lambda s: (s["start"] == c["start"]) & (s["kind"] == c["kind"])
