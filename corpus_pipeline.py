@@ -33,12 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    return mix_documents(docs)
+    return mix_documents(docs, copy_column="copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into piece ids."""
-    return encode_documents(docs, default_model())
+    """Turn every text into piece ids, each copy of a document in its own way."""
+    return encode_documents(docs, default_model(), copy_column="copy")
 
 
 STAGES = [

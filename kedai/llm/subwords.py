@@ -2,9 +2,13 @@
 
 A word starts as single characters. An agenda holds every pair of neighbours
 that forms a piece of the vocabulary, best score first; the best pair is merged
-and its new neighbours are added. With dropout, each candidate merge is skipped
-when a hash of seed, word and piece says so, so the same word is segmented
-in several ways across a corpus, and in the same way on every rerun.
+and its new neighbours are added. With dropout, each candidate merge may be skipped.
+A hash of the seed, the document, its copy and the word's position in it decides,
+so every occurrence of a word is segmented on its own, and in the same way on
+every rerun.
+
+Which pieces follow from which skips depends on the word alone and is remembered:
+a word's states form a tree with one branch per merge that can be skipped next.
 
 Texts are not normalised. Characters outside the vocabulary become byte pieces,
 so decoding returns exactly the text.
@@ -12,25 +16,26 @@ so decoding returns exactly the text.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh32_intdigest
 
 from kedai.llm.common import read_table
 
 SPACE_MARK = "▁"
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
-VARIANTS = 4
-CACHED_WORDS = 1_500_000
+KNOWN_STATES = 1_500_000
+KNOWN_PIECES = 10_000_000
 SHORT = 32
 NEVER = 1 << 40
 
@@ -59,29 +64,51 @@ class Vocabulary:
             raise ValueError("the vocabulary has pieces that cross word limits")
 
 
-class Encoder:
-    """Encodes texts with one vocabulary, dropout rate and seed."""
+class Encoder(dict):
+    """Encodes texts with one vocabulary, dropout rate and seed.
+
+    As a dictionary, it gives the first state of every short word. A state is a
+    segmentation after some skips, with the number of merges that can still be
+    skipped and a place for the state that each of these skips leads to.
+    """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
+        super().__init__()
         self.vocabulary, self.seed = vocabulary, seed
-        self.skip_below = int(dropout * (1 << 16))
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def _skips(self, key: int, rank: int) -> bool:
-        return ((rank + key) * 0x9E3779B1 >> 14 & 0xFFFF) < self.skip_below
-
-    def segment(self, chunk: str, variant: int) -> list[str]:
-        """The pieces of a chunk, a word with the spaces before it."""
-        key = xxh32_intdigest(chunk.encode(errors="surrogatepass"), self.seed * VARIANTS + variant)
-        return (self._merge_short if len(chunk) <= SHORT else self._merge_long)(list(chunk), key)
-
-    def _merge_short(self, symbols: list[str], key: int) -> list[str]:
+        self.log_kept = -math.inf if dropout >= 1 else math.log1p(-dropout)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.clear()
+        self.before, self.skip, self.open, self.size = (array("i") for _ in range(4))
+        self.branch, self.start = array("q"), array("q")
+        self.branches, self.pieces = array("i"), array("i")
+
+    def _gaps(self, places: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
+        """How many merges every place makes before it skips one, for the ``turn``-th time."""
+        if not self.log_kept:
+            return np.full(len(places), NEVER)
+        mixed = places + np.asarray(turn, np.uint64) * np.uint64(0xD1B54A32D192ED03)
+        mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ mixed >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+        share = ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) + 1
+        return (np.log(share * 2.0 ** -53) / self.log_kept).astype(np.int64)
+
+    def merge(self, chunk: str, skipped: Container[int] = ()) -> tuple[list[str], int]:
+        """The pieces of a chunk (a word with the spaces before it), and how many merges came up.
+
+        Merges are numbered from 1 as they come up; those in ``skipped`` are skipped.
+        """
+        return (self._merge_short if len(chunk) <= SHORT else self._merge_long)(list(chunk), skipped)
+
+    def _merge_short(self, symbols: list[str], skipped: Container[int]) -> tuple[list[str], int]:
         """Merge with the agenda as a plain list of ranks, which is fastest for words."""
-        find, skips = self.vocabulary.ranks.get, self._skips
+        find, number = self.vocabulary.ranks.get, 0
         agenda = [find(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
         while agenda and (best := min(agenda)) != NEVER:
             at = agenda.index(best)
-            if skips(key, best):
+            number += 1
+            if number in skipped:
                 agenda[at] = NEVER
                 continue
             symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
@@ -90,17 +117,17 @@ class Encoder:
                 agenda[at] = find(merged + symbols[at + 1], NEVER)
             if at:
                 agenda[at - 1] = find(symbols[at - 1] + merged, NEVER)
-        return symbols
+        return symbols, number
 
-    def _merge_long(self, symbols: list[str], key: int) -> list[str]:
+    def _merge_long(self, symbols: list[str], skipped: Container[int]) -> tuple[list[str], int]:
         """Merge with the agenda as a heap, so that time stays in proportion for texts without spaces."""
-        size = len(symbols)
+        size, number = len(symbols), 0
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda: list[tuple[float, int, str]] = []
 
         def propose(left: int, right: int) -> None:
             pair = symbols[left] + symbols[right]
-            if (rank := self.vocabulary.ranks.get(pair, NEVER)) != NEVER and not self._skips(key, rank):
+            if (rank := self.vocabulary.ranks.get(pair, NEVER)) != NEVER:
                 heappush(agenda, (rank, left, pair))
 
         for at in range(size - 1):
@@ -110,6 +137,9 @@ class Encoder:
             right = after[at]
             if not symbols[at] or right >= size or symbols[at] + symbols[right] != pair:
                 continue
+            number += 1
+            if number in skipped:
+                continue
             symbols[at], symbols[right] = pair, ""
             after[at] = following = after[right]
             if following < size:
@@ -117,27 +147,83 @@ class Encoder:
                 propose(at, following)
             if before[at] >= 0:
                 propose(before[at], at)
-        return [symbol for symbol in symbols if symbol]
+        return [symbol for symbol in symbols if symbol], number
 
-    def _encode_chunk(self, chunk: str, variant: int) -> bytes:
-        ids, byte_ids = self.vocabulary.ids, self.vocabulary.byte_ids
-        numbers: list[int] = []
-        for piece in self.segment(chunk, variant):
+    def _add_state(self, pieces: list[str], still_open: int, before: int = -1, skip: int = 0) -> int:
+        ids, byte_ids, start = self.vocabulary.ids, self.vocabulary.byte_ids, len(self.pieces)
+        for piece in pieces:
             number = ids.get(piece)
-            numbers.extend([number] if number is not None else [byte_ids[b] for b in piece.encode()])
-        encoded = array("i", numbers).tobytes()
-        known = self.known[variant]
-        if len(chunk) <= SHORT:
-            if len(known) >= CACHED_WORDS // VARIANTS:
-                known.clear()
-            known[chunk] = encoded
-        return encoded
-
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Piece ids of a text; ``variant`` chooses one of a few segmentations of every word."""
-        known = self.known[variant]
-        return np.frombuffer(b"".join([known.get(chunk) or self._encode_chunk(chunk, variant)
-                                       for chunk in CHUNK.findall(f" {text}" if text else "")]), np.int32)
+            if number is None:
+                self.pieces.extend([byte_ids[b] for b in piece.encode()])
+            else:
+                self.pieces.append(number)
+        self.start.append(start), self.size.append(len(self.pieces) - start)
+        self.before.append(before), self.skip.append(skip), self.open.append(still_open)
+        self.branch.append(len(self.branches))
+        self.branches.extend([-1] * still_open)
+        return len(self.start) - 1
+
+    def __missing__(self, chunk: str) -> int:
+        """The first state of a new word; -1 for a long one, whose states would hardly come up again."""
+        if len(chunk) > SHORT:
+            return -1
+        self[chunk] = state = self._add_state(*self.merge(chunk))
+        return state
+
+    def _skip_next(self, chunk: str, state: int, gap: int) -> int:
+        """The state of a word that makes ``gap`` more merges and skips the one after them."""
+        at = self.branch[state] + gap
+        if self.branches[at] < 0:
+            skip, skipped, earlier = self.skip[state] + gap + 1, set(), state
+            while earlier >= 0:
+                skipped.add(self.skip[earlier])
+                earlier = self.before[earlier]
+            pieces, number = self.merge(chunk, skipped | {skip})
+            self.branches[at] = self._add_state(pieces, number - skip, state, skip)
+        return self.branches[at]
+
+    def _encode_long(self, chunk: str, place: np.uint64) -> int:
+        # Every character brings up at most three merges.
+        turns = np.arange(3 * len(chunk))
+        skips = np.cumsum(np.minimum(self._gaps(np.full(len(turns), place), turns), len(turns)) + 1)
+        return self._add_state(self.merge(chunk, set(skips.tolist()))[0], 0)
+
+    def encode_all(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+        """Piece ids of every text; its key (an unsigned 64-bit number) and the word's position decide on skips."""
+        if len(self.start) > KNOWN_STATES or len(self.pieces) > KNOWN_PIECES:
+            self._forget()
+        split = [CHUNK.findall(f" {text}" if text else "") for text in texts]
+        chunks, counts = list(chain.from_iterable(split)), np.array([*map(len, split)], np.int64)
+        ends = np.cumsum(counts)
+        position = (np.arange(len(chunks)) - np.repeat(ends - counts, counts)).astype(np.uint64)
+        places = np.repeat(keys, counts) + position * np.uint64(0x9E3779B97F4A7C15)
+
+        states = np.fromiter(map(self.__getitem__, chunks), np.int64, len(chunks))
+        for at in np.flatnonzero(states < 0).tolist():
+            states[at] = self._encode_long(chunks[at], places[at])
+        active, turn = np.arange(len(chunks)), 0
+        while len(active):
+            gaps, here = self._gaps(places[active], turn), states[active]
+            skips = gaps < np.frombuffer(self.open, np.int32)[here]
+            active, gaps, here = active[skips], gaps[skips], here[skips]
+            if len(active):
+                following = np.frombuffer(self.branches, np.int32)[np.frombuffer(self.branch, np.int64)[here] + gaps]
+                for at in np.flatnonzero(following < 0).tolist():
+                    following[at] = self._skip_next(chunks[active[at]], int(here[at]), int(gaps[at]))
+                states[active] = following
+            turn += 1
+
+        if not chunks:
+            return [np.zeros(0, np.int32) for _ in texts]
+        sizes = np.frombuffer(self.size, np.int32)[states].astype(np.int64)
+        until = np.cumsum(sizes)
+        moved = np.repeat(np.frombuffer(self.start, np.int64)[states] - (until - sizes), sizes)
+        pieces = np.frombuffer(self.pieces, np.int32)[moved + np.arange(len(moved))]
+        return np.split(pieces, np.append(0, until)[ends[:-1]])
+
+    def encode(self, text: str, key: int = 0) -> np.ndarray:
+        """Piece ids of one text."""
+        return self.encode_all([text], np.array([key], np.uint64))[0]
 
 
 @lru_cache(maxsize=1)
@@ -152,12 +238,13 @@ def decode(vocabulary: Vocabulary, ids: np.ndarray) -> str:
 
 
 def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 7,
-                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                     id_column: str = "doc_id", text_column: str = "text", copy_column: str | None = None) -> DataFrame:
     """Piece ids of every text: ``doc_id``, ``n_pieces``, ``piece_ids`` and ``lossless``.
 
     ``lossless`` tells whether decoding the ids gave back exactly the text. A
-    null text is empty and has no pieces. One row per input row; repeated rows
-    are encoded alike. The model file is read here and sent to the executors.
+    null text is empty and has no pieces. One row per input row. Copies of a
+    document are segmented differently if ``copy_column`` numbers them, else
+    alike. The model file is read here and sent to the executors.
     """
     vocabulary = Vocabulary(model_file)
 
@@ -166,10 +253,10 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1
         encoder = shared[0] if shared else Encoder(vocabulary, dropout, seed)
         shared[:] = [encoder]
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
                 texts = [text or "" for text in part.column(1).to_pylist()]
-                encoded = [encoder.encode(text, variant) for text, variant in zip(texts, part.column(2).to_pylist())]
+                encoded = encoder.encode_all(texts, part.column(2).to_numpy().view(np.uint64))
                 ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(np.diff(ends), pa.int64()),
@@ -177,9 +264,10 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1
                      pa.array([decode(vocabulary, ids) == text for ids, text in zip(encoded, texts)])],
                     ["doc_id", "n_pieces", "piece_ids", "lossless"])
 
-    variant = F.pmod(F.xxhash64(F.col(id_column), F.lit(seed)), F.lit(VARIANTS)).cast("int")
-    return documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"), variant) \
-        .toDF("doc_id", "text", "variant") \
+    copy = F.lit(1) if copy_column is None else F.col(copy_column).cast("int")
+    return documents.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"),
+                            F.xxhash64(F.col(id_column), copy, F.lit(seed))) \
+        .toDF("doc_id", "text", "key") \
         .mapInArrow(run, "doc_id long, n_pieces long, piece_ids array<int>, lossless boolean")
 
 
