@@ -1,16 +1,17 @@
 """Judging URLs by host rules, and by learned path templates where no rule fits.
 
 URLs that a rule decides are the labelled examples. Every host gets a tree of
-path templates: segments lose their digits (``/en/825`` becomes ``/en/#``), and
-a level with too many different segments becomes a wildcard. Branches under one
-parent whose share of blocked examples doesn't differ from the parent's are
-merged into it. A template is blocked when its share of blocked examples,
-smoothed towards the same template's share over all hosts, is high.
+path templates: segments lose their digits (``/en/825`` becomes ``/en/#``).
+Branches under one parent whose share of blocked examples doesn't differ from the
+parent's are merged into a wildcard, however many there are; branches without
+examples stay apart. A path is blocked when its template's share of blocked
+examples, smoothed towards the share of equal path shapes over all hosts, is high.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,57 +58,60 @@ def _totals() -> tuple[Column, Column]:
     return F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")
 
 
-def learn_templates(shapes: DataFrame, levels: int, most_children: int) -> DataFrame:
+def learn_templates(shapes: DataFrame) -> DataFrame:
     """The template of every distinct host and path shape, with the example counts of its merged branch.
 
     ``shapes`` has ``host``, ``shape`` (array of segments), ``blocked`` and
-    ``labelled``. Works level by level on distinct shapes, not on URLs.
+    ``labelled``. Works level by level on distinct shapes, not on URLs, down to
+    the end of the longest path; a level only reads the paths that reach it.
     """
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(levels):
-        here = F.coalesce(F.get("shape", F.lit(level)), F.lit(""))
+    tree, ended = shapes.withColumn("template", F.lit("")), []
+    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
+        ended.append(tree.filter(F.size("shape") <= level))
+        tree = tree.filter(F.size("shape") > level)
+        here = F.get("shape", F.lit(level))
         parent = tree.groupBy("host", "template").agg(
-            F.count_distinct(here).alias("children"), F.sum("blocked").alias("parent_blocked"),
-            F.sum("labelled").alias("parent_labelled"))
+            F.sum("blocked").alias("parent_blocked"), F.sum("labelled").alias("parent_labelled"))
         child = tree.groupBy("host", "template", here.alias("segment")).agg(*_totals())
         share = F.col("parent_blocked") / F.col("parent_labelled")
         error = F.sqrt(share * (1 - share) / F.col("labelled"))
-        similar = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.col("labelled") - share) <= SIMILAR_ERRORS * error)
+        similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.col("labelled") - share) <= SIMILAR_ERRORS * error)
         named = child.join(parent, ["host", "template"]).select(
             "host", "template", "segment",
             F.when(F.col("segment") == "", "")
-            .when((F.col("children") > most_children) | (F.col("segment").contains("#") & similar), "/*")
+            .when(similar, "/*")
             .otherwise(F.concat(F.lit("/"), F.col("segment"))).alias("step"))
         tree = durable(tree.withColumn("segment", here).join(named, ["host", "template", "segment"])
                        .withColumn("template", F.concat("template", "step")).drop("segment", "step"))
-    return tree.select("host", "shape", "template", "blocked", "labelled")
+    return reduce(DataFrame.unionByName, ended, tree).select("host", "shape", "template", "blocked", "labelled")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "page_id", url_column: str = "url",
-               levels: int = 3, most_children: int = 50, weight: float = 5.0, block_above: float = 0.7) -> DataFrame:
+               weight: float = 5.0, block_above: float = 0.7) -> DataFrame:
     """A verdict on every URL: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     The longest fitting rule decides. Other URLs are blocked when the smoothed
     share of blocked examples of their path template exceeds ``block_above``;
-    ``weight`` is how many examples the smoothing counts for. Path segments
-    below ``levels`` don't matter. A null URL has an empty host and path and is
-    allowed unless such URLs were labelled otherwise. One row per input row.
+    ``weight`` is how many examples the smoothing counts for. A null URL has an
+    empty host and path and is allowed unless such URLs were labelled otherwise.
+    One row per input row.
     """
     host, path = split_url(text_of(url_column))
     judged = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path")) \
         .withColumn("by_rule", match_rules(rules)) \
-        .withColumn("shape", F.slice(F.split(F.regexp_replace(F.ltrim("path", F.lit("/")), "[0-9]+", "#"), "/+"), 1, levels)) \
+        .withColumn("shape", F.split(F.regexp_replace(F.ltrim("path", F.lit("/")), "[0-9]+", "#"), "/+")) \
         .withColumn("blocked", (F.col("by_rule.verdict") == "block").cast("long")) \
         .withColumn("labelled", F.col("by_rule").isNotNull().cast("long"))
     judged = durable(judged)
     shapes = durable(judged.groupBy("host", "shape").agg(F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"),
                                                          F.sum("labelled").alias("labelled")))
-    tree = learn_templates(shapes, levels, most_children)
-    everywhere = tree.groupBy("template").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
+    tree = durable(learn_templates(shapes))
+    everywhere = shapes.groupBy("shape").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
     prior = F.coalesce(F.col("all_blocked") / F.greatest("all_labelled", F.lit(1)), F.lit(0.0))
-    purity = tree.groupBy("host", "template").agg(*_totals()).join(everywhere, "template") \
-        .select("host", "template", ((F.col("blocked") + prior * weight) / (F.col("labelled") + weight)).alias("purity"))
-    verdicts = durable(tree.select("host", "shape", "template").join(purity, ["host", "template"]))
+    branches = tree.groupBy("host", "template").agg(*_totals())
+    verdicts = durable(tree.select("host", "shape", "template").join(branches, ["host", "template"]).join(everywhere, "shape")
+                       .select("host", "shape", "template",
+                               ((F.col("blocked") + prior * weight) / (F.col("labelled") + weight)).alias("purity")))
     learned = F.when(F.col("purity") > block_above, "block").otherwise("allow")
     return judged.join(verdicts, ["host", "shape"]).select(
         "page_id", "host", "path", F.col("by_rule.pattern").alias("rule"),
