@@ -54,8 +54,13 @@ def fit_tree(sample: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> Tr
                 np.array(children, np.int64).reshape(-1, 2), leaves)
 
 
-def search_leaves(trees: list[Tree], query: np.ndarray, wanted: int) -> list[tuple[int, int]]:
-    """The ``wanted`` most promising (tree, leaf) pairs of all trees together.
+def search_leaves(trees: list[Tree], query: np.ndarray, wanted: int, sizes: list[np.ndarray],
+                  enough: int) -> list[tuple[int, int]]:
+    """The ``wanted`` most promising (tree, leaf) pairs of all trees together, or more.
+
+    Goes on until the leaves of one tree hold ``enough`` vectors, which are
+    distinct because a tree files each vector once, or until no leaf is left.
+    ``sizes`` has the number of vectors in every leaf of every tree.
 
     One queue holds the open branches of every tree. A branch's priority is the
     smallest distance to a plane that the query lies on the wrong side of.
@@ -63,7 +68,8 @@ def search_leaves(trees: list[Tree], query: np.ndarray, wanted: int) -> list[tup
     margins = [tree.directions @ query - tree.thresholds for tree in trees]
     queue = [(-np.inf, number, 0 if len(tree.thresholds) else -1) for number, tree in enumerate(trees)]
     found: list[tuple[int, int]] = []
-    while queue and len(found) < wanted:
+    held = [0] * len(trees)
+    while queue and (len(found) < wanted or max(held) < enough):
         priority, number, node = heapq.heappop(queue)
         while node >= 0:
             margin = margins[number][node]
@@ -71,4 +77,5 @@ def search_leaves(trees: list[Tree], query: np.ndarray, wanted: int) -> list[tup
             heapq.heappush(queue, (max(priority, abs(margin)), number, int(far)))
             node = int(near)
         found.append((number, -node - 1))
+        held[number] += int(sizes[number][-node - 1])
     return found

@@ -50,8 +50,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     and vectors that are null, all zero, or of another length than the vector
     with the smallest id, or that hold null or non-finite components, take no
     part. ``opened`` is the share of all leaves that a query looks into: more
-    leaves find more of the true neighbours. Trees are fitted on at most
-    ``sample_rows`` distinct vectors.
+    leaves find more of the true neighbours. Where these leaves hold too few
+    vectors for an answer, further ones are opened. Scores are rounded to 12
+    decimals, so that vectors of one direction tie whatever their lengths. Trees
+    are fitted on at most ``sample_rows`` distinct vectors.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                           F.col(vector_column).cast("array<double>").alias("vector"),
@@ -84,7 +86,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     def open_leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                opened_leaves = [search_leaves(forest, query, wanted) for query in unit_length(frame.vector)]
+                opened_leaves = [search_leaves(forest, query, wanted, sizes, neighbours + 1)
+                                 for query in unit_length(frame.vector)]
                 counts = [len(found) for found in opened_leaves]
                 pairs = np.array([pair for found in opened_leaves for pair in found], np.int64).reshape(-1, 2)
                 yield frame.loc[frame.index.repeat(counts)].assign(tree=pairs[:, 0], leaf=pairs[:, 1])
@@ -92,21 +95,29 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     def score(filed: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if filed.empty or asked.empty:
             return pd.DataFrame({"query_uid": [], "uid": [], "score": []})
-        candidates, wanted_here = unit_length(filed.vector), min(len(filed), 2 * neighbours + 2)
-        originals, uids = np.stack(filed.vector.to_numpy()), filed.uid.to_numpy()
+        filed = filed.sort_values("uid")
+        candidates, uids, wanted_here = unit_length(filed.vector), filed.uid.to_numpy(), min(len(filed), neighbours + 1)
         found = []
         for start in range(0, len(asked), 1024):
             part = asked.iloc[start:start + 1024]
-            best = np.argpartition(-(unit_length(part.vector) @ candidates.T), wanted_here - 1, axis=1)[:, :wanted_here]
-            ours, theirs = np.stack(part.vector.to_numpy())[:, None, :], originals[best]
-            exact = (ours * theirs).sum(2) / (np.sqrt((ours * ours).sum(2)) * np.sqrt((theirs * theirs).sum(2)))
-            found.append(pd.DataFrame({"query_uid": np.repeat(part.uid.to_numpy(), wanted_here),
-                                       "uid": uids[best].ravel(), "score": exact.ravel()}))
+            scores = (unit_length(part.vector) @ candidates.T).round(12)
+            last = np.partition(scores, len(filed) - wanted_here, axis=1)[:, len(filed) - wanted_here]
+            # All that tie with the last one wanted compete for its place, and the smallest ids win as in the answer.
+            query, candidate = np.nonzero(scores >= last[:, None])
+            order = np.lexsort((candidate, -scores[query, candidate], query))
+            query, candidate = query[order], candidate[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < wanted_here
+            query, candidate = query[best], candidate[best]
+            found.append(pd.DataFrame({"query_uid": part.uid.to_numpy()[query], "uid": uids[candidate],
+                                       "score": scores[query, candidate]}))
         return pd.concat(found)
 
     vector = "uid long, vector array<double>, tree int, leaf long"
-    filed = units.select("uid", "vector").mapInPandas(file_vectors, vector) \
-        .withColumn("slice", F.pmod(F.xxhash64("uid"), F.lit(slices)))
+    filed = units.select("uid", "vector").mapInPandas(file_vectors, vector)
+    sizes = [np.zeros(tree.leaves, np.int64) for tree in forest]
+    for row in filed.groupBy("tree", "leaf").agg(F.count("*").alias("vectors")).collect():
+        sizes[row.tree][row.leaf] = row.vectors
+    filed = filed.withColumn("slice", F.pmod(F.xxhash64("uid"), F.lit(slices)))
     asked = units.join(queries.select("uid").distinct(), "uid").select("uid", "vector").mapInPandas(open_leaves, vector) \
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")))
     place = ["tree", "leaf", "slice"]
