@@ -21,6 +21,7 @@ from kedai.operators import checks, dimensions, history, kpis, marts, profiling,
 from kedai.plans import history_runs, incremental, refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
+from kedai.plans.table_sets import Commit, Part
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_OF, LEDGER_SCHEMAS, RAW_IDS, RAW_TABLES
 from kedai.session import AS_OF, ensure_utc, lit_instant
 from kedai.sources import jdbc, synthetic
@@ -267,23 +268,18 @@ def quarantine_fact_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return lake.read_ledger("order_items_qt", schema, batch_id)
 
 
-FACT_VERSIONS = "fct_order_items_versions"
-
-
 def purge_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the order-line fact's next version without the lines matching a flagged line.
+    """Remove the lines that match a flagged line from the stored order-line fact.
 
-    The fact is committed as a version first; flags and survivors are both
-    computed from that committed version, so its joins run once, and the
-    purged fact is committed as the following version.
+    The fact is written once; the purge then writes only the keys of the removed lines,
+    and one commit publishes both, so no reader sees the unpurged fact.
     """
     m = models_for(spark, folder)
-    lake = Lake.default(spark)
-    built = lake.write_version(m.fct_order_items, "warehouse", FACT_VERSIONS, m.as_of)
-    fact = lake.read_version("warehouse", FACT_VERSIONS, built)
-    flagged = quarantine.flag_fact_integrity(fact, m.fct_orders, m.dim_customers, m.dim_products)
-    purged = lake.write_version(quarantine.purge_quarantined(fact, flagged), "warehouse", FACT_VERSIONS, m.as_of)
-    return lake.read_version("warehouse", FACT_VERSIONS, purged)
+    store, name = Lake.default(spark).tables("warehouse"), "fct_order_items_purged"
+    written, _ = store.write(m.fct_order_items, name)
+    flagged = quarantine.flag_fact_integrity(store.open(written), m.fct_orders, m.dim_customers, m.dim_products)
+    removal = store.write_removal(quarantine.purge_keys(flagged), name)
+    return store.read(name, store.publish(lambda last: last.with_table(name, [Part(written)]).removing(name, removal)))
 
 
 # Checks, tests, alerts and KPIs ---------------------------------------------
@@ -519,11 +515,11 @@ def snapshot_customers_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """
     ensure_utc(spark)
     raw = read_raw(spark, folder, "customers_raw")
-    lake, table = Lake.default(spark), _fresh_table("customers_history")
+    store, table = Lake.default(spark).tables("snapshots"), _fresh_table("customers_history")
     early = staging.stg_customers(raw.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)))
-    history_runs.snapshot_run(lake, table, early, FIRST_SNAPSHOT, "customer_id", history.CUSTOMER_TRACKED,
+    history_runs.snapshot_run(store, table, early, FIRST_SNAPSHOT, "customer_id", history.CUSTOMER_TRACKED,
                               ["created_at"])
-    return history_runs.snapshot_run(lake, table, staging.stg_customers(raw), AS_OF, "customer_id",
+    return history_runs.snapshot_run(store, table, staging.stg_customers(raw), AS_OF, "customer_id",
                                      history.CUSTOMER_TRACKED, ["created_at"])
 
 
@@ -531,11 +527,11 @@ def snapshot_products_scd2(spark: SparkSession, folder: str) -> DataFrame:
     """Two snapshot runs of catalogue history into a new table: mid-February, then the as-of time."""
     ensure_utc(spark)
     raw = read_raw(spark, folder, "products_raw")
-    lake, table = Lake.default(spark), _fresh_table("products_history")
+    store, table = Lake.default(spark).tables("snapshots"), _fresh_table("products_history")
     early = staging.stg_products(raw.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)))
-    history_runs.snapshot_run(lake, table, early, FIRST_SNAPSHOT, "product_id", history.PRODUCT_TRACKED,
+    history_runs.snapshot_run(store, table, early, FIRST_SNAPSHOT, "product_id", history.PRODUCT_TRACKED,
                               ["created_at"])
-    return history_runs.snapshot_run(lake, table, staging.stg_products(raw), AS_OF, "product_id",
+    return history_runs.snapshot_run(store, table, staging.stg_products(raw), AS_OF, "product_id",
                                      history.PRODUCT_TRACKED, ["created_at"])
 
 
@@ -544,8 +540,8 @@ def replay_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     raw = read_raw(spark, folder, "customers_raw")
     staged = staging.stg_customers(raw, keep=("_batch_id", "_ingested_at"))
-    lake, table = Lake.default(spark), _fresh_table("customers_replay")
-    return history_runs.replay_run(lake, table, staged, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    store, table = Lake.default(spark).tables("snapshots"), _fresh_table("customers_replay")
+    return history_runs.replay_run(store, table, staged, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
 
 
 # Landing and connectors --------------------------------------------------------
@@ -633,8 +629,8 @@ def replay_product_history(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
     raw = read_raw(spark, folder, "products_raw")
     staged = staging.stg_products(raw, keep=("_batch_id", "_ingested_at"))
-    lake, table = Lake.default(spark), _fresh_table("products_replay")
-    return history_runs.replay_run(lake, table, staged, "product_id", history.PRODUCT_TRACKED, ["created_at"])
+    store, table = Lake.default(spark).tables("snapshots"), _fresh_table("products_replay")
+    return history_runs.replay_run(store, table, staged, "product_id", history.PRODUCT_TRACKED, ["created_at"])
 
 
 def orphan_share_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -648,8 +644,8 @@ def customer_history_with_closures(spark: SparkSession, folder: str) -> DataFram
     """Customer history from every landing batch, where a closed account ends the open version."""
     ensure_utc(spark)
     staged = staging.stg_customers(read_raw(spark, folder, "customers_raw"), keep=("_batch_id", "_ingested_at", "_op"))
-    lake, table = Lake.default(spark), _fresh_table("customers_closures")
-    versions = history_runs.replay_run(lake, table, history.profiles_and_closures(staged), "customer_id",
+    store, table = Lake.default(spark).tables("snapshots"), _fresh_table("customers_closures")
+    versions = history_runs.replay_run(store, table, history.profiles_and_closures(staged), "customer_id",
                                        [*history.CUSTOMER_TRACKED, "_closed"], ["created_at"])
     return versions.filter("NOT _closed").select(
         "customer_id", *history.CUSTOMER_TRACKED, "created_at", *history.VERSION_COLUMNS)
@@ -673,8 +669,7 @@ def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame
 def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
     """Facts quarantined in mid-February, judged again with all rows landed since.
 
-    The first run's copies are kept as a table's first version; its second
-    version holds only the copies that still fail.
+    The first run's copies are stored, and those released are then removed from them by key.
     """
     lake = Lake.default(spark)
     earlier = _landed_models(spark, folder, F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT))
@@ -683,16 +678,16 @@ def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
     for fact, key, _, _ in incremental.FACTS:
         rule = quarantine.WAREHOUSE_QUARANTINE[f"quarantine_{fact}"][1]
         table = _fresh_table(f"{fact}_held")
-        first = lake.write_version(rule(getattr(earlier, fact), AS_OF), "quarantine", table, FIRST_SNAPSHOT)
-        copies = lake.read_version("quarantine", table, first)
+        copies = lake.replace(rule(getattr(earlier, fact), AS_OF), "quarantine", table)
         failing = rule(getattr(now, fact), AS_OF).groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("rows"))
         judged, _ = lake.stage(
             copies.select(F.col(key).alias("fact_key")).distinct()
             .join(failing, F.col("fact_key") == F.col("_key"), "left")
             .select(F.lit(fact).alias("table_name"), "fact_key", F.coalesce("rows", F.lit(0)).alias("held_rows"),
                     F.when(F.col("rows").isNull(), "released").otherwise("held").alias("outcome")), f"{fact}-judged")
-        held = judged.filter("outcome = 'held'")
-        lake.write_version(copies.join(held, copies[key] == held["fact_key"], "left_semi"), "quarantine", table, AS_OF)
+        released = lake.tables("quarantine").write_removal(
+            judged.filter("outcome = 'released'").select(F.col("fact_key").alias(key)), table)
+        lake.tables("quarantine").publish(partial(Commit.removing, name=table, removal=released))
         parts.append(judged)
     return reduce(DataFrame.unionByName, parts)
 

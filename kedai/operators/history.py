@@ -55,13 +55,14 @@ def latest_per_key(source: DataFrame, key: str, tracked: Sequence[str], carried_
 
 
 def apply_runs(history: DataFrame | None, appearances: DataFrame, key: str, tracked: Sequence[str],
-               carried: Sequence[str]) -> DataFrame:
+               carried: Sequence[str], changes_only: bool = False) -> DataFrame:
     """Apply runs to a history in run order.
 
     ``appearances`` holds at most one row per key and run, with columns
     ``key``, the tracked and carried columns, ``_run_time`` (timestamp) and
     ``_run_order`` (a string breaking ties between runs of equal time).
-    Returns the complete next history.
+    Returns the complete next history, or with ``changes_only`` the versions that
+    the runs opened or closed.
     """
     body = [key, *tracked, *carried]
     new = appearances.select(
@@ -96,23 +97,28 @@ def apply_runs(history: DataFrame | None, appearances: DataFrame, key: str, trac
         F.coalesce("updated_at", "_run_time").alias("updated_at"),
         F.col("_run_time").alias("valid_from"),
         F.lead("_run_time").over(by_key).alias("valid_to"),
+        "_existing",
     )
+    if changes_only:
+        return versions.filter("NOT _existing OR valid_to IS NOT NULL").drop("_existing")
+    versions = versions.drop("_existing")
     if closed is not None:
         versions = closed.select(*body, *VERSION_COLUMNS).unionByName(versions)
     return versions
 
 
 def snapshot(history: DataFrame | None, source: DataFrame, key: str, tracked: Sequence[str],
-             carried: Sequence[str], run_time: dt.datetime, order_by: str = "created_at") -> DataFrame:
-    """Apply one snapshot run at ``run_time`` and return the complete next history."""
+             carried: Sequence[str], run_time: dt.datetime, order_by: str = "created_at",
+             changes_only: bool = False) -> DataFrame:
+    """Apply one snapshot run at ``run_time``; returns what ``apply_runs`` does."""
     latest = latest_per_key(source, key, tracked, order_by, carried)
     appearances = latest.select("*", lit_instant(run_time).alias("_run_time"), F.lit("~").alias("_run_order"))
-    return apply_runs(history, appearances, key, tracked, carried)
+    return apply_runs(history, appearances, key, tracked, carried, changes_only)
 
 
 def replay_batches(history: DataFrame | None, source: DataFrame, key: str, tracked: Sequence[str],
                    carried: Sequence[str], batch_col: str = "_batch_id", time_col: str = "_ingested_at",
-                   order_by: str = "created_at") -> DataFrame:
+                   order_by: str = "created_at", changes_only: bool = False) -> DataFrame:
     """Apply every landing batch of ``source`` as one snapshot run, in landing order.
 
     A batch's run time is the latest ``time_col`` of its rows; equal times are
@@ -121,7 +127,7 @@ def replay_batches(history: DataFrame | None, source: DataFrame, key: str, track
     batch_time = source.groupBy(batch_col).agg(F.max(time_col).alias("_run_time"))
     latest = latest_per_key(source, key, tracked, order_by, carried, run_cols=[batch_col])
     appearances = latest.join(batch_time, batch_col).withColumnRenamed(batch_col, "_run_order")
-    return apply_runs(history, appearances, key, tracked, carried)
+    return apply_runs(history, appearances, key, tracked, carried, changes_only)
 
 
 CUSTOMER_TRACKED = ["email", "name", "country", "status"]

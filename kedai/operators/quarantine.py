@@ -407,6 +407,11 @@ def quarantine_fact_integrity(flagged: DataFrame, as_of: dt.datetime = AS_OF,
 PURGE_KEYS = ("order_key", "order_date", "total_price")
 
 
+def purge_keys(flagged: DataFrame) -> DataFrame:
+    """Order id, order time and amount of the lines to purge; a line that lacks one of them matches nothing."""
+    return flagged.select(*PURGE_KEYS).dropna().distinct()
+
+
 def purge_quarantined(fct_items: DataFrame, flagged: DataFrame) -> DataFrame:
     """Fact rows that match no flagged line on order id, order time and amount.
 
@@ -414,7 +419,7 @@ def purge_quarantined(fct_items: DataFrame, flagged: DataFrame) -> DataFrame:
     never matches and always stays. The flagged side is reduced to distinct
     triples before the anti-join, so it cannot multiply work.
     """
-    bad = flagged.select(*PURGE_KEYS).dropna().distinct()
+    bad = purge_keys(flagged)
     cond = [fct_items[k] == bad[k] for k in PURGE_KEYS]
     return fct_items.join(bad, cond, "left_anti")
 

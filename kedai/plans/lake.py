@@ -2,18 +2,14 @@
 
 Write modes follow what each kind of table needs:
 
-* Models and quarantine copies are **replaced** on every refresh
-  (``overwrite``).
+* Models, quarantine copies, reports and histories belong to the **table set** of
+  their layer (see ``kedai.plans.table_sets``). Every write has a folder of its own,
+  and a commit switches readers to it, for all tables of a layer at once. So
+  nobody sees a half-written table, and nothing is overwritten while it is read.
 * Quarantine ledgers are **append-only** and partitioned by scan batch id.
   Appending a batch overwrites that batch's own folder, so a retried or
   restarted task rewrites its own batch instead of duplicating it, and scans
   can run at the same time.
-* Tables that a job reads and rewrites (SCD2 history, a purged fact) are
-  **versioned**: every writer has a folder of its own, and a one-row commit with
-  the version's number names that folder after the data is complete. Readers take
-  the newest committed version, so a half-written version is never visible and
-  Parquet never has to overwrite a folder it is reading. A commit can also hold
-  the last landing batch applied, so data and progress can't come apart.
 
 The root should be a shared file system on a cluster (HDFS, object store).
 ``default_root`` takes ``spark.kedai.lake.root`` when set, else a folder under
@@ -22,21 +18,13 @@ the session's warehouse directory.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION_LOG = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("folder", T.StringType()),
-    T.StructField("applied_at", T.TimestampType()),
-    T.StructField("applied_batch", T.StringType()),
-])
+from kedai.plans.table_sets import TableSet
 
 
 def default_root(spark: SparkSession) -> str:
@@ -60,6 +48,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layers: dict[str, TableSet] = {}
 
     @classmethod
     def default(cls, spark: SparkSession, name: str | None = None) -> "Lake":
@@ -69,33 +58,19 @@ class Lake:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def exists(self, layer: str, name: str, schema: T.StructType | None = None) -> bool:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            reader.parquet(self.path(layer, name)).schema
-            return True
-        except Exception:
-            return False
+    def tables(self, layer: str) -> TableSet:
+        """The tables of a layer, which are committed together."""
+        return self._layers.setdefault(layer, TableSet(self.spark, f"{self.root}/{layer}"))
+
+    def exists(self, layer: str, name: str) -> bool:
+        return name in self.tables(layer).last().tables
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        return self.tables(layer).read(name)
 
-    # replaced tables ---------------------------------------------------------
     def replace(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Write ``df`` as the table's whole content and return a reader of it."""
-        df.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name)
-
-    def replace_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
-        """As ``replace``, also returning the rows written.
-
-        The count is an observed metric of the write itself, so it costs no
-        second pass over the data.
-        """
-        observation = Observation(f"rows_{layer}_{name}")
-        counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        counted.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.read(layer, name), int(observation.get["rows"])
+        return self.tables(layer).replace_all({name: df})[0][name]
 
     def stage(self, df: DataFrame, name: str) -> tuple[DataFrame, int]:
         """Write an intermediate result to cut its lineage; returns a reader and its row count.
@@ -130,52 +105,3 @@ class Lake:
         df = self.spark.read.schema(schema).option("basePath", root) \
             .parquet(root if batch_id is None else self._ledger_batch(name, batch_id))
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-    # versioned tables ----------------------------------------------------------
-    def _log_path(self, layer: str, name: str) -> str:
-        return f"{self.path(layer, name)}/versions_log"
-
-    def last_commit(self, layer: str, name: str, version: int | None = None) -> Row | None:
-        """The commit of the newest version, or of ``version``; None for a table without any."""
-        log = self.spark.read.schema(_VERSION_LOG).option("recursiveFileLookup", "true")
-        try:
-            commits = log.parquet(self._log_path(layer, name))
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
-        if version is not None:
-            commits = commits.filter(F.col("version") == version)
-        return commits.orderBy(F.desc("version"), "folder").first()
-
-    def current_version(self, layer: str, name: str) -> int | None:
-        commit = self.last_commit(layer, name)
-        return None if commit is None else commit.version
-
-    def read_version(self, layer: str, name: str, version: int | None = None) -> DataFrame | None:
-        commit = self.last_commit(layer, name, version)
-        return None if commit is None else self.spark.read.parquet(f"{self.path(layer, name)}/{commit.folder}")
-
-    def write_version(self, df: DataFrame, layer: str, name: str, as_of: dt.datetime | None = None,
-                      applied: tuple[dt.datetime, str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number.
-
-        ``applied`` is the run time and id of the last landing batch that the
-        version includes. A writer whose number was taken meanwhile commits
-        under the next one.
-        """
-        folder = f"data-{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path(layer, name)}/{folder}")
-        stamp = as_of or dt.datetime.now(dt.timezone.utc)
-        version = self.current_version(layer, name) or 0
-        while True:
-            version += 1
-            commit = self.spark.createDataFrame([(version, stamp, folder, *(applied or (None, None)))], _VERSION_LOG)
-            try:
-                commit.coalesce(1).write.parquet(f"{self._log_path(layer, name)}/v{version:08d}")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_ALREADY_EXISTS":
-                    raise
-                continue
-            if self.last_commit(layer, name, version).folder == folder:
-                return version

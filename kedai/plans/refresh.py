@@ -1,6 +1,7 @@
 """Layer refreshes with quality gates: staging, warehouse, marts.
 
-Each refresh rebuilds its layer's tables by full replacement, evaluates the
+Each refresh rebuilds all tables of its layer and switches readers to them at once,
+so a refresh that stops halfway leaves the old layer complete. Then it evaluates the
 layer's checks on the *written* tables (so the checks read Parquet, not a
 re-computation of the whole lineage), and decides the gate:
 
@@ -20,7 +21,6 @@ stops at the first failed gate, leaving later layers untouched.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -59,15 +59,6 @@ class LayerRun:
             [(self.layer, self.checks, self.failed, self.passed, self.quarantined_rows)], SUMMARY_SCHEMA)
 
 
-def _write_all(lake: Lake, layer: str, tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], int]:
-    """Replace every table of a layer; returns readers of the written tables and their total rows."""
-    written, total = {}, 0
-    for name, df in tables.items():
-        written[name], rows = lake.replace_counted(df, layer, name)
-        total += rows
-    return written, total
-
-
 def _verdict(results: DataFrame) -> tuple[int, int]:
     row = results.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") != "pass").alias("bad")).first()
     return int(row["n"]), int(row["bad"])
@@ -76,9 +67,11 @@ def _verdict(results: DataFrame) -> tuple[int, int]:
 def _alert(lake: Lake, results: DataFrame, notify: Notifier | None) -> None:
     """Store the alerts of one failed gate beside those of other layers and runs, and pass them on."""
     alerts = kpis.failure_alerts(results)
-    written = lake.replace(alerts, "alerts", f"failure_alerts/run={uuid.uuid4().hex}")
+    store = lake.tables("alerts")
+    folder, _ = store.write(alerts, "failure_alerts")
+    store.publish(lambda last: last.adding("failure_alerts", folder))
     if notify is not None:
-        notify([r.asDict() for r in written.collect()])
+        notify([r.asDict() for r in store.open(folder).collect()])
 
 
 def _finish(run: LayerRun, raise_on_failure: bool) -> LayerRun:
@@ -92,7 +85,7 @@ def refresh_staging(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime
     """Rebuild the seven staging tables, test and check them, gate, quarantine on failure."""
     from kedai.operators import staging
 
-    tables, rows = _write_all(lake, "staging", staging.build_staging(raw, as_of))
+    tables, rows = lake.tables("staging").replace_all(staging.build_staging(raw, as_of))
     tests = checks.run_column_tests(tables, suites.staging_column_tests())
     lake.replace(tests, "reports", "column_tests_staging")
     results = checks.suite_results(checks.run_checks(lake.spark, tables, suites.staging_suite(), as_of))
@@ -100,8 +93,8 @@ def refresh_staging(lake: Lake, raw: Mapping[str, DataFrame], as_of: dt.datetime
     n, bad = _verdict(results)
     quarantined = 0
     if bad:
-        for name, (source, rule) in quarantine.STAGING_QUARANTINE.items():
-            quarantined += lake.replace_counted(rule(tables[source]), "quarantine", name)[1]
+        quarantined = lake.tables("quarantine").replace_all(
+            {name: rule(tables[source]) for name, (source, rule) in quarantine.STAGING_QUARANTINE.items()})[1]
         _alert(lake, results, notify)
     run = LayerRun("staging", n, bad, bad == 0, quarantined, rows, tables)
     return _finish(run, raise_on_failure)
@@ -134,21 +127,22 @@ def refresh_warehouse(lake: Lake, staged: Mapping[str, DataFrame], as_of: dt.dat
     """Rebuild dimensions and facts, check them, gate, write tagged quarantine copies on failure.
 
     Dimensions are written first and the facts join the written dimensions,
-    so no dimension is computed twice.
+    so no dimension is computed twice. Both become visible together.
     """
-    spark = lake.spark
-    dims, dim_rows = _write_all(lake, "warehouse", build_dimensions(spark, staged))
-    fcts, fact_rows = _write_all(lake, "warehouse", build_facts(staged, dims))
-    tables = {**dims, **fcts}
+    spark, store = lake.spark, lake.tables("warehouse")
+    written = store.write_all(build_dimensions(spark, staged))
+    written |= store.write_all(build_facts(staged, {name: store.open(folder) for name, (folder, _) in written.items()}))
+    store.publish_folders({name: folder for name, (folder, _) in written.items()})
+    tables = {name: store.open(folder) for name, (folder, _) in written.items()}
     results = checks.suite_results(checks.run_checks(spark, tables, suites.warehouse_suite(), as_of))
     results = lake.replace(results, "reports", "checks_warehouse")
     n, bad = _verdict(results)
     quarantined = 0
     if bad:
-        for name, (source, rule) in quarantine.WAREHOUSE_QUARANTINE.items():
-            quarantined += lake.replace_counted(rule(tables[source], as_of), "quarantine", name)[1]
+        quarantined = lake.tables("quarantine").replace_all(
+            {name: rule(tables[source], as_of) for name, (source, rule) in quarantine.WAREHOUSE_QUARANTINE.items()})[1]
         _alert(lake, results, notify)
-    run = LayerRun("warehouse", n, bad, bad == 0, quarantined, dim_rows + fact_rows, tables)
+    run = LayerRun("warehouse", n, bad, bad == 0, quarantined, sum(rows for _, rows in written.values()), tables)
     return _finish(run, raise_on_failure)
 
 
@@ -171,7 +165,7 @@ def refresh_marts(lake: Lake, warehouse: Mapping[str, DataFrame], as_of: dt.date
                   paid_minimum: float = 1) -> LayerRun:
     """Rebuild the five marts, evaluate mart checks and column tests, gate and alert."""
     spark = lake.spark
-    tables, rows = _write_all(lake, "marts", build_marts(warehouse, as_of))
+    tables, rows = lake.tables("marts").replace_all(build_marts(warehouse, as_of))
     suite = checks.suite_results(checks.run_checks(spark, tables, suites.marts_suite(paid_minimum), as_of))
     tests = checks.run_column_tests(tables, suites.mart_column_tests())
     results = suite.unionByName(kpis.column_tests_as_results(tests, "marts"))

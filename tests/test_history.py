@@ -78,17 +78,33 @@ def test_stored_replay_resumes_after_a_stop(spark):
     import tempfile
 
     from kedai.plans.history_runs import replay_run
-    from kedai.plans.lake import Lake
+    from kedai.plans.table_sets import TableSet
 
     src = spark.createDataFrame(_rows(), SCHEMA)
     full = history.replay_batches(None, src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
-    lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
+    store = TableSet(spark, tempfile.mkdtemp(prefix="kedai-history-"))
     # A first run sees only the first two batches, as if it stopped there.
     early = src.filter(F.col("_batch_id").isin("b1", "b2"))
-    replay_run(lake, "h", early, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    replay_run(store, "h", early, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
     # The restart is given every batch; only the ones after the last committed batch are applied.
-    resumed = replay_run(lake, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"],
+    resumed = replay_run(store, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"],
                          batches_per_commit=1)
     assert _key(resumed) == _key(full)
-    again = replay_run(lake, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    again = replay_run(store, "h", src, "customer_id", history.CUSTOMER_TRACKED, ["created_at"])
     assert _key(again) == _key(full)
+
+
+def test_a_run_writes_only_what_it_changes(spark, tmp_path):
+    from kedai.plans.history_runs import snapshot_run
+    from kedai.plans.table_sets import TableSet
+
+    src = spark.createDataFrame(_rows(), SCHEMA).drop("_batch_id", "_ingested_at")
+    store, args = TableSet(spark, str(tmp_path)), ("customer_id", history.CUSTOMER_TRACKED, ["created_at"])
+    once = _key(snapshot_run(store, "h", src, T[2], *args))
+    assert _key(snapshot_run(store, "h", src, T[2], *args)) == once and store.last().version == 1
+    moved = src.withColumn("country", F.when(F.col("customer_id") == 2, "TH").otherwise(F.col("country")))
+    twice = snapshot_run(store, "h", moved, T[3], *args)
+    in_one_go = history.scd2_customers(history.scd2_customers(None, src, T[2]), moved, T[3])
+    assert _key(twice) == _key(in_one_go) and len(once) < twice.count()
+    added = store.last().tables["h"][-1]
+    assert {row.customer_id for row in store.open(added.folder).collect()} == {2}

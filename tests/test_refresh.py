@@ -5,7 +5,9 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from kedai.operators import staging
 from kedai.plans import refresh
 from kedai.plans.lake import Lake
 from kedai.schemas import BRONZE_SCHEMAS, RAW_TABLES
@@ -67,6 +69,22 @@ def test_dirty_landing_stops_at_staging(spark, odd_dir):
     assert [r["layer"] for r in alerts] == ["staging"]
 
 
+def test_readers_keep_the_old_layer_until_the_new_one_is_complete(spark):
+    lake, raw = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-")), _clean_raw(spark)
+    refresh.refresh_staging(lake, raw, AS_OF)
+    before = {name: lake.read("staging", name).count() for name in staging.STAGING_TABLES}
+    # The second refresh brings twice the rows and fails in its last table.
+    twice = {name: df.union(df) for name, df in raw.items()}
+    broken = twice | {"shipments_raw": twice["shipments_raw"].withColumn(
+        "shipment_id", F.assert_true(F.lit(False)).cast("bigint"))}
+    with pytest.raises(Exception):
+        refresh.refresh_staging(lake, broken, AS_OF)
+    assert {name: lake.read("staging", name).count() for name in staging.STAGING_TABLES} == before
+    refresh.refresh_staging(lake, twice, AS_OF, raise_on_failure=False)
+    assert {name: lake.read("staging", name).count() for name in staging.STAGING_TABLES} == {
+        name: 2 * rows for name, rows in before.items()}
+
+
 def test_mart_gate_alerts_without_quarantine(spark, odd_dir):
     lake = Lake(spark, tempfile.mkdtemp(prefix="kedai-lake-"))
     from kedai import jobs

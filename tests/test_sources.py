@@ -35,7 +35,7 @@ def test_missing_tables_named_before_loading(spark, small_dir):
     with pytest.raises(MissingTables) as err:
         bronze.load_batch(_tables(spark, small_dir), "b1", "test")
     assert set(err.value.missing) == set(RAW_TABLES) - {"orders_raw"}
-    assert bronze.read_all("orders_raw").count() == 0
+    assert bronze.read("orders_raw").count() == 0
 
 
 def test_batch_is_all_or_nothing_and_loaded_once(spark, small_dir):
@@ -119,19 +119,6 @@ def test_audit_columns_replace_incoming_envelope(spark):
     assert row["_ingested_at"].replace(tzinfo=UTC) == load
 
 
-def test_failed_version_write_keeps_previous_version(spark):
-    lake = _lake(spark)
-    good = spark.createDataFrame([(1,), (2,)], "x bigint")
-    assert lake.write_version(good, "warehouse", "t") == 1
-    broken = spark.createDataFrame([(1,), (2,)], "x bigint").withColumn("x", F.assert_true(F.lit(False)).cast("bigint"))
-    with pytest.raises(Exception):
-        lake.write_version(broken, "warehouse", "t")
-    assert lake.current_version("warehouse", "t") == 1
-    assert sorted(r["x"] for r in lake.read_version("warehouse", "t").collect()) == [1, 2]
-    assert lake.write_version(good.union(good), "warehouse", "t") == 2
-    assert lake.read_version("warehouse", "t").count() == 4
-
-
 def test_delivery_id_follows_the_rows(spark):
     first = spark.createDataFrame([(1, "a"), (2, None)], "id int, name string")
     again = first.orderBy("id", ascending=False)
@@ -139,25 +126,30 @@ def test_delivery_id_follows_the_rows(spark):
     assert jobs.delivery_id({"t": first}) != jobs.delivery_id({"t": first.union(first)})
 
 
-def test_writers_at_the_same_time_get_versions_of_their_own(spark):
-    lake = _lake(spark)
-    tables = [spark.createDataFrame([(n,)] * (n + 1), "x bigint") for n in range(4)]
+def test_loads_at_the_same_time_all_land(spark, small_dir):
+    bronze = Bronze(_lake(spark))
+    bronze.create_tables()
+    tables = _tables(spark, small_dir)
     with ThreadPoolExecutor(4) as pool:
-        versions = list(pool.map(lambda df: lake.write_version(df, "warehouse", "t"), tables))
-    assert sorted(versions) == [1, 2, 3, 4]
-    for n, version in enumerate(versions):
-        assert [r.x for r in lake.read_version("warehouse", "t", version).collect()] == [n] * (n + 1)
-
-
-def test_an_unreadable_version_log_is_an_error(spark):
-    lake = _lake(spark)
-    rows = spark.createDataFrame([(1,)], "x bigint")
-    lake.write_version(rows, "warehouse", "t")
-    # Deliberately corrupted: a log file that isn't Parquet.
-    with open(os.path.join(lake.path("warehouse", "t"), "versions_log", "v00000001", "part-broken.parquet"), "w") as broken:
-        broken.write("not a table")
-    with pytest.raises(Exception):
-        lake.write_version(rows, "warehouse", "t")
+        # Two of the four loads deliver the same batch.
+        loads = list(pool.map(lambda batch: bronze.load_batch(tables, batch, "test").collect(), ["b1", "b2", "b3", "b1"]))
+    assert all(sorted(load) == sorted(loads[0]) for load in loads)
+    for name, df in tables.items():
+        got = {r["_batch_id"]: r["count"] for r in bronze.read(name).groupBy("_batch_id").count().collect()}
+        assert got == dict.fromkeys(["b1", "b2", "b3"], df.count())
+
+
+def test_appending_again_adds_only_new_batches(spark, small_dir):
+    bronze = Bronze(_lake(spark))
+    bronze.create_tables(["orders_raw"])
+    orders = read_raw(spark, small_dir, "orders_raw")
+    bronze.append_rows(orders.filter("order_id % 2 = 0 AND _batch_id < '8'"), "orders_raw")
+    first = bronze.read("orders_raw").count()
+    bronze.append_rows(orders.filter("_batch_id < '8' OR _batch_id >= 'c'"), "orders_raw")
+    bronze.append_rows(orders.filter("_batch_id >= 'c'"), "orders_raw")
+    late = orders.join(bronze.read("orders_raw").select("_batch_id").distinct(), "_batch_id", "left_semi")
+    assert 0 < first < bronze.read("orders_raw").count() <= late.count()
+    assert bronze.read("orders_raw").filter("_batch_id >= 'c'").count() == orders.filter("_batch_id >= 'c'").count()
 
 
 def test_files_that_disagree_on_a_type_have_no_common_schema(spark, tmp_path):
