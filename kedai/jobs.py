@@ -656,14 +656,23 @@ def _landed_models(spark: SparkSession, folder: str, condition) -> Models:
     return Models(spark, {name: df.filter(condition) for name, df in _raw_tables(spark, folder).items()}, AS_OF)
 
 
+def _updated_since_mid_february(spark: SparkSession, folder: str, with_marts: bool) -> DataFrame:
+    """A new set of stored tables, built as of mid-February and then brought up to date."""
+    lake, raw = Lake.default(spark), _raw_tables(spark, folder)
+    store = lake.tables(_fresh_table("warehouse"))
+    earlier = {name: df.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)) for name, df in raw.items()}
+    incremental.apply_landed(lake, store, earlier, with_marts=with_marts)
+    return incremental.apply_landed(lake, store, raw, with_marts=with_marts)
+
+
 def incremental_warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Dimensions and facts as of mid-February, brought up to date from the rows landed since."""
-    lake, cut = Lake.default(spark), lit_instant(FIRST_SNAPSHOT)
-    earlier = _landed_models(spark, folder, F.col("_ingested_at") < cut)
-    names = [*incremental.DIMENSIONS, *[fact[0] for fact in incremental.FACTS]]
-    stored = {name: lake.stage(getattr(earlier, name), f"{name}-before")[0] for name in names}
-    landed = _landed_models(spark, folder, F.col("_ingested_at") >= cut)
-    return incremental.update_warehouse(lake, stored, landed, models_for(spark, folder))[1]
+    return _updated_since_mid_february(spark, folder, with_marts=False)
+
+
+def incremental_marts_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The five marts as of mid-February, brought up to date from the rows landed since."""
+    return _updated_since_mid_february(spark, folder, with_marts=True).filter(F.col("table_name").startswith("mart_"))
 
 
 def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:

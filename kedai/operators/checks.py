@@ -96,6 +96,26 @@ def _as_of_sql(as_of: dt.datetime) -> str:
     return f"TIMESTAMP {sql_string(as_of.astimezone(dt.timezone.utc).isoformat())}"
 
 
+def failing_row_sql(check: Check) -> str | None:
+    """The condition of the rows that a counting metric counts; None for other metrics."""
+    m = check.metric
+    if m not in FAILING_ROW_METRICS:
+        return None
+    c = sql_ident(check.column_name)
+    text = f"CAST({c} AS STRING)"
+    if m in ("missing_count", "missing_percent"):
+        return f"{c} IS NULL"
+    if m in ("invalid_count_values", "invalid_percent"):
+        allowed = ", ".join(sql_string(v) for v in check.options)
+        # Without any allowed value, every value is invalid.
+        return f"{c} IS NOT NULL AND " + (f"NOT ({text} IN ({allowed}))" if allowed else "TRUE")
+    if m == "invalid_count_regex":
+        return f"{c} IS NOT NULL AND NOT ({text} RLIKE {sql_string(check.options[0])})"
+    if m == "invalid_count_length":
+        return f"{c} IS NOT NULL AND length({text}) < {int(float(check.options[0]))}"
+    return f"{c} IS NOT NULL AND CAST({c} AS DOUBLE) <= {float(check.options[0])!r}"
+
+
 def metric_sql(check: Check, as_of: dt.datetime = AS_OF) -> str:
     """The aggregate expression of a scalar metric as Spark SQL text, typed double.
 
@@ -107,26 +127,11 @@ def metric_sql(check: Check, as_of: dt.datetime = AS_OF) -> str:
     rows = "CAST(count(1) AS DOUBLE)"
     if m == "row_count":
         return rows
+    if m in FAILING_ROW_METRICS:
+        failing = f"CAST(count_if({failing_row_sql(check)}) AS DOUBLE)"
+        return f"try_divide({failing} * 100.0, {rows})" if m.endswith("_percent") else failing
     c = sql_ident(check.column_name)
     text = f"CAST({c} AS STRING)"
-    if m == "missing_count":
-        return f"CAST(count_if({c} IS NULL) AS DOUBLE)"
-    if m == "missing_percent":
-        return f"try_divide(CAST(count_if({c} IS NULL) AS DOUBLE) * 100.0, {rows})"
-    if m in ("invalid_count_values", "invalid_percent"):
-        allowed = ", ".join(sql_string(v) for v in check.options)
-        # Without any allowed value, every value is invalid.
-        outside = f"NOT ({text} IN ({allowed}))" if allowed else "TRUE"
-        invalid = f"CAST(count_if({c} IS NOT NULL AND {outside}) AS DOUBLE)"
-        return invalid if m == "invalid_count_values" else f"try_divide({invalid} * 100.0, {rows})"
-    if m == "invalid_count_regex":
-        return f"CAST(count_if({c} IS NOT NULL AND NOT ({text} RLIKE {sql_string(check.options[0])})) AS DOUBLE)"
-    if m == "invalid_count_length":
-        minimum = int(float(check.options[0]))
-        return f"CAST(count_if({c} IS NOT NULL AND length({text}) < {minimum}) AS DOUBLE)"
-    if m == "invalid_count_range":
-        bound = float(check.options[0])
-        return f"CAST(count_if({c} IS NOT NULL AND CAST({c} AS DOUBLE) <= {bound!r}) AS DOUBLE)"
     if m in ("min_value", "max_value", "avg_value"):
         fn = {"min_value": "min", "max_value": "max", "avg_value": "avg"}[m]
         return f"CAST({fn}(CAST({c} AS DOUBLE)) AS DOUBLE)"

@@ -104,15 +104,8 @@ class SharedFiles:
         system, target = self._open(folder)
         return [status.getPath().getName() for status in system.listStatus(target)] if system.exists(target) else []
 
-    def data_sizes(self, folder: str) -> list[int]:
-        """Bytes of every data file in a folder and those below it."""
-        system, target = self._open(folder)
-        files, sizes = system.listFiles(target, True), []
-        while files.hasNext():
-            status = files.next()
-            if not status.getPath().getName().startswith(("_", ".")):
-                sizes.append(status.getLen())
-        return sizes
+    def full_name(self, path: str) -> str:
+        return self._open(path)[1].toString()
 
     def read(self, path: str) -> str:
         system, target = self._open(path)
@@ -185,15 +178,23 @@ class TableSet:
                 return after
 
     # data --------------------------------------------------------------------------
-    def write(self, rows: DataFrame, name: str) -> tuple[str, int]:
+    def write(self, rows: DataFrame, name: str, split_by: str | None = None) -> tuple[str, int]:
         """Write rows to a new folder that no commit names yet; returns it and their number.
 
-        The rows are counted while they are written.
+        The rows are counted while they are written. With ``split_by``, the folder holds
+        one folder with one file for each value of that column.
         """
         folder = f"{name}/{uuid.uuid4().hex}"
         self._made.add(folder)
         seen = Observation(f"write_{folder}")
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.root}/{folder}")
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if split_by:
+            # A fixed number of tasks, because many small files take long to write even if they hold few rows.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows.repartition(tasks, split_by).withColumn("_part", F.col(split_by)).write.partitionBy("_part") \
+                .parquet(f"{self.root}/{folder}")
+        else:
+            rows.write.parquet(f"{self.root}/{folder}")
         return folder, int(seen.get["rows"])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, tuple[str, int]]:
@@ -239,6 +240,20 @@ class TableSet:
             lambda commit, item: commit.with_table(item[0], [Part(item[1])]), folders.items(), last))
 
     # upkeep ------------------------------------------------------------------------
+    def file_sizes(self, name: str, commit: Commit) -> dict[Part, list[int]]:
+        """Bytes of the data files of every part of a table; Spark lists them in parallel."""
+        parts = {part.folder: part for part in commit.tables[name]}
+        sizes: dict[Part, list[int]] = {part: [] for part in parts.values()}
+        if parts:
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+                .load(sorted({f"{self.root}/{'/'.join(folder.split('/')[:2])}" for folder in parts})).select("path", "length")
+            above = len(self.files.full_name(self.root)) + 1
+            for path, length in files.collect():
+                part = parts.get(path[above:].rsplit("/", 1)[0])
+                if part:
+                    sizes[part].append(length)
+        return sizes
+
     def compact(self, names: Sequence[str], small_bytes: int = 64 << 20, file_bytes: int = 192 << 20,
                 order: Sequence[str] = ()) -> Commit:
         """Merge the parts that hold small files into few large ones, in one commit for all tables.
@@ -249,7 +264,7 @@ class TableSet:
         """
         before, merged = self.last(), {}
         for name in names:
-            sizes = {part: self.files.data_sizes(f"{self.root}/{part.folder}") for part in before.tables[name]}
+            sizes = self.file_sizes(name, before)
             if sum(size < small_bytes for found in sizes.values() for size in found) > 1:
                 merged[name] = {part: sum(found) for part, found in sizes.items()
                                 if not found or min(found) < small_bytes or part.removed}

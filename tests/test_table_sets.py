@@ -96,8 +96,8 @@ def test_compaction_into_several_files(spark, store):
     parts = {f"p{n}": store.write(spark.range(n * 1000, n * 1000 + 1000).withColumnRenamed("id", "x"), "t")[0] for n in range(6)}
     for folder in parts.values():
         store.publish(lambda last: last.adding("t", folder))
-    size = sum(sum(store.files.data_sizes(f"{store.root}/{folder}")) for folder in parts.values())
+    size = sum(map(sum, store.file_sizes("t", store.last()).values()))
     small = size // 12
     after = store.compact(["t"], small_bytes=small, file_bytes=size // 4, order=["x"])
-    sizes = store.files.data_sizes(f"{store.root}/{after.tables['t'][0].folder}")
+    sizes, = store.file_sizes("t", after).values()
     assert len(sizes) > 2 and sum(found < small for found in sizes) <= 1 and store.read("t").count() == 6000
