@@ -17,8 +17,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kedai.operators import checks, dimensions, history, kpis, marts, profiling, quarantine, reports, staging, suites
-from kedai.plans import history_runs, incremental, refresh
+from kedai.operators import (
+    checks,
+    dimensions,
+    history,
+    kpis,
+    marts,
+    partial_checks,
+    profiling,
+    quarantine,
+    reports,
+    staging,
+    suites,
+)
+from kedai.plans import check_runs, history_runs, incremental, refresh
 from kedai.plans.lake import Lake
 from kedai.plans.models import Models
 from kedai.plans.table_sets import Commit, Part
@@ -291,6 +303,20 @@ def run_checks(spark: SparkSession, folder: str) -> DataFrame:
     return checks.run_checks(spark, raw, definitions, AS_OF)
 
 
+def check_history_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The checks of ``dq_checks`` as hourly scans of the growing raw tables would have found them."""
+    definitions = checks.checks_from_table(read_raw(spark, folder, "dq_checks").collect())
+    return partial_checks.check_history(spark, _raw_tables(spark, folder), definitions)
+
+
+def checks_staging_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging suite after two runs, of which the second reads only rows landed since mid-February."""
+    raw, store = _raw_tables(spark, folder), Lake.default(spark).tables(_fresh_table("check_runs"))
+    earlier = {name: df.filter(F.col("_ingested_at") < lit_instant(FIRST_SNAPSHOT)) for name, df in raw.items()}
+    check_runs.run_on_new_rows(store, earlier, staging.build_staging, suites.staging_suite(), FIRST_SNAPSHOT)
+    return check_runs.run_on_new_rows(store, raw, staging.build_staging, suites.staging_suite(), AS_OF)
+
+
 def _suite_job(tables_of: str, suite, models=models_for):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         m = models(spark, folder)

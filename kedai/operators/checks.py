@@ -39,6 +39,10 @@ SCALAR_METRICS = {
     "avg_value", "avg_length", "freshness_days",
 }
 DISTINCT_METRICS = {"unique_count", "duplicate_count"}
+FAILING_ROW_METRICS = {
+    "missing_count", "missing_percent", "invalid_count_values", "invalid_percent", "invalid_count_regex",
+    "invalid_count_length", "invalid_count_range",
+}
 
 
 @dataclass(frozen=True)
