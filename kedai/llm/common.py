@@ -19,12 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def durable(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's checkpoint folder, so that a lost executor costs a re-read.
 
-    The folder is the session's ``spark.checkpoint.dir``. Only a session
-    without one, such as a local trial, gets a temporary folder.
+    The folder is the session's ``spark.checkpoint.dir``. Only a local session
+    without one gets a temporary folder; on a cluster, its machines could not share it.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="kedai-checkpoint-"))
     return df.checkpoint()
 

@@ -50,7 +50,7 @@ def fit_tree(sample: np.ndarray, leaf_rows: int, rng: np.random.Generator) -> Tr
 
     grow(np.arange(len(sample)))
     width = sample.shape[1] if sample.ndim == 2 else 0
-    return Tree(np.array(directions).reshape(-1, width), np.array(thresholds),
+    return Tree(np.array(directions).reshape(len(directions), width), np.array(thresholds),
                 np.array(children, np.int64).reshape(-1, 2), leaves)
 
 

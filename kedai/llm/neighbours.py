@@ -51,9 +51,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     with the smallest id, or that hold null or non-finite components, take no
     part. ``opened`` is the share of all leaves that a query looks into: more
     leaves find more of the true neighbours. Where these leaves hold too few
-    vectors for an answer, further ones are opened. Scores are rounded to 12
-    decimals, so that vectors of one direction tie whatever their lengths. Trees
-    are fitted on at most ``sample_rows`` distinct vectors.
+    vectors for an answer, further ones are opened. Scores that agree in 12
+    decimals tie, as those of vectors of one direction and different lengths do. Rows that share
+    an id are rows of their own. Trees are fitted on at most ``sample_rows`` distinct
+    vectors. Other columns are ignored, and an empty input gives an empty result.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                           F.col(vector_column).cast("array<double>").alias("vector"),
@@ -100,7 +101,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
         found = []
         for start in range(0, len(asked), 1024):
             part = asked.iloc[start:start + 1024]
-            scores = (unit_length(part.vector) @ candidates.T).round(12)
+            exact = unit_length(part.vector) @ candidates.T
+            scores = exact.round(12)
             last = np.partition(scores, len(filed) - wanted_here, axis=1)[:, len(filed) - wanted_here]
             # All that tie with the last one wanted compete for its place, and the smallest ids win as in the answer.
             query, candidate = np.nonzero(scores >= last[:, None])
@@ -109,7 +111,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
             best = np.arange(len(query)) - np.searchsorted(query, query) < wanted_here
             query, candidate = query[best], candidate[best]
             found.append(pd.DataFrame({"query_uid": part.uid.to_numpy()[query], "uid": uids[candidate],
-                                       "score": scores[query, candidate]}))
+                                       "score": exact[query, candidate]}))
         return pd.concat(found)
 
     vector = "uid long, vector array<double>, tree int, leaf long"
@@ -121,9 +123,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 5, id_col
     asked = units.join(queries.select("uid").distinct(), "uid").select("uid", "vector").mapInPandas(open_leaves, vector) \
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)).cast("array<long>")))
     place = ["tree", "leaf", "slice"]
-    scored = filed.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(score, FOUND).distinct()
+    scored = filed.groupBy(*place).cogroup(asked.groupBy(*place)).applyInPandas(score, FOUND) \
+        .groupBy("query_uid", "uid").agg(F.max("score").alias("score"))
 
-    best = lambda key, to: Window.partitionBy(key).orderBy(F.desc("score"), to)
+    best = lambda key, to: Window.partitionBy(key).orderBy(F.desc(F.round("score", 12)), to)
     answers = scored.withColumn("place", F.row_number().over(best("query_uid", "uid"))) \
         .filter(F.col("place") <= neighbours + 1) \
         .join(units.select("uid", "ids"), "uid").select("query_uid", "score", F.explode("ids").alias("vec_id")) \
