@@ -32,11 +32,9 @@ def find_spans(text: str, number: int, pattern: str, group: int, shortest: int)
     The texts between matches and the matches alternate, so their lengths add
     up to every position. Texts without a match skip that work.
     """
-    found = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
-                     F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
-                     F.split(text, pattern).alias("gaps"))
-    parts = F.transform(found["all"], lambda match, i: F.struct(
-        F.length(found["gaps"][i]).alias("gap"), F.length(match).alias("chars"), found["values"][i].alias("value")))
+    matched = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
+                       F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
+                       F.split(text, pattern).alias("gaps"))
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
@@ -46,16 +44,29 @@ def find_spans(text: str, number: int, pattern: str, group: int, shortest: int)
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= shortest, F.concat(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def located(found: Column) -> Column:
+        parts = F.transform(found["all"], lambda match, i: F.struct(
+            F.length(found["gaps"][i]).alias("gap"), F.length(match).alias("chars"), found["values"][i].alias("value")))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+
     none = F.array().cast(SPAN)
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    # As the variable of a function, the matches are found once and not again for every one of them.
+    spans = F.transform(F.array(matched), located)[0]
     return F.when(F.col(text).rlike(pattern), spans).otherwise(none)
 
 
+def _hashed(spans: str) -> Column:
+    """Spans with the hash of their value, so that no secret is written anywhere."""
+    return F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], sha256_hex(s["value"]).alias("value")))
+
+
 def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_column: str = "doc_id",
                  id_column: str = "doc_id", text_column: str = "text", example_owners: int = 3,
                  example_repositories: int = 100) -> DataFrame:
     """Secret spans per document: ``doc_id``, ``base``, ``spans`` and ``judged`` (arrays of start, end, kind, value).
 
+    ``value`` is the SHA-256 of the secret, which itself is not kept.
+
     ``judged`` holds the three fixed kinds and the candidates that don't overlap
     them, each with ``copied``: whether at least ``example_owners`` distinct
     owners hold its value, in whatever kind of span. Fewer owners, but more than
@@ -77,10 +88,10 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_
         scanned.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
         .withColumn("owned", F.filter("owned", lambda c: mixed(c["value"]) & ~F.exists(
             "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
-        .select("row", "doc_id", "owner", "repository", "base", "owned"))
+        .select("row", "doc_id", "owner", "repository", _hashed("base").alias("base"), _hashed("owned").alias("owned")))
 
     held = scanned.select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span")) \
-        .withColumn("secret", sha256_hex(F.col("span.value")))
+        .withColumn("secret", F.col("span.value"))
     holders = held.select("secret", "owner", "repository").distinct() \
         .groupBy("secret", "owner").agg(F.count("*").alias("repositories")) \
         .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
