@@ -748,7 +748,7 @@ STAGED_RELATIONS = [(_staged(child), column, _staged(parent), key) for child, co
 
 def relationship_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Every foreign key value in staging and marts that points at no parent, with the rows it affects."""
-    m = written_models(spark, folder)
+    m = written_models(spark, folder, marts_too=False)
     return reports.orphan_values({**m.staging_tables(), **m.mart_tables()},
                                  [*STAGED_RELATIONS, ("mart_shipments", "order_id", "mart_orders", "order_id")])
 
@@ -772,7 +772,7 @@ LAYER_TIMES = {
 
 def kpi_freshness_staging_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Hours since the newest business event of each staging table and mart, against 24 hours."""
-    m = written_models(spark, folder)
+    m = written_models(spark, folder, marts_too=False)
     timed = lambda tables: {name: df for name, df in tables.items() if name in LAYER_TIMES}
     return kpis.kpi_layer_freshness({"staging": timed(m.staging_tables()), "marts": timed(m.mart_tables())},
                                     LAYER_TIMES, m.as_of)

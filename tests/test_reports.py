@@ -30,20 +30,19 @@ def test_an_order_is_late_after_five_whole_days(spark):
 
 
 def test_incremental_refresh_equals_a_full_rebuild(spark, odd_dir):
-    lake, cut = Lake.default(spark), lit_instant(jobs.FIRST_SNAPSHOT)
-    earlier = jobs._landed_models(spark, odd_dir, F.col("_ingested_at") < cut)
-    landed = jobs._landed_models(spark, odd_dir, F.col("_ingested_at") >= cut)
-    everything = jobs.models_for(spark, odd_dir)
-    stored = {n: getattr(earlier, n) for n in [*incremental.DIMENSIONS, *[f[0] for f in incremental.FACTS]]}
-    updated, summary = incremental.update_warehouse(lake, stored, landed, everything)
-    changes = {r.table_name: r for r in summary.collect()}
-    for name, table in updated.items():
+    lake, raw, everything = Lake.default(spark), jobs._raw_tables(spark, odd_dir), jobs.models_for(spark, odd_dir)
+    store = lake.tables(jobs._fresh_table("updated"))
+    earlier = {name: df.filter(F.col("_ingested_at") < lit_instant(jobs.FIRST_SNAPSHOT)) for name, df in raw.items()}
+    incremental.apply_landed(lake, store, earlier, with_marts=False)
+    before = store.last()
+    changes = incremental.apply_landed(lake, store, raw, with_marts=False).collect()
+    assert {row.table_name for row in changes} == {*incremental.DIMENSIONS, *[fact[0] for fact in incremental.FACTS]}
+    for row in changes:
+        name, table = row.table_name, store.read(row.table_name)
         assert incremental.count_changes(getattr(everything, name), table) == (0, 0), name
-        row = changes[name]
-        assert (row.rows_added, row.rows_removed) == incremental.count_changes(stored[name], table), name
+        assert (row.rows_added, row.rows_removed) == incremental.count_changes(store.read(name, before), table), name
         assert row.rows_after == row.rows_before + row.rows_added - row.rows_removed
-    nothing = jobs._landed_models(spark, odd_dir, F.lit(False))
-    again = incremental.update_warehouse(lake, updated, nothing, everything)[1]
+    again = incremental.apply_landed(lake, store, raw, with_marts=False)
     assert again.filter("rows_added + rows_removed > 0").count() == 0
 
 
