@@ -98,7 +98,8 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
 def mix_documents(documents: DataFrame, copy_column: str | None = None, **options) -> DataFrame:
     """The mixed corpus itself: every document with all its columns, repeated as often as the mix takes it.
 
-    ``copy_column`` names a column to add that numbers a document's copies from 1.
+    ``copy_column`` names a column to add that numbers a document's copies from 1;
+    it takes the place of a column that already has this name.
     Expects distinct ids: rows that share an id would each be repeated for all of them.
     """
     copies = mix_sources(documents, **options).filter("copies > 0") \
@@ -106,7 +107,7 @@ def mix_documents(documents: DataFrame, copy_column: str | None = None, **option
     id_column = options.get("id_column", "doc_id")
     return documents.join(copies, F.col(id_column).eqNullSafe(F.col("_mixed_id"))) \
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))) \
-        .select(*[documents[c] for c in documents.columns], *([F.col("_copy").alias(copy_column)] if copy_column else []))
+        .select(*[documents[c] for c in documents.columns if c != copy_column], *([F.col("_copy").alias(copy_column)] if copy_column else []))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
