@@ -1,8 +1,7 @@
 """Quarantine rules for every layer.
 
 Quarantine *copies* rows; later layers still read the unfiltered tables. Only
-``purge_quarantined`` removes rows, and it does so by writing a new version of
-the fact.
+``purge_quarantined`` removes rows; a stored fact loses them by their keys.
 
 * Bronze: one ledger row per raw row **and broken rule**, stamped with the
   scan time, the reason, the layer and a scan batch id. All rules of a table

@@ -1,7 +1,6 @@
 """Sinks and sources: bronze batches, CSV extracts, JDBC, synthetic rows."""
 
 import datetime as dt
-import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
