@@ -1,19 +1,24 @@
 """Judging URLs by host rules, and by learned path templates where no rule fits.
 
 URLs that a rule decides are the labelled examples. Every host gets a tree of
-path templates: segments lose their digits (``/en/825`` becomes ``/en/#``).
-Branches under one parent whose share of blocked examples doesn't differ from the
-parent's are merged into a wildcard, however many there are; branches without
-examples stay apart. A path is blocked when its template's share of blocked
-examples, smoothed towards the share of equal path shapes over all hosts, is high.
+path templates. Segments lose their digits (``/en/825`` becomes ``/en/#``), and
+where a host has many different segments in one place, those that are rare there
+become a wildcard: ``/user/anna/posts`` and ``/user/bob/posts`` share ``/user/*/posts``.
+
+A URL walks down its host's tree. A branch whose share of blocked examples doesn't
+differ from its parent's is merged with it; any other one replaces what the parent
+says, smoothed towards it. Where the examples end, the last branch with examples
+decides by its own branches, each of which counts once. A host without examples
+falls back to the same template on other hosts.
+
+All levels of all trees are counted at once, so deep paths need no more jobs than short ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.common import durable, lower_ascii, read_table, text_of
@@ -54,64 +59,99 @@ def match_rules(rules: tuple[Rule, ...]) -> Column:
     return fitting
 
 
-def _totals() -> tuple[Column, Column]:
-    return F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")
-
+def _steps(shapes: DataFrame, many: int) -> DataFrame:
+    """One row per distinct path and level, with its ``step`` and the ``node`` of the tree that it reaches.
 
-def learn_templates(shapes: DataFrame) -> DataFrame:
-    """The template of every distinct host and path shape, with the example counts of its merged branch.
-
-    ``shapes`` has ``host``, ``shape`` (array of segments), ``blocked`` and
-    ``labelled``. Works level by level on distinct shapes, not on URLs, down to
-    the end of the longest path; a level only reads the paths that reach it.
+    A place is a level of a host's paths below one segment. Among more than
+    ``many`` segments in a place, those with less than one in ``many`` of its URLs
+    become ``*``. A node is the hash of all steps down to it, the same on every host.
+    """
+    levels = shapes.select("path_id", "host", "urls", "blocked", "labelled", "shape",
+                           F.posexplode(F.concat(F.array(F.lit("")), "shape")).alias("level", "segment")) \
+        .withColumn("above", F.coalesce(F.get("shape", F.col("level") - 2), F.lit(""))).drop("shape")
+    place = ["host", "level", "above"]
+    segments = levels.groupBy(*place, "segment").agg(F.sum("urls").alias("here"))
+    rare = segments.join(segments.groupBy(*place).agg(F.count("*").alias("kinds"), F.sum("here").alias("all")), place) \
+        .filter((F.col("kinds") > many) & (F.col("here") * many < F.col("all"))) \
+        .select(*place, "segment", F.lit("*").alias("wildcard"))
+    down = Window.partitionBy("path_id").orderBy("level").rowsBetween(Window.unboundedPreceding, 0)
+    return levels.join(rare, [*place, "segment"], "left") \
+        .withColumn("step", F.coalesce("wildcard", "segment")) \
+        .withColumn("own", F.xxhash64("level", "step")) \
+        .withColumn("node", F.expr("bit_xor(own)").over(down)) \
+        .select("path_id", "host", "level", "step", "node", F.col("node").bitwiseXOR(F.col("own")).alias("parent"),
+                "blocked", "labelled")
+
+
+def _walk(start: Column) -> Column:
+    """Purity and template at the end of ``nodes``, the nodes of one path from the root down."""
+    def smoothed(blocked: Column, labelled: Column, towards: Column) -> Column:
+        return (blocked + towards * F.col("weight")) / (labelled + F.col("weight"))
+
+    def down(state: Column, node: Column) -> Column:
+        share = node["blocked"] / node["labelled"]
+        error = F.sqrt(state["share"] * (1 - state["share"]) / node["labelled"])
+        merged = F.abs(share - state["share"]) <= SIMILAR_ERRORS * error
+        known = node["labelled"] > 0
+        purity = F.when(~known, state["unseen"]).when(merged, state["purity"]) \
+            .otherwise(smoothed(node["blocked"], node["labelled"], state["purity"]))
+        return F.struct(
+            purity.alias("purity"),
+            F.when(known, smoothed(node["blocked_branches"], node["branches"], start)).otherwise(state["unseen"]).alias("unseen"),
+            F.when(known & ~F.coalesce(merged, F.lit(False)), share).otherwise(state["share"]).alias("share"))
+
+    nothing = F.struct(start.alias("purity"), start.alias("unseen"), F.lit(None).cast("double").alias("share"))
+    return F.aggregate("nodes", nothing, down, lambda state: state["purity"])
+
+
+def learn_templates(shapes: DataFrame, weight: float = 5.0, many: int = 20) -> DataFrame:
+    """The template of every distinct path of a host, and how likely it is to be blocked.
+
+    ``shapes`` has ``path_id``, ``host``, ``shape`` (array of segments), and the
+    numbers of its ``urls``, of those ``labelled`` and of those ``blocked``.
+    Returns ``path_id``, ``template`` and ``purity``.
     """
-    tree, ended = shapes.withColumn("template", F.lit("")), []
-    for level in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        ended.append(tree.filter(F.size("shape") <= level))
-        tree = tree.filter(F.size("shape") > level)
-        here = F.get("shape", F.lit(level))
-        parent = tree.groupBy("host", "template").agg(
-            F.sum("blocked").alias("parent_blocked"), F.sum("labelled").alias("parent_labelled"))
-        child = tree.groupBy("host", "template", here.alias("segment")).agg(*_totals())
-        share = F.col("parent_blocked") / F.col("parent_labelled")
-        error = F.sqrt(share * (1 - share) / F.col("labelled"))
-        similar = (F.col("labelled") > 0) & (F.abs(F.col("blocked") / F.col("labelled") - share) <= SIMILAR_ERRORS * error)
-        named = child.join(parent, ["host", "template"]).select(
-            "host", "template", "segment",
-            F.when(F.col("segment") == "", "")
-            .when(similar, "/*")
-            .otherwise(F.concat(F.lit("/"), F.col("segment"))).alias("step"))
-        tree = durable(tree.withColumn("segment", here).join(named, ["host", "template", "segment"])
-                       .withColumn("template", F.concat("template", "step")).drop("segment", "step"))
-    return reduce(DataFrame.unionByName, ended, tree).select("host", "shape", "template", "blocked", "labelled")
+    steps = durable(_steps(shapes, many))
+    totals = [F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")]
+    nodes = durable(steps.groupBy("host", "level", "node", "parent").agg(*totals))
+    branches = nodes.filter("labelled > 0").groupBy("host", F.col("parent").alias("node")) \
+        .agg(F.count("*").alias("branches"), F.sum(F.col("blocked") / F.col("labelled")).alias("blocked_branches"))
+    everywhere = nodes.groupBy("node").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
+    others = F.col("all_labelled") - F.col("labelled")
+    # A node that ends all its examples' paths has no branches: it counts as one itself.
+    known = nodes.join(branches, ["host", "node"], "left").join(everywhere, "node").select(
+        "host", "node", F.struct(
+            "blocked", "labelled", F.coalesce("branches", F.lit(1)).alias("branches"),
+            F.coalesce("blocked_branches", F.col("blocked") / F.greatest("labelled", F.lit(1))).alias("blocked_branches"),
+            F.when(others > 0, (F.col("all_blocked") - F.col("blocked")) / others).alias("elsewhere")).alias("counts"))
+    return steps.join(known, ["host", "node"]).groupBy("path_id") \
+        .agg(F.array_sort(F.collect_list(F.struct("level", "step", "counts.*"))).alias("nodes")) \
+        .withColumn("weight", F.lit(weight)) \
+        .withColumn("start", F.coalesce(F.element_at("nodes", -1)["elsewhere"], F.lit(0.0))) \
+        .select("path_id", F.array_join("nodes.step", "/").alias("template"), _walk(F.col("start")).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "page_id", url_column: str = "url",
-               weight: float = 5.0, block_above: float = 0.7) -> DataFrame:
+               weight: float = 5.0, block_above: float = 0.7, many: int = 20) -> DataFrame:
     """A verdict on every URL: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template``, ``purity``.
 
     The longest fitting rule decides. Other URLs are blocked when the smoothed
     share of blocked examples of their path template exceeds ``block_above``;
-    ``weight`` is how many examples the smoothing counts for. A null URL has an
-    empty host and path and is allowed unless such URLs were labelled otherwise.
-    One row per input row.
+    ``weight`` is how many examples the smoothing counts for, and ``many`` from how
+    many different segments in one place rare ones become a wildcard. A null URL has
+    an empty host and path and is allowed unless such URLs were labelled otherwise.
+    One row per input row, repeated ones included; other columns are ignored.
     """
     host, path = split_url(text_of(url_column))
-    judged = pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path")) \
-        .withColumn("by_rule", match_rules(rules)) \
-        .withColumn("shape", F.split(F.regexp_replace(F.ltrim("path", F.lit("/")), "[0-9]+", "#"), "/+")) \
-        .withColumn("blocked", (F.col("by_rule.verdict") == "block").cast("long")) \
-        .withColumn("labelled", F.col("by_rule").isNotNull().cast("long"))
-    judged = durable(judged)
-    shapes = durable(judged.groupBy("host", "shape").agg(F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"),
-                                                         F.sum("labelled").alias("labelled")))
-    tree = durable(learn_templates(shapes))
-    everywhere = shapes.groupBy("shape").agg(F.sum("blocked").alias("all_blocked"), F.sum("labelled").alias("all_labelled"))
-    prior = F.coalesce(F.col("all_blocked") / F.greatest("all_labelled", F.lit(1)), F.lit(0.0))
-    branches = tree.groupBy("host", "template").agg(*_totals())
-    verdicts = durable(tree.select("host", "shape", "template").join(branches, ["host", "template"]).join(everywhere, "shape")
-                       .select("host", "shape", "template",
-                               ((F.col("blocked") + prior * weight) / (F.col("labelled") + weight)).alias("purity")))
+    judged = durable(
+        pages.select(F.col(id_column).alias("page_id"), host.alias("host"), path.alias("path"))
+        .withColumn("by_rule", match_rules(rules))
+        .withColumn("shape", F.split(F.regexp_replace(F.ltrim("path", F.lit("/")), "[0-9]+", "#"), "/+")))
+    shapes = durable(judged.groupBy("host", "shape").agg(
+        F.count("*").alias("urls"), F.count("by_rule").alias("labelled"),
+        F.count_if(F.col("by_rule.verdict") == "block").alias("blocked"))
+        .withColumn("path_id", F.monotonically_increasing_id()))
+    verdicts = shapes.select("path_id", "host", "shape").join(learn_templates(shapes, weight, many), "path_id")
     learned = F.when(F.col("purity") > block_above, "block").otherwise("allow")
     return judged.join(verdicts, ["host", "shape"]).select(
         "page_id", "host", "path", F.col("by_rule.pattern").alias("rule"),
