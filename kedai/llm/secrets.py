@@ -10,7 +10,7 @@ as kind ``owned``, only if it looks live.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kedai.llm.common import durable, read_table, sha256_hex, text_of
@@ -22,42 +22,54 @@ KINDS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 CANDIDATE = ("owned", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
+MATCHES = "array<struct<kind:int,place:int,gap:int,chars:int,fits:boolean,value:string>>"
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 JUDGED = "array<struct<start:int,end:int,kind:int,value:string,copied:boolean>>"
 
 
-def find_spans(text: str, number: int, pattern: str, group: int, shortest: int) -> Column:
-    """All leftmost non-overlapping matches as spans in code points, without those whose value is too short.
+def find_matches(text: str, number: int, pattern: str, group: int, shortest: int) -> Column:
+    """All leftmost non-overlapping matches, each with its length and that of the text between it and the one before.
 
-    The texts between matches and the matches alternate, so their lengths add
-    up to every position. Texts without a match skip that work.
+    ``fits`` tells whether the value is long enough and, for a candidate, looks
+    random. Values are kept as hashes, so that no secret is written anywhere.
+    Texts without a match skip the work.
     """
     matched = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
                        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"),
                        F.split(text, pattern).alias("gaps"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["chars"]
-        span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(number).alias("kind"),
-                                part["value"].alias("value"))).cast(SPAN)
-        return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= shortest, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    def measured(found: Column) -> Column:
+        def measure(match: Column, place: Column) -> Column:
+            value = found["values"][place]
+            fits = F.length(value) >= shortest
+            if number == len(KINDS):
+                fits &= value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike("[A-Z]")
+            return F.struct(F.lit(number).alias("kind"), place.alias("place"), F.length(found["gaps"][place]).alias("gap"),
+                            F.length(match).alias("chars"), fits.alias("fits"), sha256_hex(value).alias("value"))
+        return F.transform(found["all"], measure)
 
-    def located(found: Column) -> Column:
-        parts = F.transform(found["all"], lambda match, i: F.struct(
-            F.length(found["gaps"][i]).alias("gap"), F.length(match).alias("chars"), found["values"][i].alias("value")))
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-
-    none = F.array().cast(SPAN)
     # As the variable of a function, the matches are found once and not again for every one of them.
-    spans = F.transform(F.array(matched), located)[0]
-    return F.when(F.col(text).rlike(pattern), spans).otherwise(none)
+    matches = F.transform(F.array(matched), measured)[0]
+    return F.when(F.col(text).rlike(pattern), matches).otherwise(F.array().cast(MATCHES))
+
 
+def _spans(scanned: DataFrame) -> DataFrame:
+    """One row per span, without the candidates that overlap a fixed kind.
 
-def _hashed(spans: str) -> Column:
-    """Spans with the hash of their value, so that no secret is written anywhere."""
-    return F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], sha256_hex(s["value"]).alias("value")))
+    Positions are running sums over a text's matches, and overlaps follow from the
+    furthest end of the fixed spans that start before a candidate ends, so the work
+    grows with the number of matches alone.
+    """
+    along = Window.partitionBy("row", "kind").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    fixed = F.col("kind") < len(KINDS)
+    until = Window.partitionBy("row").orderBy("reaches", "fixed").rowsBetween(Window.unboundedPreceding, 0)
+    return scanned.select("row", "owner", "repository", F.inline("matches")).repartition("row") \
+        .withColumn("end", F.sum(F.col("gap") + F.col("chars")).over(along).cast("int")) \
+        .withColumn("start", F.col("end") - F.col("chars")).filter("fits") \
+        .withColumn("fixed", fixed).withColumn("reaches", F.when(fixed, F.col("start")).otherwise(F.col("end"))) \
+        .withColumn("taken_to", F.coalesce(F.max(F.when(fixed, F.col("end"))).over(until), F.lit(0))) \
+        .filter(F.col("fixed") | (F.col("taken_to") <= F.col("start"))) \
+        .select("row", "owner", "repository", "start", "end", "kind", "value")
 
 
 def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_column: str = "doc_id",
@@ -76,33 +88,27 @@ def scan_secrets(documents: DataFrame, owner_column: str = "source", repository_
     ends are exclusive, and spans are ordered by start. One row per input row,
     repeated rows included; null texts are empty, null owners count as one owner.
     """
-    scanned = documents.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
-        F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
-        text_of(text_column).alias("text"))
-    for number, (name, *rule) in enumerate((*KINDS, CANDIDATE)):
-        scanned = scanned.withColumn(name, find_spans("text", number, *rule))
-    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[a-z]") & v.rlike("[A-Z]")
+    rules = enumerate(rule for _, *rule in (*KINDS, CANDIDATE))
     scanned = durable(
-        scanned.withColumn("base", F.array_sort(F.concat("assign", "access", "hex")))
-        .withColumn("owned", F.filter("owned", lambda c: mixed(c["value"]) & ~F.exists(
-            "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
-        .select("row", "doc_id", "owner", "repository", _hashed("base").alias("base"), _hashed("owned").alias("owned")))
-
-    held = scanned.select("row", "owner", "repository", F.explode(F.concat("base", "owned")).alias("span")) \
-        .withColumn("secret", F.col("span.value"))
-    holders = held.select("secret", "owner", "repository").distinct() \
-        .groupBy("secret", "owner").agg(F.count("*").alias("repositories")) \
-        .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+        documents.select(
+            F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"),
+            F.coalesce(F.col(owner_column).cast("string"), F.lit("")).alias("owner"),
+            F.coalesce(F.col(repository_column).cast("string"), F.lit("")).alias("repository"),
+            text_of(text_column).alias("text"))
+        .withColumn("matches", F.concat(*[find_matches("text", number, *rule) for number, rule in rules])).drop("text"))
+    held = durable(_spans(scanned))
+    holders = held.select("value", "owner", "repository").distinct() \
+        .groupBy("value", "owner").agg(F.count("*").alias("repositories")) \
+        .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     widely_copied = (F.col("owners") >= example_owners) \
         | (F.col("owners") > 1) & (F.col("repositories") >= example_repositories)
-    judged = held.join(durable(holders.select("secret", widely_copied.alias("copied"))), "secret") \
-        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("span.*", "copied"))).alias("judged"))
-    live = F.filter("owned", lambda c: F.exists("judged", lambda s: (s["start"] == c["start"]) & (s["kind"] == c["kind"])
-                                                & ~s["copied"]))
-    return scanned.join(judged, "row", "left").withColumn("judged", F.coalesce("judged", F.array().cast(JUDGED))) \
-        .select("doc_id", "base", F.array_sort(F.concat("base", live)).alias("spans"), "judged")
+    judged = held.join(durable(holders.select("value", widely_copied.alias("copied"))), "value") \
+        .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind", "value", "copied"))).alias("judged"))
+    reported = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"], s["value"])).cast(SPAN)
+    return scanned.select("row", "doc_id").join(judged, "row", "left") \
+        .withColumn("judged", F.coalesce("judged", F.array().cast(JUDGED))) \
+        .select("doc_id", reported(F.filter("judged", lambda s: s["kind"] < len(KINDS))).alias("base"),
+                reported(F.filter("judged", lambda s: (s["kind"] < len(KINDS)) | ~s["copied"])).alias("spans"), "judged")
 
 
 def _listed(spans: str, judged: bool = False) -> Column:
