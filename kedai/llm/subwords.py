@@ -34,9 +34,12 @@ from kedai.llm.common import read_table
 
 SPACE_MARK = "▁"
 CHUNK = re.compile(r" *[^ \n]+|\n| +")
-KNOWN_STATES = 1_500_000
-KNOWN_PIECES = 10_000_000
+KNOWN_STATES = 3_000_000
+KNOWN_PIECES = 20_000_000
 SHORT = 32
+# A state's first piece and their number, first branch and their number, the state before, and the merge skipped since.
+START, SIZE, BRANCH, OPEN, BEFORE, SKIP = range(6)
+FIELDS = 6
 NEVER = 1 << 40
 
 
@@ -68,8 +71,8 @@ class Encoder(dict):
     """Encodes texts with one vocabulary, dropout rate and seed.
 
     As a dictionary, it gives the first state of every short word. A state is a
-    segmentation after some skips, with the number of merges that can still be
-    skipped and a place for the state that each of these skips leads to.
+    segmentation after some skips, with the merges that can still be skipped:
+    where in the word each of them happens, and the state that skipping it leads to.
     """
 
     def __init__(self, vocabulary: Vocabulary, dropout: float, seed: int):
@@ -80,9 +83,7 @@ class Encoder(dict):
 
     def _forget(self) -> None:
         self.clear()
-        self.before, self.skip, self.open, self.size = (array("i") for _ in range(4))
-        self.branch, self.start = array("q"), array("q")
-        self.branches, self.pieces = array("i"), array("i")
+        self.states, self.branches, self.places, self.pieces = array("i"), array("i"), bytearray(), array("i")
 
     def _gaps(self, places: np.ndarray, turn: int | np.ndarray) -> np.ndarray:
         """How many merges every place makes before it skips one, for the ``turn``-th time."""
@@ -94,33 +95,28 @@ class Encoder(dict):
         share = ((mixed ^ mixed >> np.uint64(31)) >> np.uint64(11)).astype(np.float64) + 1
         return (np.log(share * 2.0 ** -53) / self.log_kept).astype(np.int64)
 
-    def merge(self, chunk: str, skipped: Container[int] = ()) -> tuple[list[str], int]:
-        """The pieces of a chunk (a word with the spaces before it), and how many merges came up.
+    def _merge_short(self, symbols: list[str], agenda: list[int]) -> list[int]:
+        """Merge in place until the agenda is empty, and tell where each merge happened.
 
-        Merges are numbered from 1 as they come up; those in ``skipped`` are skipped.
+        The agenda is a plain list with the rank of every pair of neighbours, which is fastest for words.
         """
-        return (self._merge_short if len(chunk) <= SHORT else self._merge_long)(list(chunk), skipped)
-
-    def _merge_short(self, symbols: list[str], skipped: Container[int]) -> tuple[list[str], int]:
-        """Merge with the agenda as a plain list of ranks, which is fastest for words."""
-        find, number = self.vocabulary.ranks.get, 0
-        agenda = [find(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        find, places = self.vocabulary.ranks.get, []
         while agenda and (best := min(agenda)) != NEVER:
             at = agenda.index(best)
-            number += 1
-            if number in skipped:
-                agenda[at] = NEVER
-                continue
+            places.append(at)
             symbols[at] = merged = symbols[at] + symbols.pop(at + 1)
             del agenda[at]
             if at < len(agenda):
                 agenda[at] = find(merged + symbols[at + 1], NEVER)
             if at:
                 agenda[at - 1] = find(symbols[at - 1] + merged, NEVER)
-        return symbols, number
+        return places
 
-    def _merge_long(self, symbols: list[str], skipped: Container[int]) -> tuple[list[str], int]:
-        """Merge with the agenda as a heap, so that time stays in proportion for texts without spaces."""
+    def _merge_long(self, symbols: list[str], skipped: Container[int]) -> list[str]:
+        """Merge with the agenda as a heap, so that time stays in proportion for texts without spaces.
+
+        Merges are numbered from 1 as they come up; those in ``skipped`` are skipped.
+        """
         size, number = len(symbols), 0
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         agenda: list[tuple[float, int, str]] = []
@@ -147,50 +143,72 @@ class Encoder(dict):
                 propose(at, following)
             if before[at] >= 0:
                 propose(before[at], at)
-        return [symbol for symbol in symbols if symbol], number
-
-    def _add_state(self, pieces: list[str], still_open: int, before: int = -1, skip: int = 0) -> int:
-        ids, byte_ids, start = self.vocabulary.ids, self.vocabulary.byte_ids, len(self.pieces)
-        for piece in pieces:
-            number = ids.get(piece)
-            if number is None:
-                self.pieces.extend([byte_ids[b] for b in piece.encode()])
-            else:
-                self.pieces.append(number)
-        self.start.append(start), self.size.append(len(self.pieces) - start)
-        self.before.append(before), self.skip.append(skip), self.open.append(still_open)
-        self.branch.append(len(self.branches))
-        self.branches.extend([-1] * still_open)
-        return len(self.start) - 1
+        return [symbol for symbol in symbols if symbol]
+
+    def _add_state(self, pieces: list[str], places: list[int], before: int = -1, skip: int = 0) -> int:
+        start, state = len(self.pieces), len(self.states) // FIELDS
+        numbers = [*map(self.vocabulary.ids.get, pieces)]
+        if None in numbers:
+            numbers = [part for number, piece in zip(numbers, pieces) for part in (
+                [number] if number is not None else [self.vocabulary.byte_ids[b] for b in piece.encode()])]
+        self.pieces.extend(numbers)
+        self.states.extend((start, len(numbers), len(self.branches), len(places), before, skip))
+        self.branches.extend([-1] * len(places))
+        self.places += bytes(places)
+        return state
 
     def __missing__(self, chunk: str) -> int:
         """The first state of a new word; -1 for a long one, whose states would hardly come up again."""
         if len(chunk) > SHORT:
             return -1
-        self[chunk] = state = self._add_state(*self.merge(chunk))
+        symbols, find = list(chunk), self.vocabulary.ranks.get
+        places = self._merge_short(symbols, [find(a + b, NEVER) for a, b in zip(symbols, symbols[1:])])
+        self[chunk] = state = self._add_state(symbols, places)
         return state
 
     def _skip_next(self, chunk: str, state: int, gap: int) -> int:
-        """The state of a word that makes ``gap`` more merges and skips the one after them."""
-        at = self.branch[state] + gap
+        """The state of a word that makes ``gap`` more merges and skips the one after them.
+
+        The merges up to there are known, so they are repeated without an agenda.
+        """
+        at = self.states[state * FIELDS + BRANCH] + gap
         if self.branches[at] < 0:
-            skip, skipped, earlier = self.skip[state] + gap + 1, set(), state
-            while earlier >= 0:
-                skipped.add(self.skip[earlier])
-                earlier = self.before[earlier]
-            pieces, number = self.merge(chunk, skipped | {skip})
-            self.branches[at] = self._add_state(pieces, number - skip, state, skip)
+            self.branches[at] = self._add_state(*self._resume(chunk, state, gap), state,
+                                                self.states[state * FIELDS + SKIP] + gap + 1)
         return self.branches[at]
 
+    def _resume(self, chunk: str, state: int, gap: int) -> tuple[list[str], list[int]]:
+        """Pieces, and places of the merges that came up after the skipped one."""
+        made = []
+        while state >= 0:
+            _, _, start, _, earlier, skip = self.states[state * FIELDS:(state + 1) * FIELDS]
+            made.append(self.places[start:start + gap + 1])
+            gap = skip - self.states[earlier * FIELDS + SKIP] - 1
+            state = earlier
+        symbols, skipped = list(chunk), []
+        for places in reversed(made):
+            last = places.pop()
+            for at in places:
+                symbols[at] += symbols.pop(at + 1)
+                if skipped:
+                    # A merge changes the pairs on both sides, which may then come up again.
+                    skipped = [pair - (pair > at) for pair in skipped if abs(pair - at) > 1]
+            skipped.append(last)
+        find = self.vocabulary.ranks.get
+        agenda = [find(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        for pair in skipped:
+            agenda[pair] = NEVER
+        return symbols, self._merge_short(symbols, agenda)
+
     def _encode_long(self, chunk: str, place: np.uint64) -> int:
         # Every character brings up at most three merges.
         turns = np.arange(3 * len(chunk))
         skips = np.cumsum(np.minimum(self._gaps(np.full(len(turns), place), turns), len(turns)) + 1)
-        return self._add_state(self.merge(chunk, set(skips.tolist()))[0], 0)
+        return self._add_state(self._merge_long(list(chunk), set(skips.tolist())), [])
 
     def encode_all(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every text; its key (an unsigned 64-bit number) and the word's position decide on skips."""
-        if len(self.start) > KNOWN_STATES or len(self.pieces) > KNOWN_PIECES:
+        if len(self.states) > KNOWN_STATES * FIELDS or len(self.pieces) > KNOWN_PIECES:
             self._forget()
         split = [CHUNK.findall(f" {text}" if text else "") for text in texts]
         chunks, counts = list(chain.from_iterable(split)), np.array([*map(len, split)], np.int64)
@@ -204,10 +222,11 @@ class Encoder(dict):
         active, turn = np.arange(len(chunks)), 0
         while len(active):
             gaps, here = self._gaps(places[active], turn), states[active]
-            skips = gaps < np.frombuffer(self.open, np.int32)[here]
+            skips = gaps < np.frombuffer(self.states, np.int32)[here * FIELDS + OPEN]
             active, gaps, here = active[skips], gaps[skips], here[skips]
             if len(active):
-                following = np.frombuffer(self.branches, np.int32)[np.frombuffer(self.branch, np.int64)[here] + gaps]
+                following = np.frombuffer(self.branches, np.int32)[
+                    np.frombuffer(self.states, np.int32)[here * FIELDS + BRANCH] + gaps]
                 for at in np.flatnonzero(following < 0).tolist():
                     following[at] = self._skip_next(chunks[active[at]], int(here[at]), int(gaps[at]))
                 states[active] = following
@@ -215,9 +234,10 @@ class Encoder(dict):
 
         if not chunks:
             return [np.zeros(0, np.int32) for _ in texts]
-        sizes = np.frombuffer(self.size, np.int32)[states].astype(np.int64)
+        known = np.frombuffer(self.states, np.int32)
+        sizes = known[states * FIELDS + SIZE].astype(np.int64)
         until = np.cumsum(sizes)
-        moved = np.repeat(np.frombuffer(self.start, np.int64)[states] - (until - sizes), sizes)
+        moved = np.repeat(known[states * FIELDS + START] - (until - sizes), sizes)
         pieces = np.frombuffer(self.pieces, np.int32)[moved + np.arange(len(moved))]
         return np.split(pieces, np.append(0, until)[ends[:-1]])
 
