@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from kedai.plans.table_sets import ChangedMeanwhile, TableSet
+from kedai.plans.table_sets import ChangedMeanwhile, Part, TableSet
 
 
 @pytest.fixture
@@ -101,3 +101,23 @@ def test_compaction_into_several_files(spark, store):
     after = store.compact(["t"], small_bytes=small, file_bytes=size // 4, order=["x"])
     sizes, = store.file_sizes("t", after).values()
     assert len(sizes) > 2 and sum(found < small for found in sizes) <= 1 and store.read("t").count() == 6000
+
+
+def test_many_folders_are_listed_in_few_tasks_and_once(spark, store):
+    folder, _ = store.write(spark.range(40).selectExpr("id AS x"), "t", split_by="x")
+    store.publish(lambda last: last.with_table("t", [Part(f"{folder}/_part={n}") for n in range(40)]))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks(group, action):
+        context.setJobGroup(group, group)
+        try:
+            action()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        return [tracker.getStageInfo(stage).numTasks for stage in stages]
+
+    found = tasks("first-listing", lambda: store.file_sizes("t", store.last()))
+    assert found and max(found) <= 4 * context.defaultParallelism
+    assert tasks("second-listing", lambda: store.file_sizes("t", store.last())) == []
+    assert all(len(sizes) == 1 for sizes in store.file_sizes("t", store.last()).values())
