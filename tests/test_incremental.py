@@ -1,6 +1,7 @@
 """Stored warehouse and marts after updates from new rows, against a full rebuild."""
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,3 +57,13 @@ def test_an_update_writes_only_what_it_touches(spark, updated):
         written = store.last().tables[name][-1]
         assert written not in before.tables[name]
         assert store.open(written.folder).count() < 0.2 * store.read(name).count(), name
+
+
+def test_tables_that_do_not_depend_on_each_other_are_updated_at_the_same_time():
+    both = threading.Barrier(2, timeout=20)
+
+    def make(name):
+        both.wait()
+        return name.upper()
+
+    assert incremental.together(make, ["a", "b"]) == {"a": "A", "b": "B"}
