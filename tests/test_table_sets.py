@@ -121,3 +121,11 @@ def test_many_folders_are_listed_in_few_tasks_and_once(spark, store):
     assert found and max(found) <= 4 * context.defaultParallelism
     assert tasks("second-listing", lambda: store.file_sizes("t", store.last())) == []
     assert all(len(sizes) == 1 for sizes in store.file_sizes("t", store.last()).values())
+
+
+def test_stored_tables_halve_surrogate_keys(spark, store):
+    keys = spark.range(20_000).selectExpr("md5(CAST(id AS STRING)) AS key").coalesce(1)
+    folder, count = store.write(keys, "t")
+    store.publish_folders({"t": folder})
+    (sizes,) = store.file_sizes("t", store.last()).values()
+    assert sum(sizes) < 0.7 * 32 * count
