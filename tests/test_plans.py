@@ -1,8 +1,11 @@
 """Plan properties: no Python evaluation, no Cartesian products, pruned scans."""
 
+import re
+
 import pytest
 
 from kedai import jobs
+from kedai.operators import facts
 
 PURE_JOBS = [
     "stg_orders", "fct_orders", "fct_order_items", "fct_payments", "fct_shipments", "mart_orders",
@@ -31,3 +34,34 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     # The order-line scan reads ids, quantity and price, not the whole row.
     scans = [line for line in plan.split("\n") if "FileScan" in line and "order_items_raw" in line]
     assert scans and all("line_amount" not in s and "discount" not in s for s in scans)
+
+
+def _shuffles(spark, df, *columns) -> int:
+    """How many shuffles carry all of the columns when no table is small enough to broadcast."""
+    modes = spark._jvm.org.apache.spark.sql.execution.ExplainMode
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = df.select("*")._jdf.queryExecution().explainString(modes.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return sum(set(columns) <= set(re.findall(r"(\w+)#", found)) for found in inputs)
+
+
+def test_lines_are_shuffled_once_for_products_and_variants(spark):
+    lines = spark.createDataFrame(
+        [(1, 1, 1, 1), (2, 1, None, 1), (3, 1, 1, None), (4, None, 2, 2), (5, 9, None, None)],
+        "order_item_id long, order_id long, product_id long, variant_id long").selectExpr(
+        "*", "1 AS quantity", "2 AS unit_price", "0 AS discount", "0 AS tax", "2 AS total_price",
+        "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS created_at")
+    orders = spark.createDataFrame([(1,), (2,)], "order_id long") \
+        .selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS order_at")
+    products = spark.createDataFrame([(1, "p"), (1, "q"), (None, "never")], "product_id long, product_sk string")
+    variants = spark.createDataFrame([(1, "v"), (None, "never")], "variant_id long, variant_sk string")
+    fact = facts.fct_order_items(lines, orders, products, variants)
+    assert _shuffles(spark, fact, "order_item_id") == 2
+    found = {tuple(row) for row in fact.select("order_item_id", "product_key", "variant_key").collect()}
+    assert found == {(1, "p", "v"), (1, "q", "v"), (2, None, "v"), (3, "p", None), (3, "q", None), (4, None, None),
+                     (5, None, None)}
+    assert fact.count() == len(found)
