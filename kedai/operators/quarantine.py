@@ -375,12 +375,13 @@ def flag_fact_integrity(fct_items: DataFrame, fct_orders: DataFrame, dim_custome
     known product), ``negative_qty_or_amount`` (quantity below 1, or negative
     unit price or amount).
     """
-    orders = fct_orders.select(F.col("order_id").alias("_o_order_id"), F.col("customer_key"))
+    # Customers are looked up per order, as there are fewer orders than lines.
+    orders = _with_presence(fct_orders.select(F.col("order_id").alias("_o_order_id"), "customer_key"),
+                            "customer_key", dim_customers, "customer_sk", "_customer_known")
     lines = fct_items.join(orders, fct_items["order_key"] == orders["_o_order_id"], "left").drop("_o_order_id")
-    lines = _with_presence(lines, "customer_key", dim_customers, "customer_sk", "_customer_known")
     lines = _with_presence(lines, "product_key", dim_products, "product_sk", "_product_known")
     rules = [
-        ("orphan_customer_sk", ~F.col("_customer_known")),
+        ("orphan_customer_sk", ~F.coalesce("_customer_known", F.lit(False))),
         ("orphan_product_sk", ~F.col("_product_known")),
         ("negative_qty_or_amount",
          (F.col("quantity") < 1) | (F.col("unit_price") < 0) | (F.col("total_price") < 0)),

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kedai import jobs
-from kedai.operators import facts
+from kedai.operators import facts, quarantine
 
 PURE_JOBS = [
     "stg_orders", "fct_orders", "fct_order_items", "fct_payments", "fct_shipments", "mart_orders",
@@ -65,3 +65,17 @@ def test_lines_are_shuffled_once_for_products_and_variants(spark):
     assert found == {(1, "p", "v"), (1, "q", "v"), (2, None, "v"), (3, "p", None), (3, "q", None), (4, None, None),
                      (5, None, None)}
     assert fact.count() == len(found)
+
+
+def test_customers_of_flagged_lines_are_looked_up_per_order(spark):
+    lines = spark.createDataFrame(
+        [(1, "p", 1), (2, "p", 1), (3, "p", 1), (1, None, 0)], "order_key long, product_key string, quantity int") \
+        .selectExpr("*", "1 AS unit_price", "1 AS total_price")
+    orders = spark.createDataFrame([(1, "c"), (2, None), (2, "gone")], "order_id long, customer_key string")
+    customers = spark.createDataFrame([("c",), ("d",)], "customer_sk string")
+    products = spark.createDataFrame([("p",), ("q",)], "product_sk string")
+    flagged = quarantine.flag_fact_integrity(lines, orders, customers, products)
+    assert _shuffles(spark, flagged, "quantity") == 2
+    found = sorted((row.order_key, row.quarantine_reason) for row in flagged.collect())
+    assert found == [(1, "negative_qty_or_amount"), (1, "orphan_product_sk"), (2, "orphan_customer_sk"),
+                     (2, "orphan_customer_sk"), (3, "orphan_customer_sk")]
