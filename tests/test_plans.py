@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kedai import jobs
-from kedai.operators import facts, quarantine
+from kedai.operators import facts, marts, quarantine
 
 PURE_JOBS = [
     "stg_orders", "fct_orders", "fct_order_items", "fct_payments", "fct_shipments", "mart_orders",
@@ -79,3 +80,18 @@ def test_customers_of_flagged_lines_are_looked_up_per_order(spark):
     found = sorted((row.order_key, row.quarantine_reason) for row in flagged.collect())
     assert found == [(1, "negative_qty_or_amount"), (1, "orphan_product_sk"), (2, "orphan_customer_sk"),
                      (2, "orphan_customer_sk"), (3, "orphan_customer_sk")]
+
+
+def test_product_mart_drops_variant_keys_before_lines_meet_orders(spark):
+    lines = spark.createDataFrame([(1, "p", "v", 2), (1, "p", "w", 1), (2, None, None, 1)],
+                                  "order_key long, product_key string, variant_key string, quantity int") \
+        .withColumn("unit_price", F.lit(5))
+    orders = spark.createDataFrame([(1, "monday"), (1, "monday"), (3, "friday")], "order_id long, order_date string")
+    products = spark.createDataFrame([("p", "Pen", "office"), ("q", "Quill", "office")],
+                                     "product_sk string, title string, category string")
+    variants = spark.createDataFrame([("v", 5), ("w", 5)], "variant_sk string, price int")
+    mart = marts.mart_product_performance(lines, orders, products, variants)
+    assert _shuffles(spark, mart, "quantity", "variant_key") == 1
+    # The order landed twice, so its units count twice.
+    found = {(row.product_key, row.order_date, row.price, row.total_orders, row.total_unit_sold) for row in mart.collect()}
+    assert found == {("p", "monday", 5, 1, 6), (None, None, None, 0, 1)}
