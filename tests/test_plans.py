@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kedai import jobs
 from kedai.operators import facts, marts, quarantine
+from kedai.plans.lake import Lake
 
 PURE_JOBS = [
     "stg_orders", "fct_orders", "fct_order_items", "fct_payments", "fct_shipments", "mart_orders",
@@ -95,3 +96,24 @@ def test_product_mart_drops_variant_keys_before_lines_meet_orders(spark):
     # The order landed twice, so its units count twice.
     found = {(row.product_key, row.order_date, row.price, row.total_orders, row.total_unit_sold) for row in mart.collect()}
     assert found == {("p", "monday", 5, 1, 6), (None, None, None, 0, 1)}
+
+
+def test_product_mart_counts_repeated_dimension_rows_without_repeating_lines(spark):
+    lines = spark.createDataFrame([(1, "p", "v", 2, 10), (1, "p", "v", 1, None)],
+                                  "order_key long, product_key string, variant_key string, quantity int, unit_price int")
+    orders = spark.createDataFrame([(1, "monday")], "order_id long, order_date string")
+    products = spark.createDataFrame([("p", "Pen", "office")] * 2, "product_sk string, title string, category string")
+    variants = spark.createDataFrame([("v", 5), ("v", 5), ("v", 5), ("v", 7)], "variant_sk string, price int")
+    mart = marts.mart_product_performance(lines, orders, products, variants)
+    assert "_v_copies" in _plan(mart)
+    found = {row.price: (row.total_orders, row.total_unit_sold, row.total_revenue, row.avg_selling_price)
+             for row in mart.collect()}
+    assert found == {5: (1, 18, 120, 10.0), 7: (1, 6, 40, 10.0)}
+
+
+def test_mart_tests_write_no_mart_that_is_read_once(spark, small_dir, monkeypatch):
+    written, stage = {}, Lake.stage
+    monkeypatch.setattr(Lake, "stage", lambda lake, df, name: written.update({name: df.columns}) or stage(lake, df, name))
+    jobs.column_tests_marts(spark, small_dir)
+    assert [name for name in written if name.startswith("mart_")] == ["mart_daily_revenue"]
+    assert "order_item_key" not in written["fct_order_items"]
