@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kedai.operators import quarantine
 from kedai.operators.staging import stg_orders
 from kedai.schemas import BRONZE_SCHEMAS, LEDGER_SCHEMAS
-from kedai.session import AS_OF, ensure_utc
+from kedai.session import AS_OF, ensure_utc, limit_listing_tasks
 
 ORDERS_SCHEMA = BRONZE_SCHEMAS["orders_raw"]
 
@@ -30,6 +30,7 @@ def order_files(spark: SparkSession, landing: str, max_files_per_trigger: int =
     (``_batch_id=...``).
     """
     ensure_utc(spark)
+    limit_listing_tasks(spark)
     return (spark.readStream.schema(ORDERS_SCHEMA)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
             .parquet(landing).select(*ORDERS_SCHEMA.fieldNames()))

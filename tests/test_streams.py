@@ -77,3 +77,10 @@ def test_revenue_after_a_replayed_epoch_and_a_missed_refresh(spark, small_dir):
     assert daily("state") == daily("whole")
     orders.apply_revenue_epoch(second, 1, f"{root}/state")
     assert daily("state") == daily("whole")
+
+
+def test_landing_folders_are_listed_in_few_tasks(spark, tmp_path):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, "10000")
+    orders.order_files(spark, str(tmp_path))
+    assert int(spark.conf.get(name)) <= 4 * spark.sparkContext.defaultParallelism
