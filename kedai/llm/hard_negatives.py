@@ -73,13 +73,17 @@ def _against_all(rows: DataFrame, anchors: DataFrame, sizes: tuple[int, int], wi
 
     def compare(part: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         part, found = part.sort_values("vec_id", ignore_index=True), []
+        asked = asked.rename(columns=lambda name: name.removeprefix("anchor_"))
         for start in range(0, len(asked) if len(part) else 0, 256):
             some = asked.iloc[start:start + 256].reset_index(drop=True)
             found.append(choose(exact_scores(_matrix(some.vector, width), _matrix(part.vector, width)), part, some))
         return pd.concat(found) if found else pd.DataFrame({name.split()[0]: [] for name in schema.split(", ")})
 
+    # Anchors are rows too: without names of their own, Spark can take their columns for those of the rows and drop them.
+    asking = anchors.withColumn("block", number(blocks)).withColumn("slice", every(slices)) \
+        .withColumnsRenamed({name: f"anchor_{name}" for name in anchors.columns})
     return rows.withColumn("slice", number(slices)).withColumn("block", every(blocks)).groupBy("slice", "block") \
-        .cogroup(anchors.withColumn("block", number(blocks)).withColumn("slice", every(slices)).groupBy("slice", "block")) \
+        .cogroup(asking.groupBy("slice", "block")) \
         .applyInPandas(compare, schema)
 
 
