@@ -134,6 +134,18 @@ def test_check_table_definitions_run(spark, odd_dir):
     assert errors == {"missing_table", "missing_column"}
 
 
+def test_surrogate_keys_are_counted_as_bytes(spark):
+    key = "4142434445464748494a4b4c4d4e4f50"
+    # The fourth value is the text that the bytes of the first one spell.
+    values = [key, key, key.upper(), bytes.fromhex(key).decode(), "1", "1", "z" * 32, None]
+    df = spark.createDataFrame([(v, "x") for v in values], "k string, other string")
+    suite = [Check("t", metric, column, ">", 0) for column in ("k", "other") for metric in ("unique_count", "duplicate_count")]
+    results = run_checks(spark, {"t": df}, suite)
+    assert "unhex" in results._jdf.queryExecution().executedPlan().toString()
+    assert {(r["column_name"], r["metric"]): r["value"] for r in results.collect()} == {
+        ("k", "unique_count"): 5, ("k", "duplicate_count"): 2, ("other", "unique_count"): 1, ("other", "duplicate_count"): 1}
+
+
 def test_failure_alerts_summarise_failed_results(spark, odd_dir):
     from kedai import jobs
     from kedai.operators import kpis

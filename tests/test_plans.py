@@ -1,5 +1,6 @@
 """Plan properties: no Python evaluation, no Cartesian products, pruned scans."""
 
+import hashlib
 import re
 
 import pytest
@@ -69,6 +70,19 @@ def test_lines_are_shuffled_once_for_products_and_variants(spark):
     assert fact.count() == len(found)
 
 
+def test_lines_are_shuffled_with_their_day_instead_of_their_time(spark):
+    ids = spark.createDataFrame([(1, "2024-01-01 10:00:00"), (2, "2031-01-01 00:00:00")], "id long, at string")
+    lines = ids.selectExpr("id AS order_item_id", "id AS order_id", "id AS product_id", "id AS variant_id", "1 AS quantity",
+                           "2 AS unit_price", "0 AS discount", "0 AS tax", "2 AS total_price",
+                           "CAST(at AS TIMESTAMP_NTZ) AS created_at")
+    fact = facts.fct_order_items(lines, lines.selectExpr("order_id", "created_at AS order_at"),
+                                 ids.selectExpr("id AS product_id", "'p' AS product_sk"),
+                                 ids.selectExpr("id AS variant_id", "'v' AS variant_sk"))
+    assert _shuffles(spark, fact, "order_item_id", "_created_on") == 2
+    keys = {row.order_item_id: row.date_key for row in fact.collect()}
+    assert keys == {1: hashlib.md5(b"2024-01-01").hexdigest(), 2: None}
+
+
 def test_customers_of_flagged_lines_are_looked_up_per_order(spark):
     lines = spark.createDataFrame(
         [(1, "p", 1), (2, "p", 1), (3, "p", 1), (1, None, 0)], "order_key long, product_key string, quantity int") \
