@@ -133,8 +133,11 @@ def test_mart_tests_write_no_mart_that_is_read_once(spark, small_dir, monkeypatc
     assert "order_item_key" not in written["fct_order_items"]
 
 
-def test_alerts_write_no_mart_that_is_read_once(spark, small_dir, monkeypatch):
+def test_alerts_and_pass_rates_write_no_mart_that_is_read_once(spark, small_dir, monkeypatch):
     written, stage = [], Lake.stage
     monkeypatch.setattr(Lake, "stage", lambda lake, df, name: written.append(name) or stage(lake, df, name))
     jobs.failure_alerts(spark, small_dir)
     assert [name for name in written if name.startswith("mart_")] == ["mart_daily_revenue"]
+    written.clear()
+    jobs.kpi_pass_rate(spark, small_dir)
+    assert not [name for name in written if name.startswith("mart_")]
