@@ -141,3 +141,10 @@ def test_alerts_and_pass_rates_write_no_mart_that_is_read_once(spark, small_dir,
     written.clear()
     jobs.kpi_pass_rate(spark, small_dir)
     assert not [name for name in written if name.startswith("mart_")]
+
+
+def test_mart_refresh_writes_facts_and_line_totals_once(spark, small_dir, monkeypatch):
+    written, stage = [], Lake.stage
+    monkeypatch.setattr(Lake, "stage", lambda lake, df, name: written.append(name) or stage(lake, df, name))
+    assert jobs.marts_refresh_with_gate(spark, small_dir).count() == 1
+    assert sorted(written) == sorted([*jobs.FACT_TABLES, "order_item_totals"])
